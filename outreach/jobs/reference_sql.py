@@ -1,0 +1,278 @@
+"""Independent SQL statements of the chain's results, for DuckDB over the raw input tables.
+
+Each constant is one self-contained query over views named after the nine inputs
+(``rep_roster``, ``hospital_assignments``, …) for the default settings. The tests run them in
+DuckDB and compare bags of rows with the Spark jobs; they are a second, declarative reading of
+the same rules, not part of the run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from outreach.functions.text import CSV_NULL_TOKENS, WHITE_SPACE
+from outreach.rules import DEFAULT
+
+AS_OF = DEFAULT.as_of
+_MONTH_AGO = dt.date(2025, 3, 1)  # one calendar month before the default as_of
+
+_WS = "'" + WHITE_SPACE + "'"
+_TOKENS = "(" + ", ".join("'" + t + "'" for t in CSV_NULL_TOKENS) + ")"
+
+
+def _id(c: str) -> str:
+    return f"nullif(trim({c}, {_WS}), '')"
+
+
+def _code(c: str) -> str:
+    return f"CASE WHEN trim({c}, {_WS}) IN {_TOKENS} THEN NULL ELSE trim({c}, {_WS}) END"
+
+
+def _age(c: str) -> str:
+    return f"date_diff('day', CAST({c} AS DATE), DATE '{AS_OF}')"
+
+
+_DASH = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+         r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?)?"
+         r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
+
+
+def _mixed_ts(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    d = f"replace({t}, '/', '-')"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({d}, '{_DASH}', {i})"
+
+    def two(x: str) -> str:
+        return f"lpad(CASE WHEN {x} = '' THEN '00' ELSE {x} END, 2, '0')"
+
+    canon = (f"{g(1)} || '-' || {two(g(2))} || '-' || {two(g(3))} || ' ' || {two(g(4))} || ':' "
+             f"|| {two(g(5))} || ':' || {two(g(6))} || {g(7)}")
+    slash = _DASH.replace("-([0-9]{1,2})-", "/([0-9]{1,2})/")
+    ok = f"(regexp_full_match({t}, '{_DASH}') OR regexp_full_match({t}, '{slash}'))"
+    return f"CASE WHEN {ok} THEN TRY_CAST({canon} AS TIMESTAMP) END"
+
+
+_STRICT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+
+CHAIN_CTES = f"""
+roster AS (
+  SELECT {_id('rep_id')} AS rep_id, created, rep_name, age, sex, job_name,
+         {_id('company_id')} AS company_id, company_name, company_type
+  FROM rep_roster
+  WHERE regexp_full_match(source_file, 'pr_registration_officeusers_[0-9]{{4}}\\.csv')),
+assign AS (
+  SELECT {_id('rep_id')} AS rep_id, {_id('hospital_id')} AS hospital_id, assigned_start_date
+  FROM hospital_assignments
+  WHERE regexp_full_match(source_file, 'handlingHospital_[0-9]{{4}}\\.csv')),
+directory AS (
+  SELECT {_id('hospital_id')} AS hospital_id, prefecture, assigned_pic_count
+  FROM hospital_directory),
+master AS (
+  SELECT r.*, c.assigned_hospital_count
+  FROM roster r
+  JOIN (SELECT rep_id, count(DISTINCT hospital_id) AS assigned_hospital_count
+        FROM assign WHERE rep_id IS NOT NULL GROUP BY rep_id) c ON r.rep_id = c.rep_id),
+coverage AS (
+  SELECT a.rep_id, a.hospital_id, a.assigned_start_date, d.prefecture, d.assigned_pic_count
+  FROM assign a LEFT JOIN directory d ON a.hospital_id = d.hospital_id),
+purch AS (
+  SELECT {_id('rep_id')} AS rep_id, rep_name, {_id('hospital_id')} AS hospital_id,
+         CASE WHEN regexp_full_match(trim(purchased_at, {_WS}), '{_STRICT}')
+              THEN TRY_CAST(trim(purchased_at, {_WS}) AS TIMESTAMP) END AS purchased_at
+  FROM plan_purchases
+  WHERE NOT (cancel_reserved_at IS NOT NULL AND cancel_reserved_at NOT IN {_TOKENS}
+             AND cancel_completed_at IS NOT NULL AND cancel_completed_at NOT IN {_TOKENS})),
+labels AS (
+  SELECT rep_id, rep_name, hospital_id, purchased_at,
+         coalesce(purchased_at BETWEEN TIMESTAMP '{_MONTH_AGO} 00:00:00'
+                                   AND TIMESTAMP '{AS_OF} 00:00:00', false) AS is_recent_purchase,
+         CASE WHEN rep_id IS NOT NULL THEN count(*) OVER (PARTITION BY rep_id) END
+           AS contract_count
+  FROM purch),
+buyers AS (
+  SELECT l.rep_id, l.rep_name, l.hospital_id, CAST(l.purchased_at AS DATE) AS purchase_date,
+         l.is_recent_purchase, l.contract_count, m.assigned_hospital_count
+  FROM labels l JOIN master m ON l.rep_id = m.rep_id
+  WHERE l.is_recent_purchase AND l.contract_count = 1 AND m.assigned_hospital_count >= 2
+    AND {_age('l.purchased_at')} <= 15),
+meet AS (
+  SELECT request_id, {_id('rep_id')} AS rep_id, {_id('doctor_id')} AS doctor_id,
+         {_code('status')} AS status, {_code('requester')} AS requester, requested_at
+  FROM meeting_requests),
+meet_fig AS (
+  SELECT rep_id, max(CASE WHEN status = 'NEW' THEN requested_at END) AS last_request_at,
+         count(*) FILTER (WHERE status IN ('FIXED', 'CANCELED')) AS fixed_count,
+         count(*) FILTER (WHERE status = 'NEW') AS new_count
+  FROM meet WHERE requester = 'MR' AND rep_id IS NOT NULL GROUP BY rep_id),
+chat AS (
+  SELECT row_no, {_id('rep_id')} AS rep_id, unread_count, reader_id, updated_at FROM rep_chats),
+readers AS (
+  SELECT rep_id, reader_id FROM (
+    SELECT rep_id, reader_id, row_number() OVER (PARTITION BY rep_id ORDER BY row_no DESC) AS k
+    FROM chat WHERE rep_id IS NOT NULL AND reader_id IS NOT NULL
+      AND reader_id NOT IN {_TOKENS}) WHERE k = 1),
+chat_fig AS (
+  SELECT c.rep_id, CAST(coalesce(sum(c.unread_count), 0) AS BIGINT) AS unread_count,
+         max(c.updated_at) AS last_chat_at
+  FROM chat c WHERE c.rep_id IS NOT NULL GROUP BY c.rep_id),
+engagement AS (
+  SELECT b.*, mf.last_request_at, coalesce(mf.fixed_count, 0) AS fixed_count,
+         coalesce(mf.new_count, 0) AS new_count, cf.unread_count, rd.reader_id,
+         cf.last_chat_at
+  FROM buyers b LEFT JOIN meet_fig mf ON b.rep_id = mf.rep_id
+  LEFT JOIN chat_fig cf ON b.rep_id = cf.rep_id
+  LEFT JOIN readers rd ON b.rep_id = rd.rep_id),
+flags AS (
+  SELECT *,
+         coalesce({_age('last_chat_at')} >= 5
+                  AND (reader_id IS NULL OR trim(reader_id, {_WS}) = ''), false) AS chat_stall,
+         coalesce({_age('last_request_at')} >= 5, false) AS meeting_stall
+  FROM engagement),
+stalled AS (
+  SELECT rep_id, rep_name, hospital_id, purchase_date, is_recent_purchase, contract_count,
+         assigned_hospital_count, last_request_at, fixed_count, new_count, unread_count,
+         reader_id, last_chat_at,
+         CASE WHEN chat_stall AND meeting_stall THEN 'メッセージ・面会'
+              WHEN chat_stall THEN 'メッセージ' ELSE '面会' END AS stall_reason
+  FROM flags WHERE chat_stall OR meeting_stall),
+log_ts AS (
+  SELECT {_id('rep_id')} AS rep_id, {_mixed_ts('sent_at')} AS sent_ts FROM contact_log),
+contacts AS (
+  SELECT DISTINCT rep_id FROM log_ts
+  WHERE rep_id IS NOT NULL AND {_age('sent_ts')} BETWEEN 0 AND 30),
+targets AS (
+  SELECT rep_id, rep_name, hospital_id, purchase_date, last_request_at, fixed_count, new_count,
+         unread_count, reader_id, last_chat_at, stall_reason
+  FROM stalled WHERE rep_id NOT IN (SELECT rep_id FROM contacts)),
+docs AS (
+  SELECT row_no, {_id('doctor_id')} AS doctor_id, doctor_name, {_id('hospital_id')} AS hospital_id,
+         hospital_name, last_access_at, department, profile_note
+  FROM doctor_users),
+doc_msg AS (
+  SELECT {_id('doctor_id')} AS doctor_id, max(updated_at) AS t FROM doctor_chats GROUP BY 1),
+doc_meet AS (
+  SELECT doctor_id, max(requested_at) AS t FROM meet
+  WHERE status = 'FIXED' AND doctor_id IS NOT NULL GROUP BY 1),
+enriched AS (
+  SELECT d.*, m.t AS last_message_at, f.t AS last_meeting_at
+  FROM docs d LEFT JOIN doc_msg m ON d.doctor_id = m.doctor_id
+  LEFT JOIN doc_meet f ON d.doctor_id = f.doctor_id),
+active AS (
+  SELECT * FROM enriched
+  WHERE {_age('last_access_at')} <= 7
+    AND (last_message_at IS NOT NULL OR last_meeting_at IS NOT NULL)
+    AND NOT coalesce(contains(hospital_name, 'Dr.NEXA') OR contains(hospital_name, 'テスト'), false)
+    AND NOT coalesce(contains(lower(doctor_name), 'test'), false)),
+case1 AS (
+  SELECT * FROM active WHERE hospital_id IN (SELECT hospital_id FROM targets)),
+names AS (
+  SELECT hospital_id, hospital_name FROM (
+    SELECT hospital_id, hospital_name,
+           row_number() OVER (PARTITION BY hospital_id ORDER BY row_no) AS k FROM enriched)
+  WHERE k = 1),
+case2 AS (
+  SELECT c.rep_id, c.hospital_id, c.assigned_start_date, c.prefecture, c.assigned_pic_count,
+         e.doctor_id, n.hospital_name
+  FROM coverage c JOIN enriched e ON c.hospital_id = e.hospital_id
+  LEFT JOIN names n ON c.hospital_id = n.hospital_id
+  WHERE c.rep_id IN (SELECT rep_id FROM targets)
+    AND NOT EXISTS (SELECT 1 FROM targets t
+                    WHERE t.rep_id = c.rep_id AND t.hospital_id = c.hospital_id)),
+patterned AS (
+  SELECT t.rep_id, t.rep_name, t.hospital_id, t.purchase_date, t.last_request_at,
+         t.fixed_count, t.new_count, t.unread_count, t.reader_id, t.last_chat_at,
+         t.stall_reason,
+         CASE WHEN i1 AND i2 THEN 'Pattern Sα-3' WHEN i1 THEN 'Pattern Sα-1'
+              WHEN i2 THEN 'Pattern Sα-2' ELSE 'Pattern 0' END AS pattern
+  FROM (SELECT t.*,
+               coalesce(t.hospital_id IN (SELECT hospital_id FROM case1
+                                          WHERE hospital_id IS NOT NULL), false) AS i1,
+               coalesce(t.rep_id IN (SELECT rep_id FROM case2), false) AS i2
+        FROM targets t) t),
+candidates AS (
+  SELECT rep_id, hospital_id, hospital_name, count(*) AS doctor_rows FROM case2
+  WHERE hospital_name IS NOT NULL GROUP BY rep_id, hospital_id, hospital_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rep_id
+                               ORDER BY doctor_rows DESC, hospital_id, hospital_name) AS r
+  FROM candidates),
+lists AS (
+  SELECT rep_id, string_agg(hospital_name, ', ' ORDER BY r) AS names,
+         string_agg(hospital_id, ', ' ORDER BY r) AS ids
+  FROM ranked WHERE r <= 3 GROUP BY rep_id),
+report AS (
+  SELECT p.rep_id, p.rep_name, p.hospital_id, p.purchase_date, p.last_request_at,
+         p.fixed_count, p.new_count, p.unread_count, p.reader_id, p.last_chat_at,
+         p.stall_reason, p.pattern,
+         CASE WHEN p.pattern IN ('Pattern Sα-2', 'Pattern Sα-3')
+              THEN coalesce(l.names, '') ELSE '' END AS suggested_names,
+         CASE WHEN p.pattern IN ('Pattern Sα-2', 'Pattern Sα-3')
+              THEN coalesce(l.ids, '') ELSE '' END AS suggested_ids
+  FROM patterned p LEFT JOIN lists l ON p.rep_id = l.rep_id)
+"""
+
+
+def _chain(select: str) -> str:
+    return "WITH " + CHAIN_CTES.strip() + "\n" + select.strip() + "\n"
+
+
+REP_MASTER_SQL = _chain("SELECT * FROM master")
+HOSPITAL_COVERAGE_SQL = _chain("SELECT * FROM coverage")
+PURCHASE_LABELS_SQL = _chain("SELECT * FROM labels")
+DOCTOR_ACTIVITY_SQL = _chain("SELECT * FROM meet WHERE status = 'FIXED'")
+DOCTOR_ENRICHMENT_SQL = _chain("SELECT * FROM enriched")
+NEW_BUYERS_SQL = _chain("SELECT * FROM buyers")
+REP_ENGAGEMENT_SQL = _chain("SELECT * FROM engagement")
+STALLED_REPS_SQL = _chain("SELECT * FROM stalled")
+RECENT_CONTACTS_SQL = _chain("SELECT * FROM contacts")
+TARGET_LIST_SQL = _chain("SELECT * FROM targets")
+ACTIVE_DOCTORS_SQL = _chain("SELECT * FROM active")
+PURCHASED_HOSPITAL_DOCTORS_SQL = _chain("SELECT * FROM case1")
+OTHER_HOSPITAL_DOCTORS_SQL = _chain("SELECT * FROM case2")
+OPPORTUNITY_PATTERN_SQL = _chain("SELECT * FROM patterned")
+HOSPITAL_SUGGESTIONS_SQL = _chain("SELECT * FROM report")
+MULTI_KEY_COUNT_SQL = _chain("SELECT * FROM candidates")
+VALUE_DISTRIBUTION_SQL = _chain(
+    "SELECT pattern, count(*) AS target_count FROM patterned GROUP BY pattern")
+STALL_REASON_BREAKDOWN_SQL = _chain(
+    "SELECT stall_reason, pattern, count(*) AS target_count FROM patterned "
+    "GROUP BY stall_reason, pattern")
+REQUIRED_LOOKUP_SQL = _chain(
+    "SELECT l.*, m.assigned_hospital_count FROM labels l JOIN master m ON l.rep_id = m.rep_id")
+THRESHOLD_FILTER_SQL = _chain(
+    "SELECT * FROM labels WHERE is_recent_purchase AND contract_count = 1")
+FLAG_CLASSIFIER_SQL = _chain("""
+SELECT rep_id, hospital_id, i1 AS in_case1, i2 AS in_case2,
+       CASE WHEN i1 AND i2 THEN 'Pattern Sα-3' WHEN i1 THEN 'Pattern Sα-1'
+            WHEN i2 THEN 'Pattern Sα-2' ELSE 'Pattern 0' END AS pattern
+FROM (SELECT t.rep_id, t.hospital_id,
+             coalesce(t.hospital_id IN (SELECT hospital_id FROM case1
+                                        WHERE hospital_id IS NOT NULL), false) AS i1,
+             coalesce(t.rep_id IN (SELECT rep_id FROM case2), false) AS i2
+      FROM targets t)""")
+REASON_LABELS_SQL = _chain("""
+SELECT rep_id, hospital_id, chat_stall, meeting_stall,
+       CASE WHEN chat_stall AND meeting_stall THEN 'メッセージ・面会'
+            WHEN chat_stall THEN 'メッセージ' WHEN meeting_stall THEN '面会' ELSE '' END
+         AS stall_reason
+FROM flags""")
+MULTI_KEY_SORT_SQL = _chain("""
+SELECT *, row_number() OVER (ORDER BY rep_id, doctor_rows DESC, hospital_id, hospital_name)
+         AS sort_rank
+FROM candidates""")
+FUNNEL_METRICS_SQL = _chain("""
+SELECT (SELECT count(*) FROM buyers) AS new_buyer_rows,
+       (SELECT count(*) FROM flags WHERE chat_stall) AS chat_stall_rows,
+       (SELECT count(*) FROM flags WHERE meeting_stall) AS meeting_stall_rows,
+       (SELECT count(*) FROM stalled) AS stalled_rows,
+       (SELECT count(*) FROM stalled) - (SELECT count(*) FROM targets) AS suppressed_rows,
+       (SELECT count(*) FROM targets) AS target_rows,
+       (SELECT count(DISTINCT rep_id) FROM targets) AS target_reps,
+       (SELECT count(*) FROM case1) AS case1_rows,
+       (SELECT count(DISTINCT hospital_id) FROM case1) AS case1_hospitals,
+       (SELECT count(*) FROM case2) AS case2_rows,
+       (SELECT count(DISTINCT rep_id) FROM case2) AS case2_reps,
+       (SELECT count(DISTINCT hospital_id) FROM case2) AS case2_hospitals,
+       (SELECT count(*) FROM case2 WHERE hospital_name IS NOT NULL) AS case2_named_rows""")
