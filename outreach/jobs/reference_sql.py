@@ -276,3 +276,207 @@ SELECT (SELECT count(*) FROM buyers) AS new_buyer_rows,
        (SELECT count(DISTINCT rep_id) FROM case2) AS case2_reps,
        (SELECT count(DISTINCT hospital_id) FROM case2) AS case2_hospitals,
        (SELECT count(*) FROM case2 WHERE hospital_name IS NOT NULL) AS case2_named_rows""")
+
+# --- runs and sinks ------------------------------------------------------------------------
+
+MASTER_REFRESH_SQL = _chain("""
+SELECT 'rep_master' AS table_name, count(*) AS row_count FROM master
+UNION ALL SELECT 'hospital_coverage', count(*) FROM coverage
+UNION ALL SELECT 'purchase_labels', count(*) FROM labels""")
+DOCTOR_MEETING_WRITEBACK_SQL = _chain("""
+SELECT u.row_no, u.doctor_id, u.doctor_name, u.hospital_id, u.hospital_name, u.last_access_at,
+       u.department, u.profile_note, u.last_message_at, f.t AS last_meeting_at
+FROM doctor_users u LEFT JOIN doc_meet f ON """ + _id("u.doctor_id") + " = f.doctor_id")
+COLUMN_WRITEBACK_SQL = _chain("""
+SELECT u.row_no, u.doctor_id, u.doctor_name, u.hospital_id, u.hospital_name, u.last_access_at,
+       u.department, u.profile_note,
+       CASE WHEN m.doctor_id IS NOT NULL THEN m.t ELSE u.last_message_at END AS last_message_at,
+       u.last_meeting_at
+FROM doctor_users u LEFT JOIN (SELECT * FROM doc_msg WHERE doctor_id IS NOT NULL) m
+  ON """ + _id("u.doctor_id") + " = m.doctor_id")
+
+# --- single operators over whole tables ----------------------------------------------------
+
+COUNT_DISTINCT_BY_KEY_SQL = f"""
+SELECT {_id('rep_id')} AS rep_id, count(DISTINCT {_id('hospital_id')}) AS hospital_count
+FROM hospital_assignments WHERE {_id('rep_id')} IS NOT NULL GROUP BY 1"""
+MAX_BY_KEY_SQL = f"""
+SELECT {_id('doctor_id')} AS doctor_id, max(updated_at) AS last_chat_at
+FROM doctor_chats WHERE {_id('doctor_id')} IS NOT NULL GROUP BY 1"""
+CONDITIONAL_COUNTS_SQL = _chain("""
+SELECT rep_id, count(*) FILTER (WHERE status = 'NEW') AS new_count,
+       count(*) FILTER (WHERE status = 'FIXED') AS fixed_count,
+       count(*) FILTER (WHERE status = 'CANCELED') AS canceled_count,
+       count(*) FILTER (WHERE status IS NOT NULL
+                          AND status NOT IN ('NEW', 'FIXED', 'CANCELED')) AS other_count,
+       count(*) FILTER (WHERE status IS NULL) AS null_status_count
+FROM meet WHERE rep_id IS NOT NULL GROUP BY rep_id""")
+SUM_BY_KEY_SQL = _chain("""
+SELECT rep_id, unread_count AS unread_total FROM chat_fig""")
+LAST_NON_NULL_BY_KEY_SQL = _chain("""
+SELECT c.rep_id, r.reader_id AS last_reader
+FROM (SELECT DISTINCT rep_id FROM chat WHERE rep_id IS NOT NULL) c
+LEFT JOIN readers r ON c.rep_id = r.rep_id""")
+DISTINCT_KEYS_SQL = f"""
+SELECT DISTINCT {_id('rep_id')} AS rep_id, {_id('hospital_id')} AS hospital_id
+FROM plan_purchases WHERE {_id('rep_id')} IS NOT NULL AND {_id('hospital_id')} IS NOT NULL"""
+ORDERED_STRING_AGG_SQL = _chain("""
+SELECT rep_id, string_agg(hospital_id, ', ' ORDER BY r) AS top_hospital_ids,
+       string_agg(prefecture, ', ' ORDER BY r) AS top_prefectures
+FROM (SELECT rep_id, hospital_id, prefecture,
+             row_number() OVER (PARTITION BY rep_id ORDER BY n DESC, hospital_id) AS r
+      FROM (SELECT rep_id, hospital_id, count(*) AS n, coalesce(min(prefecture), '') AS prefecture
+            FROM coverage WHERE rep_id IS NOT NULL AND hospital_id IS NOT NULL
+            GROUP BY rep_id, hospital_id))
+WHERE r <= 3 GROUP BY rep_id""")
+LEFT_LOOKUP_SQL = _chain("""
+SELECT m.request_id, m.doctor_id, d.hospital_id, d.hospital_name
+FROM meet m LEFT JOIN docs d ON m.doctor_id = d.doctor_id""")
+INNER_FANOUT_JOIN_SQL = _chain("""
+SELECT c.rep_id, c.hospital_id, e.doctor_id, e.row_no
+FROM coverage c JOIN enriched e ON c.hospital_id = e.hospital_id""")
+SEMI_JOIN_SQL = f"""
+SELECT * FROM doctor_chats c
+WHERE EXISTS (SELECT 1 FROM doctor_users u WHERE {_id('u.doctor_id')} = {_id('c.doctor_id')})"""
+ANTI_JOIN_SQL = f"""
+SELECT * FROM rep_chats c
+WHERE NOT EXISTS (SELECT 1 FROM rep_roster r WHERE {_id('r.rep_id')} = {_id('c.rep_id')})"""
+ANTI_JOIN_COMPOSITE_SQL = _chain("""
+SELECT * FROM coverage c
+WHERE NOT EXISTS (SELECT 1 FROM labels l
+                  WHERE l.rep_id = c.rep_id AND l.hospital_id = c.hospital_id)""")
+EXISTENCE_FLAG_JOIN_SQL = f"""
+SELECT {_id('h.hospital_id')} AS hospital_id,
+       EXISTS (SELECT 1 FROM doctor_users d
+               WHERE {_id('d.hospital_id')} = {_id('h.hospital_id')}) AS has_doctors
+FROM hospital_directory h"""
+OUTER_ALIGN_COUNTS_SQL = _chain("""
+SELECT rep_id, fixed_count, new_count FROM meet_fig WHERE fixed_count + new_count > 0""")
+LATEST_PER_KEY_JOIN_SQL = _chain("""
+SELECT d.row_no, d.doctor_id, m.t AS last_chat_at
+FROM docs d LEFT JOIN doc_msg m ON d.doctor_id = m.doctor_id""")
+PARTITION_COUNT_SQL = f"""
+SELECT {_id('rep_id')} AS rep_id, {_id('hospital_id')} AS hospital_id, purchased_at,
+       CASE WHEN {_id('rep_id')} IS NOT NULL
+            THEN count(*) OVER (PARTITION BY {_id('rep_id')}) END AS rep_purchase_rows
+FROM plan_purchases"""
+DEDUPE_KEEP_FIRST_SQL = _chain("""
+SELECT hospital_id, hospital_name, row_no FROM (
+  SELECT hospital_id, hospital_name, row_no,
+         row_number() OVER (PARTITION BY hospital_id ORDER BY row_no) AS k FROM docs)
+WHERE k = 1""")
+TOP_K_PER_GROUP_SQL = _chain("""
+SELECT rep_id, row_no, updated_at, chat_rank FROM (
+  SELECT rep_id, row_no, updated_at,
+         row_number() OVER (PARTITION BY rep_id
+                            ORDER BY updated_at DESC NULLS LAST, row_no DESC) AS chat_rank
+  FROM chat WHERE rep_id IS NOT NULL)
+WHERE chat_rank <= 3""")
+UNION_BY_NAME_SQL = """
+SELECT 'doctor' AS sender_kind, message_id, doctor_id AS sender_id, updated_at,
+       CAST(NULL AS BIGINT) AS unread_count, CAST(NULL AS VARCHAR) AS reader_id,
+       CAST(NULL AS BIGINT) AS row_no
+FROM doctor_chats
+UNION ALL
+SELECT 'rep', message_id, rep_id, updated_at, unread_count, reader_id, row_no FROM rep_chats"""
+SELECT_RENAME_SQL = """
+SELECT rep_id AS officeuserid, rep_name AS mr_name, hospital_id AS officeid,
+       purchased_at AS purchase_date
+FROM plan_purchases"""
+DROP_IF_PRESENT_SQL = """
+SELECT row_no, doctor_id, doctor_name, hospital_id, hospital_name, last_access_at, department,
+       profile_note
+FROM doctor_users"""
+MOVE_COLUMN_LAST_SQL = """
+SELECT row_no, message_id, rep_id, unread_count, updated_at, reader_id FROM rep_chats"""
+MASKED_ASSIGN_SQL = f"""
+SELECT rep_id, hospital_id, purchased_ts,
+       CASE WHEN purchased_ts IS NULL THEN '' ELSE rep_id || '_' || hospital_id END
+         AS purchase_key
+FROM (SELECT {_id('rep_id')} AS rep_id, {_id('hospital_id')} AS hospital_id,
+             CASE WHEN regexp_full_match(trim(purchased_at, {_WS}), '{_STRICT}')
+                  THEN TRY_CAST(trim(purchased_at, {_WS}) AS TIMESTAMP) END AS purchased_ts
+      FROM plan_purchases)"""
+STATUS_FILTER_SQL = f"""
+SELECT * FROM meeting_requests WHERE trim(status, {_WS}) IN ('FIXED', 'CANCELED')"""
+NULL_FILTER_SQL = """
+SELECT * FROM doctor_users WHERE last_message_at IS NOT NULL OR last_meeting_at IS NOT NULL"""
+CALENDAR_WINDOW_FLAG_SQL = f"""
+SELECT row_no, coalesce(last_access_at BETWEEN TIMESTAMP '{_MONTH_AGO} 00:00:00'
+                                           AND TIMESTAMP '{AS_OF} 00:00:00', false) AS in_window
+FROM doctor_users"""
+AGE_FILTER_SQL = f"""
+SELECT * FROM meeting_requests WHERE {_age('requested_at')} BETWEEN 5 AND 30"""
+REGEX_EXCLUDE_SQL = """
+SELECT * FROM doctor_users WHERE NOT coalesce(contains(lower(doctor_name), 'test'), false)"""
+BLANK_PREDICATE_SQL = f"""
+SELECT row_no, coalesce(trim(reader_id, {_WS}) = '', true) AS reader_blank FROM rep_chats"""
+ANY_RULE_FILTER_SQL = f"""
+SELECT * FROM (
+  SELECT row_no, coalesce(unread_count >= 5, false) AS rule_unread,
+         coalesce(trim(reader_id, {_WS}) = '', true) AS rule_blank,
+         coalesce({_age('updated_at')} >= 30, false) AS rule_old
+  FROM rep_chats)
+WHERE rule_unread OR rule_blank OR rule_old"""
+NORMALIZE_ID_SQL = f"""
+SELECT raw_id, {_id('raw_id')} AS norm_id
+FROM (SELECT DISTINCT rep_id AS raw_id FROM rep_chats)"""
+COMPOSITE_KEY_SQL = f"""
+SELECT {_id('rep_id')} AS rep_id, {_id('hospital_id')} AS hospital_id,
+       {_id('rep_id')} || '_' || {_id('hospital_id')} AS purchase_key
+FROM plan_purchases"""
+PARSE_TIMESTAMP_SQL = f"""
+SELECT raw, CASE WHEN regexp_full_match(trim(raw, {_WS}), '{_STRICT}')
+                 THEN TRY_CAST(trim(raw, {_WS}) AS TIMESTAMP) END AS parsed
+FROM (SELECT DISTINCT purchased_at AS raw FROM plan_purchases)"""
+PARSE_MIXED_TIMESTAMP_SQL = f"""
+SELECT raw, {_mixed_ts('raw')} AS parsed FROM (SELECT DISTINCT sent_at AS raw FROM contact_log)"""
+TRUNCATE_TO_DAY_SQL = """
+SELECT row_no, CAST(updated_at AS DATE) AS chat_date FROM rep_chats"""
+CALENDAR_OFFSET_SQL = """
+SELECT day, CAST(day - INTERVAL 1 MONTH AS DATE) AS month_before,
+       CAST(day - INTERVAL 7 DAY AS DATE) AS week_before
+FROM (SELECT DISTINCT CAST(last_access_at AS DATE) AS day FROM doctor_users
+      WHERE last_access_at IS NOT NULL)"""
+AGE_IN_DAYS_SQL = f"""
+SELECT request_id, {_age('requested_at')} AS age_days FROM meeting_requests"""
+FILL_AND_CAST_SQL = """
+SELECT row_no, coalesce(unread_count, 0) AS unread_count, coalesce(reader_id, '') AS reader_id
+FROM rep_chats"""
+
+
+def _render(c: str, kind: str) -> str:
+    fmt = {"ts": f"strftime({c}, '%Y-%m-%d %H:%M:%S')", "date": f"strftime({c}, '%Y-%m-%d')",
+           "bool": f"CASE WHEN {c} THEN 'True' ELSE 'False' END",
+           "num": f"CAST({c} AS VARCHAR)", "text": c}[kind]
+    return f"coalesce({fmt}, '') AS {c}"
+
+
+RENDER_AS_TEXT_SQL = _chain("SELECT " + ", ".join(_render(c, k) for c, k in (
+    ("rep_id", "text"), ("rep_name", "text"), ("hospital_id", "text"), ("purchase_date", "date"),
+    ("is_recent_purchase", "bool"), ("contract_count", "num"),
+    ("assigned_hospital_count", "num"), ("last_request_at", "ts"), ("fixed_count", "num"),
+    ("new_count", "num"), ("unread_count", "num"), ("reader_id", "text"),
+    ("last_chat_at", "ts"))) + " FROM engagement")
+
+
+def _null_token(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}"
+
+
+NULL_TOKEN_NORMALIZE_SQL = "SELECT " + ", ".join(_null_token(c) for c in (
+    "rep_id", "rep_name", "hospital_id", "purchased_at", "cancel_reserved_at",
+    "cancel_completed_at")) + " FROM plan_purchases"
+INGEST_TYPED_SQL = _chain("SELECT * FROM meet")
+
+# --- state streams (their final state equals these batch results) ---------------------------
+
+REP_CHAT_STATE_SQL = _chain("""
+SELECT f.rep_id, f.unread_count AS unread_total, r.reader_id AS last_reader, f.last_chat_at
+FROM chat_fig f LEFT JOIN readers r ON f.rep_id = r.rep_id""")
+DOCTOR_CONTACT_STATE_SQL = _chain("""
+SELECT k.doctor_id, m.t AS last_message_at, f.t AS last_meeting_at
+FROM (SELECT doctor_id FROM doc_msg UNION SELECT doctor_id FROM meet) k
+LEFT JOIN doc_msg m ON k.doctor_id = m.doctor_id
+LEFT JOIN doc_meet f ON k.doctor_id = f.doctor_id
+WHERE k.doctor_id IS NOT NULL""")
