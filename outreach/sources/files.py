@@ -12,6 +12,7 @@ import dataclasses
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,15 +47,20 @@ def _csv_reader(spark: SparkSession, multi_line: bool):
 def list_files(spark: SparkSession, folder: str, pattern: str | None = None,
                exact_name: str | None = None) -> DataFrame:
     """Files directly in ``folder`` (``file_name``, ``path``), optionally filtered by a
-    whole-name regular expression or an exact name. File contents are never read."""
+    whole-name regular expression or an exact name.
+
+    The listing comes from Spark's file index (file contents are never read), so empty files
+    are listed too; one row per file.
+    """
     try:
-        files = spark.read.format("binaryFile").load(folder).select(
-            file_name_of_row().alias("file_name"),
-            F.col("_metadata.file_path").alias("path"))
+        listed = spark.read.format("binaryFile").load(folder).inputFiles()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], CATALOG_SCHEMA)
-        raise
+            listed = []
+        else:
+            raise
+    rows = [(unquote(p.rstrip("/").rsplit("/", 1)[-1]), unquote(p)) for p in listed]
+    files = spark.createDataFrame(rows, CATALOG_SCHEMA)
     if exact_name is not None:
         files = files.where(F.col("file_name") == exact_name)
     if pattern is not None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,16 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p.split(":", 1)[1] if p.startswith("file:") else p
-        return os.path.normpath(p.lstrip("/") if p.startswith("//") else p)
+def _location(p: str) -> tuple[str, str, str]:
+    u = urlparse(p)
+    return (u.scheme or "file", u.netloc, os.path.normpath(unquote(u.path)))
 
-    na, nb = norm(a), norm(b)
-    return na == nb or nb.startswith(na + os.sep)
+
+def _same_location(target: str, other: str) -> bool:
+    """True when ``other`` is ``target`` or lies inside it."""
+    ts, tn, tp = _location(target)
+    os_, on, op = _location(other)
+    return (ts, tn) == (os_, on) and (op == tp or op.startswith(tp.rstrip("/") + "/"))
 
 
 def refuse_own_input(df: DataFrame, target: str) -> None:
