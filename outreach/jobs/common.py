@@ -6,8 +6,16 @@ from pyspark.sql import SparkSession
 
 from outreach.plans.chain import Chain
 from outreach.rules import DEFAULT, Settings
+from outreach.session import materialize
 from outreach.sources.tables import Inputs
 
 
-def chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> Chain:
-    return Chain(Inputs.load(spark, data_dir), settings)
+def chain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+          staged: bool = True) -> Chain:
+    """The chain over the inputs in ``data_dir``.
+
+    With ``staged``, the small intermediates that several steps share (new buyers, target
+    list) are written once to the shared folder when first used, instead of being recomputed
+    inside every plan that needs them.
+    """
+    return Chain(Inputs.load(spark, data_dir), settings, materialize if staged else None)

@@ -22,7 +22,7 @@ from outreach.plans import doctors
 from outreach.plans.chain import Chain
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
-from outreach.session import run_dir, shared_dir
+from outreach.session import materialize, run_dir, shared_dir
 from outreach.sources import sinks
 from outreach.sources.tables import Inputs, read_canonical, read_raw
 
@@ -37,15 +37,17 @@ def default_output_dir(spark: SparkSession) -> str:
 
 def report_stray_files(inputs: Inputs, settings: Settings) -> list[str]:
     """Names of roster and assignment files that match no shard pattern (logged)."""
-    stray = []
-    for df, pattern in ((inputs.rep_roster, settings.roster_shard_pattern),
-                        (inputs.hospital_assignments, settings.assignment_shard_pattern)):
-        files = (df.select("source_file").distinct()
-                 .where(~F.col("source_file").rlike(f"^(?:{pattern})$")))
-        stray += [r.source_file for r in files.collect()]
-    for name in stray:
+    def stray(df: DataFrame, pattern: str) -> DataFrame:
+        return (df.select("source_file")
+                .where(~F.col("source_file").rlike(f"^(?:{pattern})$")).distinct())
+
+    names = [r.source_file for r in
+             stray(inputs.rep_roster, settings.roster_shard_pattern)
+             .union(stray(inputs.hospital_assignments, settings.assignment_shard_pattern))
+             .collect()]
+    for name in names:
         log.warning("ignored file that matches no shard pattern: %s", name)
-    return stray
+    return names
 
 
 def write_masters(chain: Chain, out_dir: str) -> dict[str, DataFrame]:
@@ -105,28 +107,20 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """The daily job: nine inputs to eight outputs; returns the report read back.
 
-    Intermediate results used by several outputs (the enriched doctors and the target list)
-    are checkpointed to the shared folder, which both cuts their lineage and means a lost
-    executor recomputes only from there.
+    Intermediate results used by several outputs (the enriched doctors, the new buyers, their
+    engagement and the target list) are written once to the shared folder and read back,
+    which cuts their lineage, means a lost executor recomputes only from there, and gives the
+    planner their real sizes.
     """
     out_dir = out_dir or default_output_dir(spark)
     run_id = uuid.uuid4().hex
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
     inputs = Inputs.load(spark, data_dir)
-    base = Chain(inputs, settings)
+    base = Chain(inputs, settings, materialize)
     report_stray_files(inputs, settings)
 
     masters = write_masters(base, out_dir)
-    enriched = base.doctor_enrichment.checkpoint(eager=True)
-    c = base.with_tables(rep_master=masters["rep_master"],
-                         hospital_coverage=masters["hospital_coverage"],
-                         purchase_labels=masters["purchase_labels"],
-                         doctor_enrichment=enriched)
-    targets = c.target_list.checkpoint(eager=True)
-    c = c.with_tables(rep_master=masters["rep_master"],
-                      hospital_coverage=masters["hospital_coverage"],
-                      purchase_labels=masters["purchase_labels"],
-                      doctor_enrichment=enriched, target_list=targets)
+    enriched = materialize(base.doctor_enrichment, "doctor_enrichment")
+    c = base.with_tables(doctor_enrichment=enriched, **masters)
 
     fresh_doctors = doctors.doctor_meeting_writeback(read_raw(spark, data_dir, "doctor_users"),
                                                      inputs.meeting_requests, settings)

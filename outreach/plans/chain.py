@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,13 @@ from outreach.sources.tables import Inputs
 class Chain:
     inputs: Inputs
     settings: Settings = DEFAULT
+    # Applied to the small intermediates that several later steps share (new buyers, their
+    # engagement, the target list), e.g. to write them once; identity by default, which keeps
+    # the graph lazy.
+    stage: Callable[[DataFrame, str], DataFrame] | None = None
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        return self.stage(df, name) if self.stage else df
 
     # masters
     @functools.cached_property
@@ -53,12 +61,16 @@ class Chain:
     # targets
     @functools.cached_property
     def new_buyers(self) -> DataFrame:
-        return targets.new_buyers(self.purchase_labels, self.rep_master, self.settings)
+        return self._staged(
+            targets.new_buyers(self.purchase_labels, self.rep_master, self.settings),
+            "new_buyers")
 
     @functools.cached_property
     def rep_engagement(self) -> DataFrame:
-        return targets.rep_engagement(self.new_buyers, self.inputs.meeting_requests,
-                                      self.inputs.rep_chats, self.settings)
+        return self._staged(
+            targets.rep_engagement(self.new_buyers, self.inputs.meeting_requests,
+                                   self.inputs.rep_chats, self.settings),
+            "rep_engagement")
 
     @functools.cached_property
     def stalled_reps(self) -> DataFrame:
@@ -70,7 +82,8 @@ class Chain:
 
     @functools.cached_property
     def target_list(self) -> DataFrame:
-        return targets.target_list(self.stalled_reps, self.recent_contacts)
+        return self._staged(targets.target_list(self.stalled_reps, self.recent_contacts),
+                            "target_list")
 
     # opportunities
     @functools.cached_property
@@ -106,7 +119,7 @@ class Chain:
 
     def with_tables(self, **frames: DataFrame) -> "Chain":
         """A chain whose named steps are replaced by given frames (e.g. written tables)."""
-        chain = Chain(self.inputs, self.settings)
+        chain = Chain(self.inputs, self.settings, self.stage)
         for name, df in frames.items():
             chain.__dict__[name] = df
         return chain

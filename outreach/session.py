@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,17 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "outreach", *parts, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder under the shared folder and reads it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files) and gives the planner
+    the real size of the result, so a small intermediate is broadcast and a large one is not.
+    """
+    path = run_dir(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured like the cluster: AQE on, UI off, UTC session clock."""
     return (SparkSession.builder.master(f"local[{cores}]")
@@ -44,4 +55,5 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
+            .config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.text import normalize_code, normalize_id
-from outreach.schemas import CODE_COLUMNS, ID_COLUMNS, RAW_SCHEMAS
+from outreach.schemas import CODE_COLUMNS, ID_COLUMNS, INPUT_NAMES, RAW_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,6 +65,27 @@ class Inputs:
     contact_log: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        return cls(**{f.name: read_canonical(spark, data_dir, f.name)
-                      for f in dataclasses.fields(cls)})
+    def load(cls, spark: SparkSession, data_dir: str) -> "StoredInputs":
+        return StoredInputs(spark, data_dir)
+
+    def frames(self) -> dict[str, DataFrame]:
+        return {n: getattr(self, n) for n in INPUT_NAMES}
+
+
+class StoredInputs:
+    """The nine canonical inputs stored in ``data_dir``; each is opened on first use, so a
+    job only lists and scans the tables it needs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._opened:
+            self._opened[name] = read_canonical(self._spark, self._data_dir, name)
+        return self._opened[name]
+
+    def frames(self) -> dict[str, DataFrame]:
+        return {n: getattr(self, n) for n in INPUT_NAMES}

@@ -44,14 +44,14 @@ def test_factorized_candidates_equal_case2_counts(full):
 
 def test_results_survive_repartitioning(spark, sf_dir, full):
     inputs = Inputs.load(spark, sf_dir)
-    shuffled = Inputs(**{k: getattr(inputs, k).repartition(7) for k in inputs.__dataclass_fields__})
+    shuffled = Inputs(**{k: df.repartition(7) for k, df in inputs.frames().items()})
     again = Chain(shuffled).hospital_suggestions
     assert as_bag(spark_rows(again)) == as_bag(spark_rows(full.hospital_suggestions))
 
 
 def test_enriching_twice_equals_once(full):
     once = full.doctor_enrichment
-    twice = Chain(full.inputs.__class__(**{**full.inputs.__dict__, "doctor_users": once}))
+    twice = Chain(Inputs(**{**full.inputs.frames(), "doctor_users": once}))
     assert as_bag(spark_rows(twice.doctor_enrichment)) == as_bag(spark_rows(once))
 
 
