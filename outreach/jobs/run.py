@@ -107,8 +107,8 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """The daily job: nine inputs to eight outputs; returns the report read back.
 
-    Intermediate results used by several outputs (the enriched doctors, the new buyers, their
-    engagement and the target list) are written once to the shared folder and read back,
+    Intermediate results used by several outputs (the enriched doctors, the new buyers and the
+    target list) are written once to the shared folder and read back,
     which cuts their lineage, means a lost executor recomputes only from there, and gives the
     planner their real sizes.
     """

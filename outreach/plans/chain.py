@@ -21,9 +21,8 @@ from outreach.sources.tables import Inputs
 class Chain:
     inputs: Inputs
     settings: Settings = DEFAULT
-    # Applied to the small intermediates that several later steps share (new buyers, their
-    # engagement, the target list), e.g. to write them once; identity by default, which keeps
-    # the graph lazy.
+    # Applied to the small intermediates that several later steps share (new buyers, the
+    # target list), e.g. to write them once; identity by default, which keeps the graph lazy.
     stage: Callable[[DataFrame, str], DataFrame] | None = None
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
@@ -67,10 +66,8 @@ class Chain:
 
     @functools.cached_property
     def rep_engagement(self) -> DataFrame:
-        return self._staged(
-            targets.rep_engagement(self.new_buyers, self.inputs.meeting_requests,
-                                   self.inputs.rep_chats, self.settings),
-            "rep_engagement")
+        return targets.rep_engagement(self.new_buyers, self.inputs.meeting_requests,
+                                      self.inputs.rep_chats, self.settings)
 
     @functools.cached_property
     def stalled_reps(self) -> DataFrame:
@@ -88,7 +85,19 @@ class Chain:
     # opportunities
     @functools.cached_property
     def purchased_hospital_doctors(self) -> DataFrame:
-        return opportunities.purchased_hospital_doctors(self.active_doctors, self.target_list)
+        if "doctor_enrichment" in self.__dict__:  # already built (e.g. written): reuse it
+            active = self.active_doctors
+        else:
+            # Only doctors at the targets' hospitals can qualify, so only their events are
+            # aggregated; the target list is small, so this stays a broadcast filter.
+            docs = self.inputs.doctor_users
+            at_targets = docs.join(self.target_list.select("hospital_id"), "hospital_id",
+                                   "left_semi").select(*docs.columns)
+            active = doctors.active_doctors(
+                doctors.doctor_enrichment(at_targets, self.inputs.doctor_chats,
+                                          self.inputs.meeting_requests, self.settings,
+                                          events_of_these_only=True), self.settings)
+        return opportunities.purchased_hospital_doctors(active, self.target_list)
 
     @functools.cached_property
     def other_hospital_doctors(self) -> DataFrame:

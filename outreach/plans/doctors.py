@@ -19,12 +19,19 @@ def fixed_meetings(meetings: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 
 def latest_doctor_activity(doctor_chats: DataFrame, meetings: DataFrame,
-                           settings: Settings = DEFAULT) -> DataFrame:
+                           settings: Settings = DEFAULT,
+                           only: DataFrame | None = None) -> DataFrame:
     """Per doctor: latest chat time and latest fixed-meeting time, from one aggregation.
 
     Both event streams are stacked and grouped once, so the plan has a single shuffle on
-    ``doctor_id``; partial aggregation absorbs heavily skewed senders map-side.
+    ``doctor_id``; partial aggregation absorbs heavily skewed senders map-side. With ``only``
+    (frames holding ``doctor_id``), events are first reduced to those doctors by a semi-join,
+    which the planner broadcasts into the event scans when the doctor set is small.
     """
+    if only is not None:
+        keys = only.select("doctor_id")
+        doctor_chats = doctor_chats.join(keys, "doctor_id", "left_semi")
+        meetings = meetings.join(keys, "doctor_id", "left_semi")
     chats = doctor_chats.where(F.col("doctor_id").isNotNull()).select(
         "doctor_id", F.col("updated_at").alias("msg_at"),
         F.lit(None).cast("timestamp_ntz").alias("meet_at"))
@@ -37,14 +44,18 @@ def latest_doctor_activity(doctor_chats: DataFrame, meetings: DataFrame,
 
 
 def doctor_enrichment(doctors: DataFrame, doctor_chats: DataFrame, meetings: DataFrame,
-                      settings: Settings = DEFAULT) -> DataFrame:
+                      settings: Settings = DEFAULT, events_of_these_only: bool = False
+                      ) -> DataFrame:
     """Each canonical doctor row with fresh ``last_message_at`` and ``last_meeting_at``.
 
     Stale copies of the two columns are dropped first, so enriching an enriched table gives
-    the same table. Column order: input order, the two fresh columns last.
+    the same table. Column order: input order, the two fresh columns last. When ``doctors``
+    is a small subset, ``events_of_these_only`` aggregates only those doctors' events; the
+    rows are the same, since each doctor's figures depend only on its own events.
     """
     base = drop_if_present(doctors, ENRICHED_COLUMNS)
-    latest = latest_doctor_activity(doctor_chats, meetings, settings)
+    latest = latest_doctor_activity(doctor_chats, meetings, settings,
+                                    base if events_of_these_only else None)
     return (base.join(latest, "doctor_id", "left")
             .select(*[F.col(c) for c in base.columns], *ENRICHED_COLUMNS))
 
