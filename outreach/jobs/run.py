@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,37 +105,53 @@ def funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(load_chain(spark, data_dir))
 
 
+def _together(*steps: Callable[[], object]) -> list:
+    """Runs independent write steps as concurrent Spark jobs; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """The daily job: nine inputs to eight outputs; returns the report read back.
 
     Intermediate results used by several outputs (the enriched doctors, the new buyers and the
-    target list) are written once to the shared folder and read back,
-    which cuts their lineage, means a lost executor recomputes only from there, and gives the
-    planner their real sizes.
+    target list) are written once to the shared folder and read back, which cuts their
+    lineage, means a lost executor recomputes only from there, and gives the planner their
+    real sizes. Outputs that do not depend on each other are written as concurrent jobs.
     """
     out_dir = out_dir or default_output_dir(spark)
     run_id = uuid.uuid4().hex
     inputs = Inputs.load(spark, data_dir)
     base = Chain(inputs, settings, materialize)
-    report_stray_files(inputs, settings)
 
-    masters = write_masters(base, out_dir)
-    enriched = materialize(base.doctor_enrichment, "doctor_enrichment")
-    c = base.with_tables(doctor_enrichment=enriched, **masters)
+    def out(*parts: str) -> str:
+        return os.path.join(out_dir, *parts)
+
+    _, rep_master, coverage, labels, enriched = _together(
+        lambda: report_stray_files(inputs, settings),
+        lambda: sinks.write_table(base.rep_master, out("rep_master")),
+        lambda: sinks.write_table(base.hospital_coverage, out("hospital_coverage")),
+        lambda: sinks.write_table(base.purchase_labels, out("purchase_labels")),
+        lambda: materialize(base.doctor_enrichment, "doctor_enrichment"))
+    c = base.with_tables(rep_master=rep_master, hospital_coverage=coverage,
+                         purchase_labels=labels, doctor_enrichment=enriched)
+    c.target_list  # written once here, before the steps that share it
 
     fresh_doctors = doctors.doctor_meeting_writeback(read_raw(spark, data_dir, "doctor_users"),
                                                      inputs.meeting_requests, settings)
-    sinks.write_new_version(fresh_doctors, os.path.join(out_dir, "doctor_users"))
-    sinks.export_text(c.active_doctors, os.path.join(out_dir, "exports", "active_doctors"))
-    sinks.export_text(c.purchased_hospital_doctors, os.path.join(out_dir, "exports", "case1"))
-    sinks.export_text(c.other_hospital_doctors, os.path.join(out_dir, "exports", "case2"))
-    report = sinks.write_table(c.hospital_suggestions, os.path.join(out_dir, "report"))
-    sinks.export_text(report, os.path.join(out_dir, "exports", "report"))
-
-    metrics = sinks.write_table(funnel(c), os.path.join(out_dir, "run_metrics"))
+    report, metrics, *_ = _together(
+        lambda: sinks.write_table(c.hospital_suggestions, out("report")),
+        lambda: sinks.write_table(funnel(c), out("run_metrics")),
+        lambda: sinks.write_new_version(fresh_doctors, out("doctor_users")),
+        lambda: sinks.export_text(c.active_doctors, out("exports", "active_doctors")),
+        lambda: sinks.export_text(c.purchased_hospital_doctors, out("exports", "case1")),
+        lambda: sinks.export_text(c.other_hospital_doctors, out("exports", "case2")))
+    sinks.export_text(report, out("exports", "report"))
+
     for k, v in metrics.first().asDict().items():
         log.info("run %s: %s = %s", run_id, k, v)
     manifest = metrics.select(F.lit(settings.as_of).alias("as_of"), "target_rows")
-    sinks.write_table(manifest, os.path.join(out_dir, "_manifest"))
+    sinks.write_table(manifest, out("_manifest"))
     return report
