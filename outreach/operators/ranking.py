@@ -4,8 +4,8 @@ A window with an ``orderBy`` but no ``partitionBy`` moves every row into a singl
 the rows are range-partitioned and sorted by the order instead; each row takes its position
 inside its partition from ``monotonically_increasing_id`` (whose upper bits are the partition
 index), and a per-partition offset computed from one small count per partition completes the
-rank. The sorted rows are checkpointed to the session's reliable checkpoint folder first, so
-the partition layout both halves see is the same even if executors are lost and tasks rerun.
+rank. The sorted rows and their ids are written once to the session's shared folder first,
+so both halves see the same ids even if executors are lost and tasks rerun.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outreach.session import shared_dir
+from outreach.session import materialize
 
 _LOCAL_BITS = 33
 
@@ -25,10 +25,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 
     Ties are broken by the engine's sort, so give ``order`` enough keys to be total.
     """
-    spark = df.sparkSession
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    sorted_rows = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()) \
-        .checkpoint(eager=True)
+    sorted_rows = materialize(
+        df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()), "ranked")
     part = F.shiftright(F.col("__id"), _LOCAL_BITS)
     local = F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     sizes = sorted_rows.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
