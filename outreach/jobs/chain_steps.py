@@ -61,6 +61,12 @@ def recent_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain(spark, data_dir).recent_contacts
 
 
+def suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stalled rep: latest contact-log time, its age, and whether it suppressed the rep."""
+    c = chain(spark, data_dir)
+    return targets.suppression_audit(c.stalled_reps, c.inputs.contact_log, c.settings)
+
+
 def target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stalled reps minus recent contacts, in the report's eleven columns."""
     return chain(spark, data_dir).target_list

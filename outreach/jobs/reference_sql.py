@@ -219,6 +219,13 @@ def _chain(select: str) -> str:
 
 
 REP_MASTER_SQL = _chain("SELECT * FROM master")
+SUPPRESSION_AUDIT_SQL = _chain(f"""
+SELECT s.rep_id, s.rep_name, s.hospital_id, s.stall_reason, l.t AS last_contact_at,
+       {_age('l.t')} AS days_since_contact, coalesce({_age('l.t')} <= 30, false) AS suppressed
+FROM stalled s
+LEFT JOIN (SELECT rep_id, max(sent_ts) AS t FROM log_ts
+           WHERE rep_id IS NOT NULL AND {_age('sent_ts')} >= 0 GROUP BY rep_id) l
+  ON s.rep_id = l.rep_id""")
 HOSPITAL_COVERAGE_SQL = _chain("SELECT * FROM coverage")
 PURCHASE_LABELS_SQL = _chain("SELECT * FROM labels")
 DOCTOR_ACTIVITY_SQL = _chain("SELECT * FROM meet WHERE status = 'FIXED'")

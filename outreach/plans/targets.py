@@ -120,3 +120,23 @@ def recent_contacts(contact_log: DataFrame, settings: Settings = DEFAULT) -> Dat
 def target_list(stalled: DataFrame, contacts: DataFrame) -> DataFrame:
     """Stalled reps not contacted recently, with the report's eleven columns."""
     return stalled.join(contacts, "rep_id", "left_anti").select(*TARGET_COLUMNS)
+
+
+def suppression_audit(stalled: DataFrame, contact_log: DataFrame,
+                      settings: Settings = DEFAULT) -> DataFrame:
+    """Why each stalled rep is or is not in the target list.
+
+    One row per stalled row: the rep's latest parsable contact-log time on or before as_of,
+    its age in days, and ``suppressed`` (that age is within the suppression window). The
+    latest such contact decides, so this agrees with ``recent_contacts``.
+    """
+    sent = parse_mixed_timestamp("sent_at")
+    logged = (contact_log.join(stalled.select("rep_id"), "rep_id", "left_semi")
+              .select("rep_id", sent.alias("sent_ts"))
+              .where(age_between("sent_ts", settings.as_of, lower=0)))
+    latest = logged.groupBy("rep_id").agg(F.max("sent_ts").alias("last_contact_at"))
+    age = F.datediff(F.lit(settings.as_of), to_day("last_contact_at")).cast("bigint")
+    return stalled.join(latest, "rep_id", "left").select(
+        "rep_id", "rep_name", "hospital_id", "stall_reason", "last_contact_at",
+        age.alias("days_since_contact"),
+        F.coalesce(age <= settings.suppression_days, F.lit(False)).alias("suppressed"))

@@ -16,6 +16,7 @@ JOBS = {
     "stalled_reps": chain_steps.stalled_reps,
     "recent_contacts": chain_steps.recent_contacts,
     "target_list": chain_steps.target_list,
+    "suppression_audit": chain_steps.suppression_audit,
     "active_doctors": chain_steps.active_doctors,
     "purchased_hospital_doctors": chain_steps.purchased_hospital_doctors,
     "other_hospital_doctors": chain_steps.other_hospital_doctors,

@@ -60,3 +60,14 @@ def test_odd_tables_run_and_keep_invariants(spark, data_root):
     report = odd.hospital_suggestions
     assert report.count() == odd.target_list.count()
     assert report.where(F.col("pattern").isNull()).count() == 0
+
+
+def test_suppression_audit_explains_every_exclusion(full):
+    from outreach.plans.targets import suppression_audit
+
+    audit = suppression_audit(full.stalled_reps, full.inputs.contact_log, full.settings)
+    assert audit.count() == full.stalled_reps.count()
+    suppressed = audit.where("suppressed").count()
+    assert suppressed == full.stalled_reps.count() - full.target_list.count()
+    kept = {r.rep_id for r in audit.where("not suppressed").select("rep_id").collect()}
+    assert kept == {r.rep_id for r in full.target_list.select("rep_id").collect()}
