@@ -52,10 +52,21 @@ def other_hospital_doctors(coverage: DataFrame, targets: DataFrame,
     Inactive and test doctors are included; repeated coverage or doctor rows multiply.
     """
     cov = target_coverage(coverage, targets).where(F.col("hospital_id").isNotNull())
-    named = cov.join(hospital_names(enriched).where(F.col("hospital_id").isNotNull()),
-                     "hospital_id", "left")
-    docs = enriched.where(F.col("hospital_id").isNotNull()).select("hospital_id", "doctor_id")
-    return named.join(docs, "hospital_id", "inner").select(*CASE2_COLUMNS)
+    docs = doctors_at(enriched, cov)
+    named = cov.join(hospital_names(docs), "hospital_id", "left")
+    return named.join(docs.select("hospital_id", "doctor_id"), "hospital_id", "inner") \
+        .select(*CASE2_COLUMNS)
+
+
+def doctors_at(enriched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Doctor rows at the (non-null) hospitals of ``rows``, columns in input order.
+
+    Reduces the doctor table to the hospitals that matter before any per-hospital grouping;
+    the hospital set is broadcast when small.
+    """
+    return (enriched.where(F.col("hospital_id").isNotNull())
+            .join(rows.select("hospital_id"), "hospital_id", "left_semi")
+            .select(*enriched.columns))
 
 
 def doctors_per_hospital(enriched: DataFrame) -> DataFrame:
@@ -74,7 +85,7 @@ def suggestion_candidates(coverage: DataFrame, targets: DataFrame,
     """
     cov = (target_coverage(coverage, targets).where(F.col("hospital_id").isNotNull())
            .groupBy("rep_id", "hospital_id").agg(F.count(F.lit(1)).alias("coverage_rows")))
-    per_hospital = doctors_per_hospital(enriched)
+    per_hospital = doctors_per_hospital(doctors_at(enriched, cov))
     return cov.join(per_hospital, "hospital_id", "inner").select(
         "rep_id", "hospital_id", "hospital_name",
         (F.col("coverage_rows") * F.col("hospital_doctor_rows")).alias("doctor_rows"))
