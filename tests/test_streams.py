@@ -45,3 +45,72 @@ def test_rep_chat_state_resumes_without_loss_or_double_count(spark, sf_dir):
         "rep_id", F.col("unread_count").alias("unread_total"),
         F.col("reader_id").alias("last_reader"), "last_chat_at")
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
+
+
+def _land(spark, df, incoming, tag):
+    """Writes ``df`` as Parquet files directly into the watched folder."""
+    staging = tempfile.mkdtemp(prefix="outreach-landing-")
+    df.write.mode("overwrite").parquet(staging)
+    for f in os.listdir(staging):
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(staging, f), os.path.join(incoming, f"{tag}-{f}"))
+
+
+def test_doctor_contact_state_resumes(spark, sf_dir):
+    from outreach.plans.doctors import latest_doctor_activity
+
+    work = tempfile.mkdtemp(prefix="outreach-stream-")
+    chats_in, meets_in = os.path.join(work, "chats"), os.path.join(work, "meets")
+    os.makedirs(chats_in)
+    os.makedirs(meets_in)
+    chats = read_raw(spark, sf_dir, "doctor_chats")
+    meets = read_raw(spark, sf_dir, "meeting_requests")
+    state = os.path.join(work, "state")
+
+    def run_once():
+        key, aggs, rows = S.doctor_contact_state(
+            S.read_stream(spark, chats_in, "doctor_chats", 1),
+            S.read_stream(spark, meets_in, "meeting_requests", 1))
+        S.run_keyed_state(rows, key, aggs, os.path.join(state, "log"),
+                          os.path.join(state, "checkpoint")).awaitTermination()
+        return S.current_state(spark, os.path.join(state, "log"), key, S.DOCTOR_CONTACT_STATE)
+
+    _land(spark, chats.where(F.col("message_id") % 2 == 0), chats_in, "a")
+    _land(spark, meets.where(F.col("request_id") % 2 == 0), meets_in, "a")
+    run_once()
+    _land(spark, chats.where(F.col("message_id") % 2 == 1), chats_in, "b")
+    _land(spark, meets.where(F.col("request_id") % 2 == 1), meets_in, "b")
+    # Repeated rows arriving again change nothing.
+    _land(spark, chats.limit(50), chats_in, "c")
+    final = run_once()
+    canon_chats = read_canonical(spark, sf_dir, "doctor_chats")
+    canon_meets = read_canonical(spark, sf_dir, "meeting_requests")
+    keys = canon_chats.select("doctor_id").union(canon_meets.select("doctor_id")) \
+        .where(F.col("doctor_id").isNotNull()).distinct()
+    batch = keys.join(latest_doctor_activity(canon_chats, canon_meets), "doctor_id", "left")
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
+
+
+def test_contact_log_stream_equals_batch(spark, sf_dir):
+    from outreach.plans.targets import recent_contacts
+
+    work = tempfile.mkdtemp(prefix="outreach-stream-")
+    incoming = os.path.join(work, "log")
+    os.makedirs(incoming)
+    log = read_raw(spark, sf_dir, "contact_log")
+    state = os.path.join(work, "state")
+
+    def run_once():
+        key, aggs, rows = S.contact_log_state(S.read_stream(spark, incoming, "contact_log", 1))
+        S.run_keyed_state(rows, key, aggs, os.path.join(state, "log"),
+                          os.path.join(state, "checkpoint")).awaitTermination()
+        return S.current_state(spark, os.path.join(state, "log"), key, ("log_rows",)) \
+            .select("rep_id")
+
+    # Part of the log arrives first; then the whole log again, so every earlier row repeats.
+    _land(spark, log.where(F.length(F.coalesce("sent_at", F.lit(""))) % 2 == 0), incoming, "a")
+    run_once()
+    _land(spark, log, incoming, "b")
+    final = run_once()
+    batch = recent_contacts(read_canonical(spark, sf_dir, "contact_log"))
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
