@@ -32,7 +32,7 @@ from outreach.jobs.common import chain
 from outreach.operators import relational as R
 from outreach.plans import doctors, masters, targets
 from outreach.rules import DEFAULT
-from outreach.sources.tables import read_canonical, read_raw
+from outreach.sources.tables import read_canonical, read_raw, schema_differences
 
 
 # --- aggregations --------------------------------------------------------------------------
@@ -338,5 +338,9 @@ def null_token_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meeting requests under the declared schema, IDs and codes trimmed, tokens nulled."""
+    """Meeting requests under the declared schema, IDs and codes trimmed, tokens nulled.
+
+    Differences between the stored and the declared schema are reported first.
+    """
+    schema_differences(spark, data_dir, "meeting_requests")
     return read_canonical(spark, data_dir, "meeting_requests")

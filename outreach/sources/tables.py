@@ -9,6 +9,7 @@ filters on raw columns reach the scan.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from outreach.functions.text import normalize_code, normalize_id
 from outreach.schemas import CODE_COLUMNS, ID_COLUMNS, INPUT_NAMES, RAW_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -27,6 +30,28 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def schema_differences(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """How the stored input differs from its declared schema (from file metadata only).
+
+    Missing columns, columns of another type and extra columns are listed and logged; a
+    declared read of a column whose stored type cannot be read as declared fails the scan.
+    """
+    stored = {f.name: f.dataType for f in
+              spark.read.parquet(table_path(data_dir, name)).schema.fields}
+    notes = []
+    for f in RAW_SCHEMAS[name].fields:
+        if f.name not in stored:
+            notes.append(f"{name}.{f.name}: missing (read as null)")
+        elif stored[f.name] != f.dataType:
+            notes.append(f"{name}.{f.name}: stored {stored[f.name].simpleString()}, "
+                         f"declared {f.dataType.simpleString()}")
+    notes += [f"{name}.{c}: not declared (ignored)" for c in stored
+              if c not in RAW_SCHEMAS[name].names]
+    for n in notes:
+        log.warning("input schema: %s", n)
+    return notes
+
+
 def canonicalize(df: DataFrame, name: str) -> DataFrame:
     """Trims identifier and code columns; blank IDs and null-token codes become null.
 

@@ -156,3 +156,21 @@ def test_global_rank_is_a_permutation(spark):
 def test_bags_compare_typed_values(spark):
     rows = spark_rows(spark.createDataFrame([(1, "a")], "a bigint, b string"))
     assert as_bag(rows) == as_bag([(1, "a")])
+
+
+def test_schema_differences_are_reported(spark, folder):
+    from outreach.sources.tables import schema_differences
+
+    spark.createDataFrame([(1, "a", "x")], "request_id int, rep_id string, extra string") \
+        .write.parquet(os.path.join(folder, "meeting_requests.parquet"))
+    notes = schema_differences(spark, folder, "meeting_requests")
+    assert any("request_id: stored int, declared bigint" in n for n in notes)
+    assert any("status: missing" in n for n in notes)
+    assert any("extra: not declared" in n for n in notes)
+
+
+def test_stored_inputs_match_declared_schemas(spark, sf_dir):
+    from outreach.schemas import INPUT_NAMES
+    from outreach.sources.tables import schema_differences
+
+    assert all(schema_differences(spark, sf_dir, n) == [] for n in INPUT_NAMES)
