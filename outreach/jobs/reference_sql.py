@@ -471,6 +471,13 @@ def _null_token(c: str) -> str:
     return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}"
 
 
+REPORT_EXPORT_SQL = _chain("SELECT " + ", ".join(_render(c, k) for c, k in (
+    ("rep_id", "text"), ("rep_name", "text"), ("hospital_id", "text"), ("purchase_date", "date"),
+    ("last_request_at", "ts"), ("fixed_count", "num"), ("new_count", "num"),
+    ("unread_count", "num"), ("reader_id", "text"), ("last_chat_at", "ts"),
+    ("stall_reason", "text"), ("pattern", "text"), ("suggested_names", "text"),
+    ("suggested_ids", "text"))) + " FROM report")
+
 NULL_TOKEN_NORMALIZE_SQL = "SELECT " + ", ".join(_null_token(c) for c in (
     "rep_id", "rep_name", "hospital_id", "purchased_at", "cancel_reserved_at",
     "cancel_completed_at")) + " FROM plan_purchases"

@@ -25,7 +25,8 @@ from outreach.plans.chain import Chain
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
 from outreach.session import materialize, run_dir, shared_dir
-from outreach.sources import sinks
+from outreach.schemas import CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, REPORT_EXPORT_HEADERS
+from outreach.sources import files, sinks
 from outreach.sources.tables import Inputs, read_canonical, read_raw
 
 log = logging.getLogger(__name__)
@@ -100,6 +101,14 @@ def column_writeback(spark: SparkSession, data_dir: str, target: str | None = No
     return sinks.write_new_version(fresh, target)
 
 
+def report_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Exports the report as headed CSV text under the export headers; returns it read back."""
+    target = target or run_dir(spark, "exports", "report")
+    sinks.export_text(load_chain(spark, data_dir).hospital_suggestions, target,
+                      REPORT_EXPORT_HEADERS)
+    return files.read_text_export(spark, target)
+
+
 def funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts along the run."""
     return funnel(load_chain(spark, data_dir))
@@ -145,10 +154,13 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         lambda: sinks.write_table(c.hospital_suggestions, out("report")),
         lambda: sinks.write_table(funnel(c), out("run_metrics")),
         lambda: sinks.write_new_version(fresh_doctors, out("doctor_users")),
-        lambda: sinks.export_text(c.active_doctors, out("exports", "active_doctors")),
-        lambda: sinks.export_text(c.purchased_hospital_doctors, out("exports", "case1")),
-        lambda: sinks.export_text(c.other_hospital_doctors, out("exports", "case2")))
-    sinks.export_text(report, out("exports", "report"))
+        lambda: sinks.export_text(c.active_doctors, out("exports", "active_doctors"),
+                                  DOCTOR_EXPORT_HEADERS),
+        lambda: sinks.export_text(c.purchased_hospital_doctors, out("exports", "case1"),
+                                  DOCTOR_EXPORT_HEADERS),
+        lambda: sinks.export_text(c.other_hospital_doctors, out("exports", "case2"),
+                                  CASE2_EXPORT_HEADERS))
+    sinks.export_text(report, out("exports", "report"), REPORT_EXPORT_HEADERS)
 
     for k, v in metrics.first().asDict().items():
         log.info("run %s: %s = %s", run_id, k, v)

@@ -92,3 +92,22 @@ REPORT_COLUMNS: tuple[str, ...] = (
     "new_count", "unread_count", "reader_id", "last_chat_at", "stall_reason", "pattern",
     "suggested_names", "suggested_ids",
 )
+
+# Headers the downstream sheets expect on the text exports (output column -> export header).
+REPORT_EXPORT_HEADERS: dict[str, str] = {
+    "rep_id": "officeuserid", "rep_name": "mr_name", "hospital_id": "officeid",
+    "purchase_date": "purchase_date", "last_request_at": "Request meeting time",
+    "fixed_count": "menkai_fixed_count", "new_count": "menkai_new_count",
+    "unread_count": "Unread message", "reader_id": "reader_id", "last_chat_at": "Updated Date",
+    "stall_reason": "S判定条件", "pattern": "Pattern", "suggested_names": "suggest_hospital_name",
+    "suggested_ids": "suggest_hospital_officeid",
+}
+DOCTOR_EXPORT_HEADERS: dict[str, str] = {
+    "doctor_id": "officeUserId", "doctor_name": "name", "hospital_id": "officeId",
+    "hospital_name": "hospitalName", "last_access_at": "last_access_date",
+    "last_message_at": "last_message_date", "last_meeting_at": "last_meeting_date",
+}
+CASE2_EXPORT_HEADERS: dict[str, str] = {
+    "rep_id": "MrOfficeUserId", "hospital_id": "officeId", "doctor_id": "dr_officeUserId",
+    "hospital_name": "officeName",
+}

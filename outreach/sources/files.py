@@ -218,3 +218,9 @@ def read_optional_table(spark: SparkSession, source: str, id_header: str, time_h
         return empty
     return df.select(F.col(f"`{id_col}`").cast("string").alias(id_name),
                      F.col(f"`{time_header}`").cast("string").alias(time_name))
+
+
+def read_text_export(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a text export back as written: every value text, blank values as empty text."""
+    df = _csv_reader(spark, True).option("nullValue", "\u0000").csv(path)
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])

@@ -55,13 +55,16 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     return spark.table(target)
 
 
-def export_text(df: DataFrame, path: str) -> None:
+def export_text(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
     """Writes a report as headed CSV: junk columns dropped, every value as text, null blank.
 
-    Padding is written as is and text needing quotes is quoted with doubled inner quotes.
+    ``headers`` renames columns to their export headers (others keep their names). Padding is
+    written as is and text needing quotes is quoted with doubled inner quotes.
     """
     refuse_own_input(df, path)
-    (render_as_text(drop_junk_columns(df)).write.mode("overwrite")
+    text = render_as_text(drop_junk_columns(df))
+    text = text.select(*[F.col(f"`{c}`").alias((headers or {}).get(c, c)) for c in text.columns])
+    (text.write.mode("overwrite")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -33,6 +33,7 @@ JOBS = {
     "top_k_per_group": chain_steps.top_k_chats,
     "funnel_metrics": run.funnel_metrics,
     "master_refresh": run.master_refresh,
+    "report_export": run.report_export,
     "doctor_meeting_writeback": run.doctor_meeting_writeback,
     "column_writeback": run.column_writeback,
     "rep_chat_state_stream": streams.rep_chat_state_stream,
