@@ -71,3 +71,13 @@ def test_suppression_audit_explains_every_exclusion(full):
     assert suppressed == full.stalled_reps.count() - full.target_list.count()
     kept = {r.rep_id for r in audit.where("not suppressed").select("rep_id").collect()}
     assert kept == {r.rep_id for r in full.target_list.select("rep_id").collect()}
+
+
+def test_report_does_not_depend_on_session_time_zone(spark, sf_dir, full):
+    utc = as_bag(spark_rows(full.hospital_suggestions))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        other = as_bag(spark_rows(chain(spark, sf_dir).hospital_suggestions))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
