@@ -125,8 +125,8 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """The daily job: nine inputs to eight outputs; returns the report read back.
 
-    Intermediate results used by several outputs (the enriched doctors, the new buyers and the
-    target list) are written once to the shared folder and read back, which cuts their
+    Intermediate results used by several outputs (the enriched doctors, the new buyers, the
+    target list and its coverage) are written once to the shared folder and read back, which cuts their
     lineage, means a lost executor recomputes only from there, and gives the planner their
     real sizes. Outputs that do not depend on each other are written as concurrent jobs.
     """
@@ -146,7 +146,7 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         lambda: materialize(base.doctor_enrichment, "doctor_enrichment"))
     c = base.with_tables(rep_master=rep_master, hospital_coverage=coverage,
                          purchase_labels=labels, doctor_enrichment=enriched)
-    c.target_list  # written once here, before the steps that share it
+    c.target_coverage  # with the target list, written once before the steps sharing them
 
     fresh_doctors = doctors.doctor_meeting_writeback(read_raw(spark, data_dir, "doctor_users"),
                                                      inputs.meeting_requests, settings)

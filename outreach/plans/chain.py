@@ -22,7 +22,8 @@ class Chain:
     inputs: Inputs
     settings: Settings = DEFAULT
     # Applied to the small intermediates that several later steps share (new buyers, the
-    # target list), e.g. to write them once; identity by default, which keeps the graph lazy.
+    # target list and the targets' coverage), e.g. to write them once; identity by default,
+    # which keeps the graph lazy.
     stage: Callable[[DataFrame, str], DataFrame] | None = None
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
@@ -99,15 +100,19 @@ class Chain:
                                           events_of_these_only=True), self.settings)
         return opportunities.purchased_hospital_doctors(active, self.target_list)
 
+    @functools.cached_property
+    def target_coverage(self) -> DataFrame:
+        return self._staged(
+            opportunities.target_coverage(self.hospital_coverage, self.target_list),
+            "target_coverage")
+
     @functools.cached_property
     def other_hospital_doctors(self) -> DataFrame:
-        return opportunities.other_hospital_doctors(self.hospital_coverage, self.target_list,
-                                                    self.doctor_enrichment)
+        return opportunities.other_hospital_doctors(self.target_coverage, self.doctor_enrichment)
 
     @functools.cached_property
     def suggestion_candidates(self) -> DataFrame:
-        return opportunities.suggestion_candidates(self.hospital_coverage, self.target_list,
-                                                   self.doctor_enrichment)
+        return opportunities.suggestion_candidates(self.target_coverage, self.doctor_enrichment)
 
     @functools.cached_property
     def pattern_flags(self) -> DataFrame:

@@ -45,13 +45,13 @@ def hospital_names(enriched: DataFrame) -> DataFrame:
         .select("hospital_id", "hospital_name")
 
 
-def other_hospital_doctors(coverage: DataFrame, targets: DataFrame,
-                           enriched: DataFrame) -> DataFrame:
+def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame) -> DataFrame:
     """Case 2: target reps' other covered hospitals × every doctor row there, with the name.
 
-    Inactive and test doctors are included; repeated coverage or doctor rows multiply.
+    ``target_cov`` is ``target_coverage``. Inactive and test doctors are included; repeated
+    coverage or doctor rows multiply.
     """
-    cov = target_coverage(coverage, targets).where(F.col("hospital_id").isNotNull())
+    cov = target_cov.where(F.col("hospital_id").isNotNull())
     docs = doctors_at(enriched, cov)
     named = cov.join(hospital_names(docs), "hospital_id", "left")
     return named.join(docs.select("hospital_id", "doctor_id"), "hospital_id", "inner") \
@@ -76,14 +76,13 @@ def doctors_per_hospital(enriched: DataFrame) -> DataFrame:
                  F.min_by("hospital_name", "row_no").alias("hospital_name")))
 
 
-def suggestion_candidates(coverage: DataFrame, targets: DataFrame,
-                          enriched: DataFrame) -> DataFrame:
+def suggestion_candidates(target_cov: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per (target rep, other hospital with doctors): name and Case 2 row count.
 
-    Equal to counting Case 2 rows per (rep, hospital, name), computed from two small
-    aggregates instead of the product.
+    Equal to counting Case 2 rows per (rep, hospital, name) of ``other_hospital_doctors``,
+    computed from two small aggregates instead of the product.
     """
-    cov = (target_coverage(coverage, targets).where(F.col("hospital_id").isNotNull())
+    cov = (target_cov.where(F.col("hospital_id").isNotNull())
            .groupBy("rep_id", "hospital_id").agg(F.count(F.lit(1)).alias("coverage_rows")))
     per_hospital = doctors_per_hospital(doctors_at(enriched, cov))
     return cov.join(per_hospital, "hospital_id", "inner").select(
