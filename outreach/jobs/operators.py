@@ -24,6 +24,7 @@ from outreach.functions.text import (
     composite_key as composite_key_expr,
     contains_any_text,
     is_blank,
+    normalize_code,
     normalize_id as normalize_id_expr,
     null_tokens_to_null,
     strip_white_space,
@@ -52,8 +53,14 @@ def max_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rep, meeting requests per status class in one aggregation, any requester."""
-    m = read_canonical(spark, data_dir, "meeting_requests").where(F.col("rep_id").isNotNull())
+    """Per rep, meeting requests per status class in one aggregation, any requester.
+
+    Status is trimmed like an ID (blank is null) but otherwise kept as stored, so a code such
+    as ``fixed`` or ``NA`` counts as another status.
+    """
+    raw = read_raw(spark, data_dir, "meeting_requests")
+    m = raw.select(normalize_id_expr("rep_id").alias("rep_id"),
+                   normalize_id_expr("status").alias("status")).where(F.col("rep_id").isNotNull())
     s = F.col("status")
     known = ("NEW", "FIXED", "CANCELED")
     return m.groupBy("rep_id").agg(
@@ -343,4 +350,7 @@ def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     Differences between the stored and the declared schema are reported first.
     """
     schema_differences(spark, data_dir, "meeting_requests")
-    return read_canonical(spark, data_dir, "meeting_requests")
+    raw = read_raw(spark, data_dir, "meeting_requests")
+    coded = ("rep_id", "doctor_id", "status", "requester")
+    return raw.select(*[normalize_code(c).alias(c) if c in coded else F.col(c)
+                        for c in raw.columns])

@@ -99,7 +99,7 @@ buyers AS (
     AND {_age('l.purchased_at')} <= 15),
 meet AS (
   SELECT request_id, {_id('rep_id')} AS rep_id, {_id('doctor_id')} AS doctor_id,
-         {_code('status')} AS status, {_code('requester')} AS requester, requested_at
+         {_id('status')} AS status, {_id('requester')} AS requester, requested_at
   FROM meeting_requests),
 meet_fig AS (
   SELECT rep_id, max(CASE WHEN status = 'NEW' THEN requested_at END) AS last_request_at,
@@ -310,14 +310,15 @@ FROM hospital_assignments WHERE {_id('rep_id')} IS NOT NULL GROUP BY 1"""
 MAX_BY_KEY_SQL = f"""
 SELECT {_id('doctor_id')} AS doctor_id, max(updated_at) AS last_chat_at
 FROM doctor_chats WHERE {_id('doctor_id')} IS NOT NULL GROUP BY 1"""
-CONDITIONAL_COUNTS_SQL = _chain("""
+CONDITIONAL_COUNTS_SQL = f"""
 SELECT rep_id, count(*) FILTER (WHERE status = 'NEW') AS new_count,
        count(*) FILTER (WHERE status = 'FIXED') AS fixed_count,
        count(*) FILTER (WHERE status = 'CANCELED') AS canceled_count,
        count(*) FILTER (WHERE status IS NOT NULL
                           AND status NOT IN ('NEW', 'FIXED', 'CANCELED')) AS other_count,
        count(*) FILTER (WHERE status IS NULL) AS null_status_count
-FROM meet WHERE rep_id IS NOT NULL GROUP BY rep_id""")
+FROM (SELECT {_id('rep_id')} AS rep_id, {_id('status')} AS status FROM meeting_requests)
+WHERE rep_id IS NOT NULL GROUP BY rep_id"""
 SUM_BY_KEY_SQL = _chain("""
 SELECT rep_id, unread_count AS unread_total FROM chat_fig""")
 LAST_NON_NULL_BY_KEY_SQL = _chain("""
@@ -481,7 +482,10 @@ REPORT_EXPORT_SQL = _chain("SELECT " + ", ".join(_render(c, k) for c, k in (
 NULL_TOKEN_NORMALIZE_SQL = "SELECT " + ", ".join(_null_token(c) for c in (
     "rep_id", "rep_name", "hospital_id", "purchased_at", "cancel_reserved_at",
     "cancel_completed_at")) + " FROM plan_purchases"
-INGEST_TYPED_SQL = _chain("SELECT * FROM meet")
+INGEST_TYPED_SQL = f"""
+SELECT request_id, {_code('rep_id')} AS rep_id, {_code('doctor_id')} AS doctor_id,
+       {_code('status')} AS status, {_code('requester')} AS requester, requested_at
+FROM meeting_requests"""
 
 # --- state streams (their final state equals these batch results) ---------------------------
 

@@ -58,7 +58,7 @@ ID_COLUMNS: dict[str, tuple[str, ...]] = {
     "contact_log": ("rep_id", "hospital_id"),
 }
 
-# Code columns: trimmed, blank or a CSV null token becomes null, case kept.
+# Code columns: trimmed, blank becomes null, case kept.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "meeting_requests": ("status", "requester"),
 }

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.functions.text import normalize_code, normalize_id
+from outreach.functions.text import normalize_id
 from outreach.schemas import CODE_COLUMNS, ID_COLUMNS, INPUT_NAMES, RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def schema_differences(spark: SparkSession, data_dir: str, name: str) -> list[st
 
 
 def canonicalize(df: DataFrame, name: str) -> DataFrame:
-    """Trims identifier and code columns; blank IDs and null-token codes become null.
+    """Trims identifier and code columns; a value that is then blank becomes null.
 
     Column names and order are unchanged; every other column is copied as is (``reader_id`` of
     rep chats in particular stays raw, because blank readers carry meaning).
@@ -65,7 +65,7 @@ def canonicalize(df: DataFrame, name: str) -> DataFrame:
         if c in ids:
             cols.append(normalize_id(c).alias(c))
         elif c in codes:
-            cols.append(normalize_code(c).alias(c))
+            cols.append(normalize_id(c).alias(c))
         else:
             cols.append(F.col(c))
     return df.select(*cols)

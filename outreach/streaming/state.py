@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outreach.functions.dates import age_between, parse_mixed_timestamp
-from outreach.functions.text import normalize_code, normalize_id
+from outreach.functions.text import normalize_id
 from outreach.operators.relational import last_non_null
 from outreach.plans.targets import valid_reader
 from outreach.rules import DEFAULT, Settings
@@ -85,7 +85,7 @@ def doctor_contact_state(doctor_chats: DataFrame, meetings: DataFrame,
     chats = doctor_chats.select(normalize_id("doctor_id").alias("doctor_id"),
                                 F.col("updated_at").alias("msg_at"),
                                 F.lit(None).cast("timestamp_ntz").alias("meet_at"))
-    fixed = normalize_code("status") == settings.fixed_status
+    fixed = normalize_id("status") == settings.fixed_status
     meets = meetings.select(normalize_id("doctor_id").alias("doctor_id"),
                             F.lit(None).cast("timestamp_ntz").alias("msg_at"),
                             F.when(fixed, F.col("requested_at")).alias("meet_at"))

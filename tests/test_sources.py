@@ -174,3 +174,18 @@ def test_stored_inputs_match_declared_schemas(spark, sf_dir):
     from outreach.sources.tables import schema_differences
 
     assert all(schema_differences(spark, sf_dir, n) == [] for n in INPUT_NAMES)
+
+
+def test_null_tokens_in_codes_follow_each_definition(spark, folder):
+    from outreach.jobs import operators
+    from outreach.schemas import RAW_SCHEMAS
+
+    rows = [(1, " R1 ", "D1", " NA", "MR", None), (2, "NA", "D2", "fixed", "NULL", None),
+            (3, "R1", "D3", "", "MR", None)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["meeting_requests"]) \
+        .write.parquet(os.path.join(folder, "meeting_requests.parquet"))
+    typed = sorted(tuple(r) for r in operators.ingest_typed(spark, folder).collect())
+    assert typed == [(1, "R1", "D1", None, "MR", None), (2, None, "D2", "fixed", None, None),
+                     (3, "R1", "D3", None, "MR", None)]
+    counts = {r.rep_id: tuple(r)[1:] for r in operators.conditional_counts(spark, folder).collect()}
+    assert counts == {"R1": (0, 0, 0, 1, 1), "NA": (0, 0, 0, 1, 0)}
