@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.jobs.common import chain
+from outreach.jobs.common import chain, output_dir
 from outreach.operators.relational import top_k_per_group
 from outreach.plans import opportunities, targets
 from outreach.plans.masters import PURCHASE_LABEL_COLUMNS
+from outreach.schemas import CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS
+from outreach.session import materialize
+from outreach.sources import sinks
+
+
+def _replace_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return sinks.write_table(df, os.path.join(output_dir(spark), name))
+
+
+def _export(spark: SparkSession, df: DataFrame, name: str, headers: dict[str, str]) -> DataFrame:
+    """Writes ``df`` once, exports it as the named text list and returns the written rows."""
+    written = materialize(df, name)
+    sinks.export_text(written, os.path.join(output_dir(spark), "exports", name), headers)
+    return written
 
 
 def rep_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rep master: roster shard rows of reps with assignments, with distinct hospital count."""
-    return chain(spark, data_dir).rep_master
+    """Rep master: roster shard rows of reps with assignments, with distinct hospital count.
+
+    Replaces the rep master table in the output folder; returns it read back.
+    """
+    return _replace_table(spark, chain(spark, data_dir).rep_master, "rep_master")
 
 
 def hospital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage: every shard assignment row with the hospital's prefecture and staff count."""
-    return chain(spark, data_dir).hospital_coverage
+    """Coverage: every shard assignment row with the hospital's prefecture and staff count.
+
+    Replaces the coverage table in the output folder; returns it read back.
+    """
+    return _replace_table(spark, chain(spark, data_dir).hospital_coverage, "hospital_coverage")
 
 
 def purchase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live purchases with the recent-purchase flag and the rep's contract count."""
-    return chain(spark, data_dir).purchase_labels
+    """Live purchases with the recent-purchase flag and the rep's contract count.
+
+    Replaces the purchase label table in the output folder; returns it read back.
+    """
+    return _replace_table(spark, chain(spark, data_dir).purchase_labels, "purchase_labels")
 
 
 def doctor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +62,10 @@ def doctor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recently seen, engaged doctors outside test and in-house accounts."""
-    return chain(spark, data_dir).active_doctors
+    """Recently seen, engaged doctors outside test and in-house accounts; exported as the
+    active doctor list, replacing the previous one."""
+    return _export(spark, chain(spark, data_dir).active_doctors, "active_doctors",
+                   DOCTOR_EXPORT_HEADERS)
 
 
 def new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +100,17 @@ def target_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchased_hospital_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case 1: active doctors at a hospital where a target rep just bought a plan."""
-    return chain(spark, data_dir).purchased_hospital_doctors
+    """Case 1: active doctors at a hospital where a target rep just bought a plan; exported as
+    the Case 1 list, replacing the previous one."""
+    return _export(spark, chain(spark, data_dir).purchased_hospital_doctors, "case1",
+                   DOCTOR_EXPORT_HEADERS)
 
 
 def other_hospital_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case 2: target reps' other covered hospitals × every doctor registered there."""
-    return chain(spark, data_dir).other_hospital_doctors
+    """Case 2: target reps' other covered hospitals × every doctor registered there; exported
+    as the Case 2 list, replacing the previous one."""
+    return _export(spark, chain(spark, data_dir).other_hospital_doctors, "case2",
+                   CASE2_EXPORT_HEADERS)
 
 
 def opportunity_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

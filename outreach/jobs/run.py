@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from outreach.functions.text import normalize_id
 from outreach.jobs.common import chain as load_chain
+from outreach.jobs.common import output_dir
 from outreach.plans import doctors
 from outreach.plans.chain import Chain
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
-from outreach.session import materialize, run_dir, shared_dir
+from outreach.session import materialize, run_dir
 from outreach.schemas import CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, REPORT_EXPORT_HEADERS
 from outreach.sources import files, sinks
 from outreach.sources.tables import Inputs, read_canonical, read_raw
@@ -34,10 +35,6 @@ log = logging.getLogger(__name__)
 MASTER_TABLES = ("rep_master", "hospital_coverage", "purchase_labels")
 
 
-def default_output_dir(spark: SparkSession) -> str:
-    return os.path.join(shared_dir(spark), "outreach", "outputs")
-
-
 def report_stray_files(inputs: Inputs, settings: Settings) -> list[str]:
     """Names of roster and assignment files that match no shard pattern (logged)."""
     def stray(df: DataFrame, pattern: str) -> DataFrame:
@@ -61,7 +58,7 @@ def write_masters(chain: Chain, out_dir: str) -> dict[str, DataFrame]:
 
 def master_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuilds and replaces the three master tables; one row per table with its row count."""
-    out_dir = out_dir or os.path.join(default_output_dir(spark), "masters")
+    out_dir = out_dir or output_dir(spark)
     c = load_chain(spark, data_dir)
     report_stray_files(c.inputs, c.settings)
     written = write_masters(c, out_dir)
@@ -76,7 +73,7 @@ def master_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def table_overwrite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Writes the purchase labels as a table replacing its content; returns it read back."""
-    target = target or os.path.join(default_output_dir(spark), "tables", "purchase_labels")
+    target = target or os.path.join(output_dir(spark), "tables", "purchase_labels")
     return sinks.write_table(load_chain(spark, data_dir).purchase_labels, target)
 
 
@@ -130,7 +127,7 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     lineage, means a lost executor recomputes only from there, and gives the planner their
     real sizes. Outputs that do not depend on each other are written as concurrent jobs.
     """
-    out_dir = out_dir or default_output_dir(spark)
+    out_dir = out_dir or output_dir(spark)
     run_id = uuid.uuid4().hex
     inputs = Inputs.load(spark, data_dir)
     base = Chain(inputs, settings, materialize)
