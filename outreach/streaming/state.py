@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,15 +55,49 @@ def run_keyed_state(updates: DataFrame, key: str, aggs: Sequence[Column], log_pa
     return writer.start()
 
 
-def current_state(spark: SparkSession, log_path: str, key: str,
-                  values: Sequence[str]) -> DataFrame:
-    """The latest logged version of each key (highest batch id)."""
-    log = spark.read.parquet(log_path)
+def _latest(log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
     return log.groupBy(key).agg(latest.alias("__s")).select(
         key, *[F.col(f"__s.{v}").alias(v) for v in values])
 
 
+def _snapshots(spark: SparkSession, log_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log_path + "_snapshots")
+    except AnalysisException:
+        return None
+
+
+def current_state(spark: SparkSession, log_path: str, key: str,
+                  values: Sequence[str]) -> DataFrame:
+    """The latest version of each key: the newest snapshot (if any) plus the batches logged
+    after it, whose folders are pruned by ``batch_id``."""
+    log = spark.read.parquet(log_path)
+    snaps = _snapshots(spark, log_path)
+    if snaps is None:
+        return _latest(log, key, values)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    newest = snaps.where(F.col("upto") == upto).select(
+        key, *values, F.col("upto").alias("batch_id"))
+    return _latest(newest.unionByName(log.where(F.col("batch_id") > upto)
+                                      .select(key, *values, "batch_id")), key, values)
+
+
+def compact_state(spark: SparkSession, log_path: str, key: str,
+                  values: Sequence[str]) -> int:
+    """Writes the current state as a snapshot next to the log; returns the last batch id it
+    covers. Later reads start from the snapshot, so they stay proportional to the number of
+    keys, not to the number of batches; the covered batch folders are no longer read."""
+    upto = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    snaps = _snapshots(spark, log_path)
+    if snaps is not None and snaps.agg(F.max("upto")).first()[0] >= upto:
+        return upto  # already covered; never rewrite the snapshot being read
+    state = current_state(spark, log_path, key, values)
+    state.write.mode("overwrite").parquet(os.path.join(log_path + "_snapshots",
+                                                       f"upto={upto}"))
+    return upto
+
+
 # --- the three state streams of the outreach run -------------------------------------------
 
 REP_CHAT_STATE = ("unread_total", "last_reader", "last_chat_at")

@@ -114,3 +114,33 @@ def test_contact_log_stream_equals_batch(spark, sf_dir):
     final = run_once()
     batch = recent_contacts(read_canonical(spark, sf_dir, "contact_log"))
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
+
+
+def test_compacted_state_equals_full_log(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="outreach-stream-")
+    incoming = os.path.join(work, "log")
+    os.makedirs(incoming)
+    chats = read_raw(spark, sf_dir, "rep_chats")
+    state = os.path.join(work, "state")
+    log_path = os.path.join(state, "log")
+
+    def run_once():
+        key, aggs, rows = S.rep_chat_state(S.read_stream(spark, incoming, "rep_chats", 1))
+        S.run_keyed_state(rows, key, aggs, log_path,
+                          os.path.join(state, "checkpoint")).awaitTermination()
+
+    _land(spark, chats.where(F.col("row_no") % 2 == 0), incoming, "a")
+    run_once()
+    before = as_bag(spark_rows(S.current_state(spark, log_path, "rep_id", S.REP_CHAT_STATE)))
+    upto = S.compact_state(spark, log_path, "rep_id", S.REP_CHAT_STATE)
+    assert S.compact_state(spark, log_path, "rep_id", S.REP_CHAT_STATE) == upto
+    assert as_bag(spark_rows(S.current_state(spark, log_path, "rep_id",
+                                             S.REP_CHAT_STATE))) == before
+    _land(spark, chats.where(F.col("row_no") % 2 == 1), incoming, "b")
+    run_once()
+    final = S.current_state(spark, log_path, "rep_id", S.REP_CHAT_STATE)
+    assert spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0] > upto
+    batch = rep_chat_figures(read_canonical(spark, sf_dir, "rep_chats")).select(
+        "rep_id", F.col("unread_count").alias("unread_total"),
+        F.col("reader_id").alias("last_reader"), "last_chat_at")
+    assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
