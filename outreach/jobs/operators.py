@@ -33,6 +33,7 @@ from outreach.jobs.common import chain
 from outreach.operators import relational as R
 from outreach.plans import doctors, masters, targets
 from outreach.rules import DEFAULT
+from outreach.schemas import PURCHASE_EXPORT_NAMES
 from outreach.sources.tables import read_canonical, read_raw, schema_differences
 
 
@@ -211,8 +212,6 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four purchase columns renamed to their export names, values untouched."""
-    from outreach.schemas import PURCHASE_EXPORT_NAMES
-
     return R.select_rename(read_raw(spark, data_dir, "plan_purchases"), PURCHASE_EXPORT_NAMES)
 
 
@@ -223,6 +222,7 @@ def drop_if_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def move_column_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rep chat rows with the reader column moved to the end, others in order."""
     return R.move_column_last(read_raw(spark, data_dir, "rep_chats"), "reader_id")
 
 
@@ -271,6 +271,7 @@ def regex_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blank_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep chat row and whether its reader is null, empty or only white space."""
     raw = read_raw(spark, data_dir, "rep_chats")
     return raw.select("row_no", is_blank("reader_id").alias("reader_blank"))
 
@@ -289,33 +290,39 @@ def any_rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scalar functions ----------------------------------------------------------------------
 
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw sender ID of the rep chats and its normalized form."""
     raw = read_raw(spark, data_dir, "rep_chats").select(F.col("rep_id").alias("raw_id")).distinct()
     return raw.select("raw_id", normalize_id_expr("raw_id").alias("norm_id"))
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase row's trimmed rep and hospital and their joined purchase key."""
     p = read_canonical(spark, data_dir, "plan_purchases")
     return p.select("rep_id", "hospital_id",
                     composite_key_expr("rep_id", "hospital_id").alias("purchase_key"))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw purchase time and its value in the strict export format."""
     raw = read_raw(spark, data_dir, "plan_purchases").select(
         F.col("purchased_at").alias("raw")).distinct()
     return raw.select("raw", parse_strict_expr("raw").alias("parsed"))
 
 
 def parse_mixed_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw contact-log time and its value in whichever format it uses."""
     raw = read_raw(spark, data_dir, "contact_log").select(F.col("sent_at").alias("raw")).distinct()
     return raw.select("raw", parse_mixed_expr("raw").alias("parsed"))
 
 
 def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep chat row and the calendar day of its time."""
     raw = read_raw(spark, data_dir, "rep_chats")
     return raw.select("row_no", to_day("updated_at").alias("chat_date"))
 
 
 def calendar_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of doctor access, with the day a calendar month and a week earlier."""
     days = read_raw(spark, data_dir, "doctor_users").select(
         to_day("last_access_at").alias("day")).dropna().distinct()
     return days.select("day", months_before("day", 1).alias("month_before"),
@@ -323,11 +330,13 @@ def calendar_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_in_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meeting request and its signed age in days at as_of."""
     raw = read_raw(spark, data_dir, "meeting_requests")
     return raw.select("request_id", age_days_expr("requested_at", DEFAULT.as_of).alias("age_days"))
 
 
 def fill_and_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rep chat rows with missing unread counts as 0 and missing readers as empty text."""
     raw = read_raw(spark, data_dir, "rep_chats")
     return raw.select("row_no",
                       F.coalesce("unread_count", F.lit(0)).cast("bigint").alias("unread_count"),
@@ -340,6 +349,7 @@ def render_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_token_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows with exact CSV null tokens in the text columns turned into nulls."""
     raw = read_raw(spark, data_dir, "plan_purchases")
     return raw.select(*[null_tokens_to_null(c).alias(c) for c in raw.columns])
 
