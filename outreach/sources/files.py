@@ -8,6 +8,7 @@ position.
 
 from __future__ import annotations
 
+import csv
 import dataclasses
 import logging
 from collections import defaultdict
@@ -118,13 +119,50 @@ class ShardScan:
     skipped: tuple[tuple[str, str], ...]  # (file name, reason)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The header of one CSV file, or None when it cannot be read."""
-    try:
-        return tuple(_csv_reader(spark, False).csv(path).columns)
-    except Exception as err:  # an unreadable shard is reported, not fatal
-        log.warning("cannot read header of %s: %s", path, err)
-        return None
+HEADER_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
+                              T.StructField("header_line", T.StringType()),
+                              T.StructField("error", T.StringType())])
+
+
+def _first_lines(batches):
+    """Per file path, its first line (UTF-8, BOM dropped), or the error that prevented it."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            try:
+                if path.startswith("file:"):
+                    fs, inner = pafs.LocalFileSystem(), path[len("file:"):].replace("//", "/", 1)
+                    inner = "/" + inner.lstrip("/")
+                else:
+                    fs, inner = pafs.FileSystem.from_uri(path)
+                with fs.open_input_stream(inner) as f:
+                    head = f.read(1 << 16)
+                line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
+                out.append((path, line, None))
+            except Exception as err:  # reported per file, never fatal
+                out.append((path, None, f"{type(err).__name__}: {err}"))
+        yield pd.DataFrame(out, columns=["path", "header_line", "error"])
+
+
+def read_headers(spark: SparkSession, files: DataFrame) -> dict[str, tuple[str, ...] | None]:
+    """Header of every listed file, read in one distributed job.
+
+    The file list is spread over tasks; each task reads only the first line of its files. An
+    empty file gives an empty header, an unreadable one gives None.
+    """
+    lines = (files.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
+             .mapInPandas(_first_lines, HEADER_SCHEMA).collect())
+    headers: dict[str, tuple[str, ...] | None] = {}
+    for r in lines:
+        if r.error is not None:
+            log.warning("cannot read header of %s: %s", r.path, r.error)
+            headers[r.path] = None
+        else:
+            headers[r.path] = tuple(next(csv.reader([r.header_line]), []))
+    return headers
 
 
 def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[str, str],
@@ -139,8 +177,10 @@ def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[st
     key_header = next(iter(headers))
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     skipped: list[tuple[str, str]] = []
-    for name, path in _paths(list_files(spark, folder, pattern)):
-        header = _header(spark, path)
+    listed = list_files(spark, folder, pattern)
+    headers_of = read_headers(spark, listed)
+    for name, path in _paths(listed):
+        header = headers_of[path]
         if header is None:
             skipped.append((name, "unreadable"))
         elif not header:
