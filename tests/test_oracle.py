@@ -2,7 +2,7 @@
 
 import pytest
 
-from outreach.jobs import chain_steps, operators, reference_sql as sql, run, streams
+from outreach.jobs import chain_steps, operators, sql_statements as sql, run, streams
 from tests.bags import as_bag, duck_rows, spark_rows
 
 JOBS = {
