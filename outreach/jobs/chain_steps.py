@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outreach.jobs.common import chain, output_dir
 from outreach.operators.relational import top_k_per_group
-from outreach.plans import opportunities, targets
+from outreach.plans import doctors, opportunities, targets
 from outreach.plans.masters import PURCHASE_LABEL_COLUMNS
 from outreach.schemas import CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS
 from outreach.session import materialize
@@ -123,6 +123,19 @@ def hospital_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain(spark, data_dir).hospital_suggestions
 
 
+def hospital_opportunity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per other hospital of target reps: target reps covering it, doctor and active rows.
+
+    Only the doctors at those hospitals are enriched, from their own events.
+    """
+    c = chain(spark, data_dir)
+    here = opportunities.doctors_at(c.inputs.doctor_users, c.target_coverage)
+    enriched = doctors.doctor_enrichment(here, c.inputs.doctor_chats, c.inputs.meeting_requests,
+                                         c.settings, events_of_these_only=True)
+    return opportunities.hospital_opportunity_summary(
+        c.target_coverage, enriched, doctors.active_doctors(enriched, c.settings))
+
+
 def flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's two opportunity flags and the pattern label they map to."""
     c = chain(spark, data_dir)

@@ -241,6 +241,17 @@ OTHER_HOSPITAL_DOCTORS_SQL = _chain("SELECT * FROM case2")
 OPPORTUNITY_PATTERN_SQL = _chain("SELECT * FROM patterned")
 HOSPITAL_SUGGESTIONS_SQL = _chain("SELECT * FROM report")
 MULTI_KEY_COUNT_SQL = _chain("SELECT * FROM candidates")
+HOSPITAL_OPPORTUNITY_SUMMARY_SQL = _chain("""
+SELECT r.hospital_id, n.hospital_name, r.target_reps,
+       (SELECT count(*) FROM enriched e WHERE e.hospital_id = r.hospital_id) AS doctor_rows,
+       (SELECT count(*) FROM active a WHERE a.hospital_id = r.hospital_id) AS active_doctor_rows
+FROM (SELECT c.hospital_id, count(DISTINCT c.rep_id) AS target_reps
+      FROM coverage c
+      WHERE c.hospital_id IS NOT NULL AND c.rep_id IN (SELECT rep_id FROM targets)
+        AND NOT EXISTS (SELECT 1 FROM targets t
+                        WHERE t.rep_id = c.rep_id AND t.hospital_id = c.hospital_id)
+      GROUP BY c.hospital_id) r
+LEFT JOIN names n ON r.hospital_id = n.hospital_id""")
 VALUE_DISTRIBUTION_SQL = _chain(
     "SELECT pattern, count(*) AS target_count FROM patterned GROUP BY pattern")
 STALL_REASON_BREAKDOWN_SQL = _chain(

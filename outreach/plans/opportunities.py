@@ -136,3 +136,23 @@ def hospital_suggestions(patterned: DataFrame, candidates: DataFrame,
         *PATTERN_COLUMNS,
         *[F.when(eligible, F.coalesce(F.col(c), F.lit(""))).otherwise(F.lit("")).alias(c)
           for c in ("suggested_names", "suggested_ids")])
+
+
+def hospital_opportunity_summary(target_cov: DataFrame, enriched: DataFrame,
+                                 active: DataFrame) -> DataFrame:
+    """Per other hospital of target reps: how many target reps cover it, and its doctors.
+
+    One row per non-null hospital in ``target_cov`` (``target_coverage``): ``hospital_name``
+    (first doctor row's, may be null), ``target_reps`` (distinct reps covering it),
+    ``doctor_rows`` (doctor rows registered there) and ``active_doctor_rows`` (those rows that
+    are active). Hospitals without doctors have zero counts and a null name.
+    """
+    cov = target_cov.where(F.col("hospital_id").isNotNull())
+    reps = cov.groupBy("hospital_id").agg(F.count_distinct("rep_id").alias("target_reps"))
+    docs = doctors_per_hospital(doctors_at(enriched, cov))
+    act = (doctors_at(active, cov).groupBy("hospital_id")
+           .agg(F.count(F.lit(1)).alias("active_doctor_rows")))
+    return (reps.join(docs, "hospital_id", "left").join(act, "hospital_id", "left")
+            .select("hospital_id", "hospital_name", "target_reps",
+                    F.coalesce("hospital_doctor_rows", F.lit(0)).alias("doctor_rows"),
+                    F.coalesce("active_doctor_rows", F.lit(0)).alias("active_doctor_rows")))

@@ -22,6 +22,7 @@ JOBS = {
     "other_hospital_doctors": chain_steps.other_hospital_doctors,
     "opportunity_pattern": chain_steps.opportunity_pattern,
     "hospital_suggestions": chain_steps.hospital_suggestions,
+    "hospital_opportunity_summary": chain_steps.hospital_opportunity_summary,
     "flag_classifier": chain_steps.flag_classifier,
     "reason_labels": chain_steps.reason_labels,
     "required_lookup": chain_steps.required_lookup,
