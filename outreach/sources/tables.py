@@ -12,6 +12,7 @@ import dataclasses
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,20 @@ def canonicalize(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Inputs that may be absent: a missing contact log means nobody was contacted.
+OPTIONAL_INPUTS = ("contact_log",)
+
+
 def read_canonical(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return canonicalize(read_raw(spark, data_dir, name), name)
+    """One input in canonical form. An absent optional input reads as an empty table."""
+    try:
+        return canonicalize(read_raw(spark, data_dir, name), name)
+    except AnalysisException as err:
+        if name in OPTIONAL_INPUTS and "PATH_NOT_FOUND" in str(err):
+            log.warning("optional input %s is missing in %s; it is read as empty", name,
+                        data_dir)
+            return spark.createDataFrame([], RAW_SCHEMAS[name])
+        raise
 
 
 @dataclasses.dataclass(frozen=True)

@@ -81,3 +81,17 @@ def test_report_does_not_depend_on_session_time_zone(spark, sf_dir, full):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_missing_contact_log_suppresses_nobody(spark, data_root):
+    import os
+    import tempfile
+
+    src = data_root / "sf0.001"
+    folder = tempfile.mkdtemp(prefix="outreach-nolog-")
+    for f in src.glob("*.parquet"):
+        if f.stem != "contact_log":
+            os.symlink(f, os.path.join(folder, f.name))
+    c = chain(spark, folder)
+    assert c.recent_contacts.count() == 0
+    assert c.target_list.count() == c.stalled_reps.count()
