@@ -1,6 +1,8 @@
 """Physical plans of the chain: no Python evaluation, no cartesian product, no window or
 sort that gathers a whole table into one partition."""
 
+import re
+
 import pytest
 
 from outreach.jobs.common import chain
@@ -26,3 +28,17 @@ def test_plan_has_no_slow_path(spark, sf_dir, step):
 def test_scans_prune_columns(spark, sf_dir):
     text = plan_text(chain(spark, sf_dir).recent_contacts)
     assert "ReadSchema: struct<rep_id:string,sent_at:string>" in text
+
+
+def test_event_scans_read_only_needed_columns(spark, sf_dir):
+    text = plan_text(chain(spark, sf_dir).rep_engagement)
+    chat_schema = "ReadSchema: struct<row_no:bigint,rep_id:string,unread_count:bigint," \
+                  "reader_id:string,updated_at:timestamp_ntz>"
+    assert chat_schema in text
+    assert "ReadSchema: struct<rep_id:string,status:string,requester:string," \
+           "requested_at:timestamp_ntz>" in text
+
+
+def test_small_key_sets_are_broadcast_into_event_scans(spark, sf_dir):
+    text = plan_text(chain(spark, sf_dir).rep_engagement)
+    assert len(re.findall(r"BroadcastHashJoin \[[^]]*\], \[[^]]*\], LeftSemi", text)) >= 2
