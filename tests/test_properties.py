@@ -95,3 +95,16 @@ def test_missing_contact_log_suppresses_nobody(spark, data_root):
     c = chain(spark, folder)
     assert c.recent_contacts.count() == 0
     assert c.target_list.count() == c.stalled_reps.count()
+
+
+def test_opportunity_summary_counts_agree_with_case2(spark, sf_dir, full):
+    from outreach.jobs.chain_steps import hospital_opportunity_summary
+
+    summary = hospital_opportunity_summary(spark, sf_dir)
+    pairs = full.target_coverage.where(F.col("hospital_id").isNotNull()) \
+        .select("rep_id", "hospital_id").distinct().count()
+    assert summary.agg(F.sum("target_reps")).first()[0] == pairs
+    with_doctors = {r.hospital_id for r in full.other_hospital_doctors.select("hospital_id")
+                    .distinct().collect()}
+    assert {r.hospital_id for r in summary.where("doctor_rows > 0").collect()} == with_doctors
+    assert summary.where("active_doctor_rows > doctor_rows").count() == 0
