@@ -31,6 +31,7 @@ from outreach.functions.text import (
 )
 from outreach.jobs.common import chain
 from outreach.operators import relational as R
+from outreach.operators.skew import split_hot_key_join
 from outreach.plans import doctors, masters, targets
 from outreach.rules import DEFAULT
 from outreach.schemas import PURCHASE_EXPORT_NAMES
@@ -124,7 +125,8 @@ def inner_fanout_join(spark: SparkSession, data_dir: str) -> DataFrame:
     c = chain(spark, data_dir)
     docs = c.doctor_enrichment.where(F.col("hospital_id").isNotNull()) \
         .select("hospital_id", "doctor_id", "row_no")
-    return c.hospital_coverage.join(docs, "hospital_id", "inner") \
+    return split_hot_key_join(docs, c.hospital_coverage, "hospital_id",
+                              salt_columns=["row_no"]) \
         .select("rep_id", "hospital_id", "doctor_id", "row_no")
 
 

@@ -17,6 +17,7 @@ from outreach.operators.relational import (
     ordered_string_agg,
     top_k_per_group,
 )
+from outreach.operators.skew import DEFAULT_HOT_ROWS, split_hot_key_join
 from outreach.plans.targets import TARGET_COLUMNS
 from outreach.rules import DEFAULT, Settings
 
@@ -45,17 +46,20 @@ def hospital_names(enriched: DataFrame) -> DataFrame:
         .select("hospital_id", "hospital_name")
 
 
-def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame) -> DataFrame:
+def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Case 2: target reps' other covered hospitals × every doctor row there, with the name.
 
     ``target_cov`` is ``target_coverage``. Inactive and test doctors are included; repeated
-    coverage or doctor rows multiply.
+    coverage or doctor rows multiply. A hospital with at least ``hot_rows`` doctor rows is
+    split over several tasks.
     """
     cov = target_cov.where(F.col("hospital_id").isNotNull())
     docs = doctors_at(enriched, cov)
     named = cov.join(hospital_names(docs), "hospital_id", "left")
-    return named.join(docs.select("hospital_id", "doctor_id"), "hospital_id", "inner") \
-        .select(*CASE2_COLUMNS)
+    pairs = split_hot_key_join(docs.select("hospital_id", "doctor_id", "row_no"), named,
+                               "hospital_id", hot_rows, salt_columns=["row_no"])
+    return pairs.select(*CASE2_COLUMNS)
 
 
 def doctors_at(enriched: DataFrame, rows: DataFrame) -> DataFrame:

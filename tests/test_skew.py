@@ -41,3 +41,17 @@ def test_event_aggregates_are_partial_before_the_shuffle(spark):
     inputs, _, _ = hot_inputs(spark, 300)
     plan = Chain(inputs).rep_engagement._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_hot_key_split_join_is_exact(spark):
+    from outreach.operators.skew import split_hot_key_join
+
+    # Made-up rows: key "H" holds most big-side rows, and repeats on both sides.
+    big = spark.createDataFrame([("H" if i % 3 else f"K{i % 7}", i) for i in range(3000)]
+                                + [(None, -1)], "k string, v int")
+    small = spark.createDataFrame([("H", "a"), ("H", "b"), ("H", "b"), ("K1", "c"),
+                                   (None, "z")], "k string, w string")
+    split = split_hot_key_join(big, small, "k", hot_rows=100, buckets=8)
+    plain = big.join(small, "k", "inner")
+    assert split.columns == ["k", "v", "w"]
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
