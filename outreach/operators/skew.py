@@ -30,13 +30,17 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
 
 def split_hot_key_join(big: DataFrame, small: DataFrame, key: str,
                        hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS,
-                       salt_columns: Sequence[str] | None = None) -> DataFrame:
+                       salt_columns: Sequence[str] | None = None,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``key``, hot keys split over tasks.
 
     Output columns: ``key``, then the other columns of ``big``, then those of ``small``.
     ``salt_columns`` (default: all of ``big``) feed the hash that spreads a hot key's rows.
+    ``hot`` may give the hot keys (a ``key`` column, same bound) when a per-key count of
+    ``big`` is already at hand; otherwise they are counted here.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_rows))
+    hot = F.broadcast((hot.select(key).distinct().withColumn("__hot", F.lit(True))
+                       if hot is not None else hot_keys(big, key, hot_rows)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or big.columns)]),
                     F.lit(buckets))
     big_s = (big.join(hot, key, "left")

@@ -56,9 +56,11 @@ def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame,
     """
     cov = target_cov.where(F.col("hospital_id").isNotNull())
     docs = doctors_at(enriched, cov)
-    named = cov.join(hospital_names(docs), "hospital_id", "left")
+    per_hospital = doctors_per_hospital(docs)
+    named = cov.join(per_hospital.select("hospital_id", "hospital_name"), "hospital_id", "left")
+    hot = per_hospital.where(F.col("hospital_doctor_rows") >= hot_rows)
     pairs = split_hot_key_join(docs.select("hospital_id", "doctor_id", "row_no"), named,
-                               "hospital_id", hot_rows, salt_columns=["row_no"])
+                               "hospital_id", hot_rows, salt_columns=["row_no"], hot=hot)
     return pairs.select(*CASE2_COLUMNS)
 
 

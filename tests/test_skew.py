@@ -55,3 +55,14 @@ def test_hot_key_split_join_is_exact(spark):
     plain = big.join(small, "k", "inner")
     assert split.columns == ["k", "v", "w"]
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_case2_with_every_hospital_hot_is_unchanged(spark, sf_dir):
+    from outreach.jobs.common import chain
+    from outreach.plans.opportunities import other_hospital_doctors
+    from tests.bags import as_bag, spark_rows
+
+    c = chain(spark, sf_dir)
+    usual = other_hospital_doctors(c.target_coverage, c.doctor_enrichment)
+    all_hot = other_hospital_doctors(c.target_coverage, c.doctor_enrichment, hot_rows=1)
+    assert as_bag(spark_rows(all_hot)) == as_bag(spark_rows(usual))
