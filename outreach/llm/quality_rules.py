@@ -66,7 +66,7 @@ def _repeat_words(words: Column) -> Column:
     whole = F.filter(window, lambda x: x["i"] <= F.size(words) - 3)
 
     def repeated(ordered: Column) -> Column:
-        return F.array_sort(F.transform(
+        return F.sort_array(F.transform(
             F.filter(ordered, lambda x, j: (
                 F.coalesce(F.get(ordered, j - 1)["w"] == x["w"], F.lit(False))
                 | F.coalesce(F.get(ordered, j + 1)["w"] == x["w"], F.lit(False)))),
@@ -77,7 +77,7 @@ def _repeat_words(words: Column) -> Column:
             F.lit(3), F.coalesce(F.get(at, j + 1) - x, F.lit(3))))
         return F.aggregate(new, F.lit(0), lambda total, n: total + n)
 
-    return _let(F.array_sort(whole), lambda ordered: _let(repeated(ordered), covered))
+    return _let(F.sort_array(whole), lambda ordered: _let(repeated(ordered), covered))
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
@@ -111,15 +111,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and ids (null ones too) each get their row.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    counted = docs.select(F.col(id_col).alias("doc_id"), _counts(text, stop_words).alias("c"))
-    counts = counted.select("doc_id", *(F.col(f"c.{c}").cast("bigint").alias(c) for c in COUNTS))
-    failed = F.filter(F.array(*(
-        F.when((F.col(t.numerator) < t.low * F.col(t.denominator))
-               | (F.col(t.numerator) > t.high * F.col(t.denominator)), F.lit(t.name))
+    judged = docs.select(F.col(id_col).alias("doc_id"), _let(
+        _counts(text, stop_words), lambda c: _verdict(c, thresholds)).alias("v"))
+    return judged.select("doc_id", "v.*")
+
+
+def _verdict(counts: Column, thresholds: Sequence[Threshold]) -> Column:
+    """The counts with the rules they fail, as one struct, so that texts are counted once."""
+    words, repeats = counts["n_words"], counts["n_repeat_words"]
+    base_failed = (words < 50) | (100 * repeats > 50 * words)
+    missed = F.filter(F.array(*(
+        F.when((counts[t.numerator] < t.low * counts[t.denominator])
+               | (counts[t.numerator] > t.high * counts[t.denominator]), F.lit(t.name))
         for t in thresholds)), lambda name: name.isNotNull())
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counts.withColumn("base_failed", base_failed).withColumn("failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0)))
+    return _let(missed, lambda failed: F.struct(
+        *(counts[c].cast("bigint").alias(c) for c in COUNTS), base_failed.alias("base_failed"),
+        failed.alias("failed"), (~base_failed & (F.size(failed) == 0)).alias("kept")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,26 +34,27 @@ def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TokenEncoder:
-    """Encodes batches of texts with one tokenizer of the tokenizers library."""
+class WordEncoder(ABC):
+    """Encodes batches of texts word by word, each distinct word once."""
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self):
         self._forget()
 
+    @abstractmethod
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+
+    @abstractmethod
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Places in a text's bytes where it can be cut without changing its ids."""
+
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast(
-            [w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = self.encode_words([w.decode() for w in words])
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
@@ -66,9 +68,8 @@ class TokenEncoder:
         """
         text = Texts(texts)
         if len(text.data):
-            cut = np.flatnonzero((text.data[:-1] == 32) & ~_UNSAFE[text.data[1:]])
             is_cut = np.zeros(len(text.data) + 1, bool)
-            is_cut[cut] = True
+            is_cut[self.cuts(text.data)] = True
             is_cut[text.bounds] = True
             edges = np.flatnonzero(is_cut)
             codes, words = distinct_slices(text.buffer, edges)
@@ -90,6 +91,24 @@ class TokenEncoder:
         return ids, bounds
 
 
+class TokenEncoder(WordEncoder):
+    """Encodes with one tokenizer of the tokenizers library."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return np.flatnonzero((data[:-1] == 32) & ~_UNSAFE[data[1:]])
+
+
 _ENCODERS: dict[str, TokenEncoder] = {}
 
 
