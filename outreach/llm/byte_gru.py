@@ -12,6 +12,7 @@ import numpy as np
 
 STATES = 24
 _ROUNDS = 10
+_LEAST_STEPS = 800  # a small sample is read more often
 _BATCH = 256
 _STEP = 0.015
 _TABLE, _STATE, _OUT, _BIAS = "table", "state", "out", "bias"
@@ -121,13 +122,15 @@ class ByteLabeller:
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
         n = 0
-        for round_ in range(_ROUNDS):
+        steps = sum(-(-len(g[0]) // _BATCH) for g in groups)
+        rounds = max(_ROUNDS, -(-_LEAST_STEPS // steps))
+        for round_ in range(rounds):
             batches = [(g, at) for g in groups for at in np.array_split(
                 rng.permutation(len(g[0])), -(-len(g[0]) // _BATCH))]
             for i in rng.permutation(len(batches)):
                 (rows, of, weight), at = batches[i]
                 n += 1
-                step = _STEP * (1 - round_ / _ROUNDS) * min(1, len(at) / 32)
+                step = _STEP * (1 - round_ / rounds) * min(1, len(at) / 32)
                 for k, slope in self._slopes(rows[at], of[at], weight[at]).items():
                     mean[k] += 0.1 * (slope - mean[k])
                     square[k] += 0.01 * (slope * slope - square[k])

@@ -21,13 +21,18 @@ from pyspark.sql import SparkSession
 from outreach.llm.batches import Texts, blocks, distinct_slices
 
 #: Words whose ids a task remembers before it starts over; bounds its memory, not the result.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 #: First bytes of characters before which a space is no safe cut: ASCII white space and controls,
 #: and the lead bytes of every other white space character.
 _UNSAFE = np.zeros(256, bool)
 _UNSAFE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
+#: Tokenizers part letters from these marks, so a text can be cut between them.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[list(b".,;:!?")] = True
+
 
 def tokenizer_file(folder: str | None, name: str) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -106,7 +111,9 @@ class TokenEncoder(WordEncoder):
         return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        return np.flatnonzero((data[:-1] == 32) & ~_UNSAFE[data[1:]])
+        before_space = (data[:-1] == 32) & ~_UNSAFE[data[1:]]
+        after_letter = _LETTER[data[:-1]] & _MARK[data[1:]]
+        return np.concatenate((np.flatnonzero(before_space), np.flatnonzero(after_letter) + 1))
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}
