@@ -15,7 +15,10 @@ def render_column(name: str, dtype: T.DataType) -> Column:
         text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        # Not date_format: it passes through the session's time zone, where the hour may not exist.
+        text = F.substring(c.cast("string"), 1, 19)
+    elif isinstance(dtype, T.TimestampType):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     else:
         text = c.cast("string")

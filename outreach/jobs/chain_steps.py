@@ -173,10 +173,9 @@ def threshold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case 2 rows per (target rep, other hospital, hospital name), named hospitals only."""
-    case2 = chain(spark, data_dir).other_hospital_doctors
-    return (case2.where(F.col("hospital_name").isNotNull())
-            .groupBy("rep_id", "hospital_id", "hospital_name")
-            .agg(F.count(F.lit(1)).alias("doctor_rows")))
+    c = chain(spark, data_dir)
+    return (opportunities.suggestion_candidates(c.target_coverage, c.doctor_enrichment)
+            .where(F.col("hospital_name").isNotNull()))
 
 
 def multi_key_sort(spark: SparkSession, data_dir: str) -> DataFrame:

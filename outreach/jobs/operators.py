@@ -31,7 +31,7 @@ from outreach.functions.text import (
 )
 from outreach.jobs.common import chain
 from outreach.operators import relational as R
-from outreach.operators.skew import split_hot_key_join
+from outreach.operators.skew import block_join
 from outreach.plans import doctors, masters, targets
 from outreach.rules import DEFAULT
 from outreach.schemas import PURCHASE_EXPORT_NAMES
@@ -125,8 +125,7 @@ def inner_fanout_join(spark: SparkSession, data_dir: str) -> DataFrame:
     c = chain(spark, data_dir)
     docs = c.doctor_enrichment.where(F.col("hospital_id").isNotNull()) \
         .select("hospital_id", "doctor_id", "row_no")
-    return split_hot_key_join(docs, c.hospital_coverage, "hospital_id",
-                              salt_columns=["row_no"]) \
+    return block_join(docs, c.hospital_coverage, "hospital_id") \
         .select("rep_id", "hospital_id", "doctor_id", "row_no")
 
 
@@ -160,18 +159,15 @@ def existence_flag_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_align_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rep, fixed (or cancelled) and new requests the rep made, aligned with a full outer
-    join of the two counts; a missing side counts zero."""
+    """Per rep, fixed (or cancelled) and new requests the rep made, for reps with any of them; a
+    missing count is zero. Both counts come from one pass over the requests."""
     s = DEFAULT
-    m = read_canonical(spark, data_dir, "meeting_requests").where(
-        (F.col("requester") == s.rep_requester) & F.col("rep_id").isNotNull())
-    fixed = m.where(F.col("status").isin(*s.answered_statuses)).groupBy("rep_id") \
-        .agg(F.count(F.lit(1)).alias("fixed_count"))
-    new = m.where(F.col("status") == s.open_status).groupBy("rep_id") \
-        .agg(F.count(F.lit(1)).alias("new_count"))
-    return fixed.join(new, "rep_id", "full").select(
-        "rep_id", F.coalesce("fixed_count", F.lit(0)).alias("fixed_count"),
-        F.coalesce("new_count", F.lit(0)).alias("new_count"))
+    answered, new = F.col("status").isin(*s.answered_statuses), F.col("status") == s.open_status
+    return (read_canonical(spark, data_dir, "meeting_requests")
+            .where((F.col("requester") == s.rep_requester) & F.col("rep_id").isNotNull()
+                   & (answered | new))
+            .groupBy("rep_id").agg(F.count_if(answered).alias("fixed_count"),
+                                   F.count_if(new).alias("new_count")))
 
 
 def latest_per_key_join(spark: SparkSession, data_dir: str) -> DataFrame:

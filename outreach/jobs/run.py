@@ -2,9 +2,8 @@
 
 ``outreach_run`` reads the nine inputs, rebuilds the three master tables, writes the doctor
 table with fresh meeting times, exports the active, Case 1 and Case 2 doctor lists and the
-report, and records row counts per step. Every output location is replaced as a whole, so a
-rerun after an aborted run leaves no mix of old and new results; a manifest written last
-records which run produced the outputs.
+report, and records row counts per step. Each run writes to a folder of its own, which becomes the
+current one when all of it is written: an aborted run leaves the previous outputs as they were.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def report_stray_files(inputs: Inputs, settings: Settings) -> list[str]:
     """Names of roster and assignment files that match no shard pattern (logged)."""
     def stray(df: DataFrame, pattern: str) -> DataFrame:
         return (df.select("source_file")
-                .where(~F.col("source_file").rlike(f"^(?:{pattern})$")).distinct())
+                .where(~F.col("source_file").rlike(rf"^(?:{pattern})\z")).distinct())
 
     names = [r.source_file for r in
              stray(inputs.rep_roster, settings.roster_shard_pattern)
@@ -122,6 +121,8 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """The daily job: nine inputs to eight outputs; returns the report read back.
 
+    ``sinks.current_version(spark, out_dir)`` is the folder of the last complete run.
+
     Intermediate results used by several outputs (the enriched doctors, the new buyers, the
     target list and its coverage) are written once to the shared folder and read back, which cuts their
     lineage, means a lost executor recomputes only from there, and gives the planner their
@@ -133,13 +134,13 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     base = Chain(inputs, settings, materialize)
 
     def out(*parts: str) -> str:
-        return os.path.join(out_dir, *parts)
+        return os.path.join(out_dir, f"run-{run_id}", *parts)
 
     _, rep_master, coverage, labels, enriched = _together(
         lambda: report_stray_files(inputs, settings),
-        lambda: sinks.write_table(base.rep_master, out("rep_master")),
-        lambda: sinks.write_table(base.hospital_coverage, out("hospital_coverage")),
-        lambda: sinks.write_table(base.purchase_labels, out("purchase_labels")),
+        lambda: sinks.write_new_version(base.rep_master, out("rep_master")),
+        lambda: sinks.write_new_version(base.hospital_coverage, out("hospital_coverage")),
+        lambda: sinks.write_new_version(base.purchase_labels, out("purchase_labels")),
         lambda: materialize(base.doctor_enrichment, "doctor_enrichment"))
     c = base.with_tables(rep_master=rep_master, hospital_coverage=coverage,
                          purchase_labels=labels, doctor_enrichment=enriched)
@@ -147,11 +148,12 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     fresh_doctors = doctors.doctor_meeting_writeback(read_raw(spark, data_dir, "doctor_users"),
                                                      inputs.meeting_requests, settings)
-    report, metrics, *_ = _together(
-        lambda: sinks.write_table(c.hospital_suggestions, out("report")),
-        lambda: sinks.write_table(funnel(c), out("run_metrics")),
+    active = materialize(c.active_doctors, "active_doctors")
+    report, metrics, fresh, *_ = _together(
+        lambda: sinks.write_new_version(c.hospital_suggestions, out("report")),
+        lambda: sinks.write_new_version(funnel(c), out("run_metrics")),
         lambda: sinks.write_new_version(fresh_doctors, out("doctor_users")),
-        lambda: sinks.export_text(c.active_doctors, out("exports", "active_doctors"),
+        lambda: sinks.export_text(active, out("exports", "active_doctors"),
                                   DOCTOR_EXPORT_HEADERS),
         lambda: sinks.export_text(c.purchased_hospital_doctors, out("exports", "case1"),
                                   DOCTOR_EXPORT_HEADERS),
@@ -161,6 +163,11 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     for k, v in metrics.first().asDict().items():
         log.info("run %s: %s = %s", run_id, k, v)
-    manifest = metrics.select(F.lit(settings.as_of).alias("as_of"), "target_rows")
-    sinks.write_table(manifest, out("_manifest"))
+    written = {"rep_master": rep_master, "hospital_coverage": coverage, "purchase_labels": labels,
+               "doctor_users": fresh, "active_doctors": active, "report": report}
+    counts = [F.lit(df.count()).alias(f"{name}_rows") for name, df in written.items()]
+    manifest = metrics.select(F.lit(run_id).alias("run_id"), F.lit(settings.as_of).alias("as_of"),
+                              "target_rows", *counts)
+    sinks.write_new_version(manifest, out("_manifest"))
+    sinks.set_current(spark, out_dir, f"run-{run_id}")
     return report

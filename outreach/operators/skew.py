@@ -1,55 +1,52 @@
-"""Equi-joins that split hot keys over several tasks.
+"""Equi-joins whose tasks stay small whatever keys the rows share.
 
-A fan-out join (every row on one side × every row with the same key on the other) puts all
-rows of a key into one task. When one key holds a large share of the rows, that task does
-most of the work. ``split_hot_key_join`` finds the keys with at least ``hot_rows`` rows on the
-big side, spreads only those rows over ``buckets`` salts by a hash of the row (deterministic,
-so a retried task reproduces the same split), and replicates the small side's rows of those
-keys once per salt. Every pair is produced exactly once; other keys join as usual.
-
-The hot-key list has at most (big side rows / ``hot_rows``) entries, a bound that holds for
-any data, which is why it is broadcast explicitly.
+A fan-out join pairs every row on one side with every row of the same key on the other; one busy
+key puts all its pairs into one task. ``block_join`` cuts each key's rows on both sides into blocks
+of about ``block_rows`` rows and copies each row to all blocks of the other side, so every pair
+meets exactly once and no task pairs more than one block with another. Most keys have one block on
+each side and are joined as usual.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_BUCKETS = 32
+BLOCK_ROWS = 100_000
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows (partial aggregation; one row per hot key)."""
-    return (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") >= hot_rows).select(key, F.lit(True).alias("__hot")))
+def rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """``(key, rows)`` for non-null keys."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def split_hot_key_join(big: DataFrame, small: DataFrame, key: str,
-                       hot_rows: int = DEFAULT_HOT_ROWS, buckets: int = DEFAULT_BUCKETS,
-                       salt_columns: Sequence[str] | None = None,
-                       hot: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key``, hot keys split over tasks.
+def block_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS,
+               left_rows: DataFrame | None = None) -> DataFrame:
+    """Inner equi-join on ``key``, cut into blocks by the number of rows per key.
 
-    Output columns: ``key``, then the other columns of ``big``, then those of ``small``.
-    ``salt_columns`` (default: all of ``big``) feed the hash that spreads a hot key's rows.
-    ``hot`` may give the hot keys (a ``key`` column, same bound) when a per-key count of
-    ``big`` is already at hand; otherwise they are counted here.
+    Output columns: ``key``, then the other columns of ``left``, then those of ``right``. Rows are
+    dealt to blocks by a hash of their values, so a repeated task deals them the same way.
+    ``left_rows`` may give ``rows_per_key`` of ``left`` if it is at hand.
     """
-    hot = F.broadcast((hot.select(key).distinct().withColumn("__hot", F.lit(True))
-                       if hot is not None else hot_keys(big, key, hot_rows)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or big.columns)]),
-                    F.lit(buckets))
-    big_s = (big.join(hot, key, "left")
-             .withColumn("__salt", F.when(F.col("__hot"), spread).otherwise(F.lit(0)))
-             .drop("__hot"))
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    small_s = (small.join(hot, key, "left")
-               .withColumn("__salt", F.explode(copies)).drop("__hot"))
-    joined = big_s.join(small_s, [key, "__salt"], "inner")
-    return joined.select(key, *[c for c in big.columns if c != key],
-                         *[c for c in small.columns if c != key])
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.col(rows) / block_rows).cast("bigint")
+
+    counts = (left_rows if left_rows is not None else rows_per_key(left, key)).select(
+        key, F.col("rows").alias("__l")).join(
+        rows_per_key(right, key).select(key, F.col("rows").alias("__r")), key)
+    # Keys of one block on both sides need no entry, so there is at most one per block_rows rows.
+    several = F.broadcast(counts.select(key, blocks("__l").alias("__lb"), blocks("__r")
+                                        .alias("__rb")).where("__lb > 1 or __rb > 1"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other."""
+        one = F.lit(1).cast("bigint")
+        block = F.pmod(F.xxhash64(*df.columns), F.coalesce(own, one))
+        every = F.explode(F.sequence(one - one, F.coalesce(other, one) - one))
+        return df.join(several, key, "left").select(
+            *df.columns, block.alias(f"{own}_no"), every.alias(f"{other}_no"))
+
+    pairs = dealt(left, "__lb", "__rb").join(dealt(right, "__rb", "__lb"),
+                                             [key, "__lb_no", "__rb_no"])
+    return pairs.select(key, *(c for c in left.columns if c != key),
+                        *(c for c in right.columns if c != key))

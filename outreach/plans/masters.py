@@ -25,7 +25,7 @@ PURCHASE_LABEL_COLUMNS = ("rep_id", "rep_name", "hospital_id", "purchased_at",
 
 def shard_rows(df: DataFrame, pattern: str, column: str = "source_file") -> DataFrame:
     """Rows whose source file name fully matches the shard pattern; stray copies drop out."""
-    return df.where(F.col(column).rlike(f"^(?:{pattern})$"))
+    return df.where(F.col(column).rlike(rf"^(?:{pattern})\z"))
 
 
 def hospital_counts(assignments: DataFrame) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.operators.relational import (
-    dedupe_keep_first,
     existence_flag,
     ordered_string_agg,
     top_k_per_group,
 )
-from outreach.operators.skew import DEFAULT_HOT_ROWS, split_hot_key_join
+from outreach.operators.skew import BLOCK_ROWS, block_join
 from outreach.plans.targets import TARGET_COLUMNS
 from outreach.rules import DEFAULT, Settings
 
@@ -40,27 +39,21 @@ def target_coverage(coverage: DataFrame, targets: DataFrame) -> DataFrame:
                   "left_anti"))
 
 
-def hospital_names(enriched: DataFrame) -> DataFrame:
-    """Per hospital, the name on its doctor row with the lowest row number, even if null."""
-    return dedupe_keep_first(enriched, "hospital_id", "row_no", ["hospital_name"]) \
-        .select("hospital_id", "hospital_name")
-
-
 def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame,
-                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Case 2: target reps' other covered hospitals × every doctor row there, with the name.
 
     ``target_cov`` is ``target_coverage``. Inactive and test doctors are included; repeated
-    coverage or doctor rows multiply. A hospital with at least ``hot_rows`` doctor rows is
-    split over several tasks.
+    coverage or doctor rows multiply. A hospital's pairs are spread over tasks in blocks of
+    ``block_rows`` rows of each side.
     """
     cov = target_cov.where(F.col("hospital_id").isNotNull())
     docs = doctors_at(enriched, cov)
     per_hospital = doctors_per_hospital(docs)
     named = cov.join(per_hospital.select("hospital_id", "hospital_name"), "hospital_id", "left")
-    hot = per_hospital.where(F.col("hospital_doctor_rows") >= hot_rows)
-    pairs = split_hot_key_join(docs.select("hospital_id", "doctor_id", "row_no"), named,
-                               "hospital_id", hot_rows, salt_columns=["row_no"], hot=hot)
+    pairs = block_join(docs.select("hospital_id", "doctor_id", "row_no"), named, "hospital_id",
+                       block_rows, per_hospital.select(
+                           "hospital_id", F.col("hospital_doctor_rows").alias("rows")))
     return pairs.select(*CASE2_COLUMNS)
 
 

@@ -14,15 +14,23 @@ log = logging.getLogger(__name__)
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+def is_local(master: str) -> bool:
+    """Whether the session's driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a local session, as in
-    tests) is a fresh temporary folder chosen and set, so that later calls agree.
+    Read from ``spark.checkpoint.dir``. Only when a local session (as in tests) has none is a fresh
+    temporary folder chosen and set, so that later calls agree; on a cluster that is an error.
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
+    master = spark.sparkContext.master
+    if not is_local(master):
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all machines of {master} share")
     path = tempfile.mkdtemp(prefix="outreach-")
     log.warning("%s is unset; using local folder %s", CHECKPOINT_DIR_CONF, path)
     spark.conf.set(CHECKPOINT_DIR_CONF, path)

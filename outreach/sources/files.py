@@ -13,6 +13,7 @@ import dataclasses
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -65,7 +66,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None,
     if exact_name is not None:
         files = files.where(F.col("file_name") == exact_name)
     if pattern is not None:
-        files = files.where(F.col("file_name").rlike(f"^(?:{pattern.lstrip('^').rstrip('$')})$"))
+        files = files.where(F.col("file_name").rlike(
+            rf"^(?:{pattern.lstrip('^').rstrip('$')})\z"))
     return files
 
 
@@ -119,50 +121,23 @@ class ShardScan:
     skipped: tuple[tuple[str, str], ...]  # (file name, reason)
 
 
-HEADER_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
-                              T.StructField("header_line", T.StringType()),
-                              T.StructField("error", T.StringType())])
+#: Headers read at the same time, one small job each.
+HEADER_JOBS = 8
 
 
-def _first_lines(batches):
-    """Per file path, its first line (UTF-8, BOM dropped), or the error that prevented it."""
-    import pandas as pd
-    import pyarrow.fs as pafs
+def read_headers(spark: SparkSession, files: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Header of every listed file, whole and through Spark's own file access.
 
-    for pdf in batches:
-        out = []
-        for path in pdf["path"]:
-            try:
-                if path.startswith("file:"):
-                    fs, inner = pafs.LocalFileSystem(), path[len("file:"):].replace("//", "/", 1)
-                    inner = "/" + inner.lstrip("/")
-                else:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_stream(inner) as f:
-                    head = f.read(1 << 16)
-                line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
-                out.append((path, line, None))
-            except Exception as err:  # reported per file, never fatal
-                out.append((path, None, f"{type(err).__name__}: {err}"))
-        yield pd.DataFrame(out, columns=["path", "header_line", "error"])
-
-
-def read_headers(spark: SparkSession, files: DataFrame) -> dict[str, tuple[str, ...] | None]:
-    """Header of every listed file, read in one distributed job.
-
-    The file list is spread over tasks; each task reads only the first line of its files. An
-    empty file gives an empty header, an unreadable one gives None.
+    Each job stops after the first line. An empty file gives an empty header; a file or file
+    system that Spark cannot read is an error, as its rows would otherwise be missed.
     """
-    lines = (files.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
-             .mapInPandas(_first_lines, HEADER_SCHEMA).collect())
-    headers: dict[str, tuple[str, ...] | None] = {}
-    for r in lines:
-        if r.error is not None:
-            log.warning("cannot read header of %s: %s", r.path, r.error)
-            headers[r.path] = None
-        else:
-            headers[r.path] = tuple(next(csv.reader([r.header_line]), []))
-    return headers
+    def header(path: str) -> tuple[str, ...]:
+        line = spark.read.text(path).first()
+        return tuple(next(csv.reader([line[0].lstrip("\ufeff").rstrip("\r")]), [])) if line else ()
+
+    paths = [path for _, path in _paths(files)]
+    with ThreadPoolExecutor(max_workers=HEADER_JOBS) as pool:
+        return dict(zip(paths, pool.map(header, paths)))
 
 
 def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[str, str],
@@ -181,9 +156,7 @@ def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[st
     headers_of = read_headers(spark, listed)
     for name, path in _paths(listed):
         header = headers_of[path]
-        if header is None:
-            skipped.append((name, "unreadable"))
-        elif not header:
+        if not header:
             skipped.append((name, "empty"))
         elif key_header not in header:
             skipped.append((name, "unreadable: header lacks " + key_header))

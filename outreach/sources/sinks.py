@@ -1,12 +1,13 @@
-"""Sinks: typed tables that replace earlier versions, text exports and keyed write-back."""
+"""Sinks: typed tables with versions, text exports and keyed write-back."""
 
 from __future__ import annotations
 
 import logging
 import os
+import uuid
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.render import render_as_text
@@ -42,17 +43,38 @@ def refuse_own_input(df: DataFrame, target: str) -> None:
 
 
 def write_table(df: DataFrame, target: str) -> DataFrame:
-    """Writes ``df`` as a typed table replacing any earlier content; returns it read back.
+    """Writes ``df`` as the new version of a typed table; returns that version.
 
-    ``target`` is a Parquet location (a path) or a catalog table name.
+    ``target`` is a path or a catalog table name. Under a path, each version has a folder of its
+    own and becomes current once it is complete, so frames over earlier versions stay readable and
+    a failed write changes nothing. ``read_table`` reads the current version.
     """
     spark = df.sparkSession
-    if _is_path(target):
-        refuse_own_input(df, target)
-        df.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return spark.table(target)
+    if not _is_path(target):
+        df.write.mode("overwrite").format("parquet").saveAsTable(target)
+        return spark.table(target)
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{target}/{folder}")
+    set_current(spark, target, folder)
+    return spark.read.parquet(f"{target}/{folder}")
+
+
+def set_current(spark: SparkSession, target: str, folder: str) -> None:
+    """Makes ``folder`` the current version under ``target``, by adding one row to its log."""
+    (spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("set_at"))
+     .write.mode("append").parquet(f"{target}/_versions"))
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """Path of the current version under ``target``."""
+    latest = spark.read.parquet(f"{target}/_versions").orderBy(F.desc("set_at"), "folder").first()
+    return f"{target}/{latest['folder']}"
+
+
+def read_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of a table written by ``write_table``."""
+    return spark.read.parquet(current_version(spark, target)) if _is_path(target) \
+        else spark.table(target)
 
 
 def export_text(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:

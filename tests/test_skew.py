@@ -1,9 +1,14 @@
 """A hot key holding a third of the rows: results stay exact and whole, and the plans
 pre-aggregate before shuffling. All rows are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from outreach.jobs.common import chain
+from outreach.operators.skew import block_join
 from outreach.plans.chain import Chain
+from outreach.plans.opportunities import other_hospital_doctors
+from tests.bags import as_bag, spark_rows
 from tests.builders import T, assignment, make_inputs, meeting, purchase, rep, rep_chat
 
 
@@ -43,26 +48,21 @@ def test_event_aggregates_are_partial_before_the_shuffle(spark):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
-def test_hot_key_split_join_is_exact(spark):
-    from outreach.operators.skew import split_hot_key_join
+@pytest.mark.parametrize("block_rows", [1, 50, 100_000])
+def test_block_join_is_exact(spark, block_rows):
+    """Key H is busy on the left, key M on the right; both repeat on both sides."""
+    left = spark.createDataFrame([("H" if i % 3 else f"K{i % 7}", i) for i in range(300)]
+                                 + [("M", 1), ("M", 1), (None, -1)], "k string, v int")
+    right = spark.createDataFrame([("H", "a"), ("H", "b"), ("H", "b"), ("K1", "c"), (None, "z")]
+                                  + [("M", f"m{i}") for i in range(200)], "k string, w string")
+    joined = block_join(left, right, "k", block_rows)
+    plain = left.join(right, "k", "inner")
+    assert joined.columns == ["k", "v", "w"]
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
 
-    # Made-up rows: key "H" holds most big-side rows, and repeats on both sides.
-    big = spark.createDataFrame([("H" if i % 3 else f"K{i % 7}", i) for i in range(3000)]
-                                + [(None, -1)], "k string, v int")
-    small = spark.createDataFrame([("H", "a"), ("H", "b"), ("H", "b"), ("K1", "c"),
-                                   (None, "z")], "k string, w string")
-    split = split_hot_key_join(big, small, "k", hot_rows=100, buckets=8)
-    plain = big.join(small, "k", "inner")
-    assert split.columns == ["k", "v", "w"]
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-
-
-def test_case2_with_every_hospital_hot_is_unchanged(spark, sf_dir):
-    from outreach.jobs.common import chain
-    from outreach.plans.opportunities import other_hospital_doctors
-    from tests.bags import as_bag, spark_rows
 
+def test_case2_in_small_blocks_is_unchanged(spark, sf_dir):
     c = chain(spark, sf_dir)
     usual = other_hospital_doctors(c.target_coverage, c.doctor_enrichment)
-    all_hot = other_hospital_doctors(c.target_coverage, c.doctor_enrichment, hot_rows=1)
-    assert as_bag(spark_rows(all_hot)) == as_bag(spark_rows(usual))
+    cut = other_hospital_doctors(c.target_coverage, c.doctor_enrichment, block_rows=2)
+    assert as_bag(spark_rows(cut)) == as_bag(spark_rows(usual))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from outreach.operators.ranking import global_rank
 from outreach.operators.relational import drop_junk_columns
+from outreach import session
+from outreach.functions.render import render_as_text
 from outreach.sources import files, sinks
 from tests.bags import as_bag, spark_rows
 
@@ -106,13 +108,37 @@ def test_junk_columns(spark):
     assert drop_junk_columns(df).columns == ["a", "Column12b"]
 
 
-def test_table_overwrite_replaces_content(spark, folder):
+def test_a_new_table_version_replaces_the_old(spark, folder):
     target = os.path.join(folder, "t")
-    spark.createDataFrame([(1, "x", 2)], "a int, b string, c int").write.parquet(target)
-    df = spark.createDataFrame([(5, "y")], "a bigint, b string")
-    for _ in range(2):
-        back = sinks.write_table(df, target)
-    assert back.columns == ["a", "b"] and [tuple(r) for r in back.collect()] == [(5, "y")]
+    old = sinks.write_table(spark.createDataFrame([(1, "x", 2)], "a int, b string, c int"), target)
+    new = sinks.write_table(spark.createDataFrame([(5, "y")], "a bigint, b string"), target)
+    assert new.columns == ["a", "b"] and [tuple(r) for r in new.collect()] == [(5, "y")]
+    assert [tuple(r) for r in sinks.read_table(spark, target).collect()] == [(5, "y")]
+    assert [tuple(r) for r in old.collect()] == [(1, "x", 2)]
+
+
+def test_a_long_shard_header_keeps_its_rows(spark, folder):
+    wide = ",".join(f"列{i}" for i in range(20_000))
+    write(os.path.join(folder, "pr_registration_officeusers_2023.csv"),
+          f"{wide},officeUserId,userName,age\n{',' * 20_000}1,A,30\n")
+    scan = files.scan_shards(spark, folder, r"pr_registration_officeusers_\d{4}\.csv", HEADERS)
+    assert [tuple(r)[:3] for r in scan.frame.collect()] == [("1", "A", "30")]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    assert session.is_local("local[8]") and session.is_local("local")
+    assert not session.is_local("local-cluster[3,2,1024]") and not session.is_local("yarn")
+
+
+def test_exported_times_do_not_depend_on_the_time_zone(spark):
+    """An hour that New York skipped."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("select timestamp_ntz'2025-03-09 02:30:00.25' as t")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert render_as_text(times).first().t == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_writing_over_own_input_is_refused(spark, folder):
