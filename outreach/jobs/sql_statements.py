@@ -509,3 +509,98 @@ FROM (SELECT doctor_id FROM doc_msg UNION SELECT doctor_id FROM meet) k
 LEFT JOIN doc_msg m ON k.doctor_id = m.doctor_id
 LEFT JOIN doc_meet f ON k.doctor_id = f.doctor_id
 WHERE k.doctor_id IS NOT NULL""")
+
+# --- around the run ------------------------------------------------------------------------
+
+_CONTACT_DAYS = f"""contact_days AS (
+  SELECT DISTINCT rep_id, CAST(sent_ts AS DATE) AS contacted_on FROM log_ts
+  WHERE rep_id IS NOT NULL AND CAST(sent_ts AS DATE) <= DATE '{AS_OF}')"""
+
+REP_OUTREACH_HISTORY_SQL = _chain(f""", {_CONTACT_DAYS},
+runs AS (
+  SELECT DISTINCT {_id('rep_id')} AS rep_id, run_at FROM report_archive
+  WHERE {_id('rep_id')} IS NOT NULL AND run_at < DATE '{AS_OF}'
+  UNION SELECT rep_id, TIMESTAMP '{AS_OF} 00:00:00' FROM targets WHERE rep_id IS NOT NULL),
+owners AS (
+  SELECT DISTINCT c.rep_id, (SELECT max(r.run_at) FROM runs r WHERE r.rep_id = c.rep_id
+                             AND CAST(r.run_at AS DATE) <= c.contacted_on) AS run_at
+  FROM contact_days c)
+SELECT rep_id, run_at, row_number() OVER (PARTITION BY rep_id ORDER BY run_at),
+       (rep_id, run_at) IN (SELECT (rep_id, run_at) FROM owners WHERE run_at IS NOT NULL)
+FROM runs""")
+
+CONTACT_OUTCOMES_SQL = _chain(f""", {_CONTACT_DAYS},
+happened AS (
+  SELECT rep_id, CAST(requested_at AS DATE) AS day, 1 AS answered, 0 AS was_read FROM meet
+  WHERE requester = 'MR' AND status IN ('FIXED', 'CANCELED')
+  UNION ALL SELECT rep_id, CAST(updated_at AS DATE), 0, 1 FROM chat
+  WHERE trim(reader_id, {_WS}) NOT IN {_TOKENS})
+SELECT c.rep_id, c.contacted_on,
+       coalesce(sum(answered) FILTER (WHERE day < contacted_on), 0),
+       coalesce(sum(answered) FILTER (WHERE day > contacted_on), 0),
+       coalesce(sum(was_read) FILTER (WHERE day < contacted_on), 0),
+       coalesce(sum(was_read) FILTER (WHERE day > contacted_on), 0),
+       least(30, {_age('contacted_on')})
+FROM contact_days c LEFT JOIN happened h ON h.rep_id = c.rep_id AND day <= DATE '{AS_OF}'
+  AND abs(date_diff('day', contacted_on, day)) <= 30
+GROUP BY c.rep_id, c.contacted_on""")
+
+ACTIVE_DOCTOR_HISTORY_SQL = _chain(f""",
+exports AS (
+  SELECT *, {_id('doctor_id')} AS doctor, {_id('hospital_id')} AS hospital FROM doctor_exports),
+days AS (
+  SELECT DISTINCT CAST(exported_at AS DATE) AS day FROM exports WHERE exported_at IS NOT NULL),
+states AS (
+  SELECT * FROM days JOIN exports ON CAST(exported_at AS DATE) <= day WHERE doctor IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY day, doctor
+                             ORDER BY exported_at DESC, row_no DESC) = 1),
+firsts AS (
+  SELECT doctor, CAST(min(t) AS DATE) AS first_day FROM (
+    SELECT {_id('doctor_id')} AS doctor, updated_at AS t FROM doctor_chats
+    UNION ALL SELECT doctor_id, requested_at FROM meet WHERE status = 'FIXED') GROUP BY doctor)
+SELECT day, hospital, count(*), count(*) FILTER (
+  WHERE date_diff('day', CAST(last_access_at AS DATE), day) <= 7 AND first_day <= day
+    AND NOT coalesce(contains(hospital_name, 'Dr.NEXA') OR contains(hospital_name, 'テスト'), false)
+    AND NOT coalesce(contains(lower(doctor_name), 'test'), false))
+FROM states LEFT JOIN firsts USING (doctor) WHERE hospital IS NOT NULL GROUP BY day, hospital""")
+
+DOCTOR_CALL_LIST_SQL = _chain(f""",
+visits AS (
+  SELECT rep_id, hospital_id, true AS bought FROM targets
+  UNION ALL SELECT rep_id, hospital_id, false FROM coverage
+  WHERE rep_id IN (SELECT rep_id FROM targets)),
+places AS (SELECT rep_id, hospital_id, bool_or(bought) AS bought FROM visits GROUP BY ALL),
+people AS (
+  SELECT hospital_id, doctor_id, doctor_name FROM active WHERE doctor_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hospital_id, doctor_id ORDER BY row_no) = 1),
+asked AS (
+  SELECT rep_id, doctor_id, count(*) AS n, max(requested_at) AS t FROM meet
+  WHERE requester = 'MR' GROUP BY ALL),
+answered AS (
+  SELECT rep_id, {_id('reader_id')} AS doctor_id, count(*) AS n FROM chat GROUP BY ALL)
+SELECT p.rep_id, p.hospital_id, d.doctor_id, d.doctor_name, p.bought, coalesce(a.n, 0), a.t,
+       coalesce(r.n, 0)
+FROM places p JOIN people d ON p.hospital_id = d.hospital_id
+LEFT JOIN asked a ON a.rep_id = p.rep_id AND a.doctor_id = d.doctor_id
+LEFT JOIN answered r ON r.rep_id = p.rep_id AND r.doctor_id = d.doctor_id""")
+
+
+def _links(table: str, source: str, column: str) -> str:
+    known = {"rep_id": "roster", "hospital_id": "directory", "doctor_id": "docs"}[column]
+    lost = f"id IS NOT NULL AND id NOT IN (SELECT {column} FROM {known} WHERE {column} IS NOT NULL)"
+    return (f"SELECT '{table}', '{column}', count(*), count(*) FILTER (WHERE id IS NULL), "
+            f"count(*) FILTER (WHERE {lost}), count(DISTINCT id) FILTER (WHERE {lost}) "
+            f"FROM (SELECT {_id(column)} AS id FROM {source})")
+
+
+INPUT_LINK_AUDIT_SQL = _chain("\nUNION ALL ".join(_links(*x) for x in (
+    ("rep_roster", "roster", "rep_id"), ("hospital_assignments", "assign", "rep_id"),
+    ("hospital_assignments", "assign", "hospital_id"),
+    ("hospital_directory", "hospital_directory", "hospital_id"),
+    ("plan_purchases", "plan_purchases", "rep_id"),
+    ("plan_purchases", "plan_purchases", "hospital_id"),
+    ("doctor_users", "doctor_users", "doctor_id"), ("doctor_users", "doctor_users", "hospital_id"),
+    ("meeting_requests", "meeting_requests", "rep_id"),
+    ("meeting_requests", "meeting_requests", "doctor_id"),
+    ("doctor_chats", "doctor_chats", "doctor_id"), ("rep_chats", "rep_chats", "rep_id"),
+    ("contact_log", "contact_log", "rep_id"), ("contact_log", "contact_log", "hospital_id"))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import age_in_days
@@ -76,18 +76,26 @@ def doctor_meeting_writeback(raw_doctors: DataFrame, meetings: DataFrame,
                            for c in raw_doctors.columns])
 
 
+def is_customer_account(settings: Settings = DEFAULT) -> Column:
+    """Neither an in-house hospital nor a test account, by the names of a doctor row.
+
+    Hospital names holding an in-house marker and doctor names holding the test marker (any case)
+    are excluded, null names pass.
+    """
+    in_house = F.coalesce(contains_any_text("hospital_name", settings.in_house_hospital_markers),
+                          F.lit(False))
+    test_name = F.coalesce(contains_any_text("doctor_name", (settings.test_name_marker,),
+                                             ignore_case=True), F.lit(False))
+    return ~in_house & ~test_name
+
+
 def active_doctors(enriched: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Enriched doctors seen recently, with some chat or fixed meeting, not test or in-house.
 
     Last access at most ``active_doctor_days`` old (future dates pass, null fails); the chat or
-    meeting may be of any age; hospital names holding an in-house marker and doctor names
-    holding the test marker (any case) are excluded, null names pass.
+    meeting may be of any age.
     """
     seen = F.coalesce(age_in_days("last_access_at", settings.as_of)
                       <= settings.active_doctor_days, F.lit(False))
     engaged = F.col("last_message_at").isNotNull() | F.col("last_meeting_at").isNotNull()
-    in_house = F.coalesce(contains_any_text("hospital_name", settings.in_house_hospital_markers),
-                          F.lit(False))
-    test_name = F.coalesce(contains_any_text("doctor_name", (settings.test_name_marker,),
-                                             ignore_case=True), F.lit(False))
-    return enriched.where(seen & engaged & ~in_house & ~test_name)
+    return enriched.where(seen & engaged & is_customer_account(settings))

@@ -43,6 +43,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("rep_id", S), ("rep_name", S), ("hospital_id", S), ("stall_reason", S), ("sent_at", S)),
 }
 
+# Tables that earlier runs and exports left behind; the daily run itself does not read them.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "report_archive": _schema(
+        ("row_no", L), ("run_at", TS), ("rep_id", S), ("rep_name", S), ("hospital_id", S),
+        ("purchase_date", T.DateType()), ("stall_reason", S), ("pattern", S)),
+    "doctor_exports": _schema(
+        ("row_no", L), ("exported_at", TS), ("doctor_id", S), ("doctor_name", S),
+        ("hospital_id", S), ("hospital_name", S), ("last_access_at", TS)),
+}
+
 INPUT_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Columns that hold identifiers: trimmed of Unicode white space, blank becomes null.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from outreach.jobs import chain_steps, operators, sql_statements as sql, run, streams
+from outreach.jobs import chain_steps, follow_up, operators, sql_statements as sql, run, streams
 from tests.bags import as_bag, duck_rows, spark_rows
 
 JOBS = {
@@ -32,6 +32,11 @@ JOBS = {
     "value_distribution": chain_steps.value_distribution,
     "stall_reason_breakdown": chain_steps.stall_reason_breakdown,
     "top_k_per_group": chain_steps.top_k_chats,
+    "rep_outreach_history": follow_up.rep_outreach_history,
+    "contact_outcomes": follow_up.contact_outcomes,
+    "active_doctor_history": follow_up.active_doctor_history,
+    "doctor_call_list": follow_up.doctor_call_list,
+    "input_link_audit": follow_up.input_link_audit,
     "funnel_metrics": run.funnel_metrics,
     "master_refresh": run.master_refresh,
     "report_export": run.report_export,
