@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -177,11 +177,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         "start", F.sum("n_tokens").over(order) - F.col("n_tokens"))
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """One row per document in the listed files: ``doc_id``, ``start``, ``n_tokens``, ``ids``.
+def _read_documents(files: DataFrame, folder: str, value: str,
+                    values: Callable[[list[np.ndarray]], pa.Array]) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and a column made of the ids of all listed documents."""
+    name_of_value = value.split()[0]
+
+    def rows(some: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        doc_id, start, ids = zip(*some)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()),
+             pa.array(map(len, ids), pa.int64()), values(ids)],
+            ["doc_id", "start", "n_tokens", name_of_value])
 
-    ``start`` counts the tokens of all documents before it.
-    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
         for batch in batches:
@@ -193,37 +200,34 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         some.append((doc_id, before + start, ids))
                         size += len(ids)
                         if size > FRAME_TOKENS:
-                            yield _rows(some)
+                            yield rows(some)
                             some, size = [], 0
                     if some:
-                        yield _rows(some)
+                        yield rows(some)
+
+    # A given number of partitions, as the short list of files would else be read by one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file", "start").repartition(tasks, "file").mapInArrow(
+        read, f"doc_id bigint, start bigint, n_tokens bigint, {value}")
 
-    return files.select("file", "start").repartition(F.col("file")).mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids array<bigint>")
 
+def read_token_files(files: DataFrame, folder: str) -> DataFrame:
+    """One row per document in the listed files: ``doc_id``, ``start``, ``n_tokens``, ``ids``.
+
+    ``start`` counts the tokens of all documents before it.
+    """
+    def lists(ids: list[np.ndarray]) -> pa.Array:
+        bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
+                                        pa.array(np.concatenate(ids).astype(np.int64)))
 
-def _rows(some: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-    doc_id, start, ids = zip(*some)
-    sizes = np.array([len(x) for x in ids], np.int64)
-    values = pa.array(np.concatenate(ids).astype(np.int64))
-    bounds = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(sizes),
-         pa.ListArray.from_arrays(bounds, values)], ["doc_id", "start", "n_tokens", "ids"])
+    return _read_documents(files, folder, "ids array<bigint>", lists)
 
 
 def checked_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Like ``read_token_files``, with a checksum ``ids_crc32`` in place of the ids."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            bounds, flat = ids.offsets.to_pylist(), ids.values.to_numpy().astype(np.uint32)
-            sums = [ids_crc32(flat[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_files(files, folder).mapInArrow(
-        digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _read_documents(files, folder, "ids_crc32 bigint",
+                           lambda ids: pa.array(map(ids_crc32, ids), pa.int64()))
 
 
 def document_token_files(spark: SparkSession, data_dir: str,

@@ -12,6 +12,7 @@ import os
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark.sql import SparkSession
 
 from outreach.llm.batches import Texts, blocks, distinct_slices
 
-#: Words whose ids a task remembers before it starts over; bounds its memory, not the result.
+#: Words whose ids a task remembers before it drops rare ones; bounds its memory, not the result.
 REMEMBERED_WORDS = 600_000
+#: Words encoded in one call; few lists of ids are alive at a time.
+WORDS_AT_ONCE = 10_000
 
 #: First bytes of characters before which a space is no safe cut: ASCII white space and controls,
 #: and the lead bytes of every other white space character.
@@ -57,14 +60,32 @@ class WordEncoder(ABC):
         self._known: dict[bytes, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
+        self._met_again = np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keeps the words met again since the last time, unless they are most of all."""
+        kept = np.flatnonzero(self._met_again)
+        if len(kept) > REMEMBERED_WORDS // 2:
+            return self._forget()
+        words = [w for w, again in zip(self._known, self._met_again.tolist()) if again]
+        sizes = np.diff(self._starts)
+        self._ids = self._ids[np.repeat(self._met_again, sizes)]
+        self._starts = np.concatenate(([0], np.cumsum(sizes[kept])))
+        self._known = dict(zip(words, range(len(words))))
+        self._met_again = np.zeros(len(words), bool)
 
     def _learn(self, words: list[bytes]) -> None:
-        ids = self.encode_words([w.decode() for w in words])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
+        all_ids, all_sizes = [self._ids], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            ids = self.encode_words([w.decode() for w in words[at:at + WORDS_AT_ONCE]])
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            all_ids.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+            all_sizes.append(sizes)
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
-        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
-        self._ids = np.append(self._ids, flat)
+        self._starts = np.append(self._starts,
+                                 self._starts[-1] + np.cumsum(np.concatenate(all_sizes)))
+        self._ids = np.concatenate(all_ids)
+        self._met_again = np.append(self._met_again, np.zeros(len(words), bool))
 
     def encode(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the bounds of each text's ids in them.
@@ -79,11 +100,14 @@ class WordEncoder(ABC):
             edges = np.flatnonzero(is_cut)
             codes, words = distinct_slices(text.buffer, edges)
             if len(self._known) > REMEMBERED_WORDS:
-                self._forget()
+                self._forget_rare()
+            known = len(self._known)
             new = [w for w in words if w not in self._known]
             if new:
                 self._learn(new)
-            numbers = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))[codes]
+            numbers = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+            self._met_again[numbers[numbers < known]] = True
+            numbers = numbers[codes]
             sizes = self._starts[numbers + 1] - self._starts[numbers]
             ends = np.concatenate(([0], np.cumsum(sizes)))
             at = np.repeat(self._starts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])
