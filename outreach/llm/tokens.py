@@ -31,10 +31,15 @@ WORDS_AT_ONCE = 10_000
 _UNSAFE = np.zeros(256, bool)
 _UNSAFE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
-#: Tokenizers part letters from these marks, so a text can be cut between them.
-_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+#: Tokenizers part letters from ASCII marks, so a text can be cut between them. The last bytes of
+#: Latin-1 letters after 0xC3 are 0x80 to 0xBF without the signs for times and divided by.
+_LETTER, _LATIN, _VISIBLE = np.zeros((3, 256), bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_MARK[list(b".,;:!?")] = True
+_LATIN[0x80:0xC0] = True
+_LATIN[[0x97, 0xB7]] = False
+_VISIBLE[33:127] = True
+_MARK = _VISIBLE & ~_LETTER
+_MARK[48:58] = False
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -136,8 +141,13 @@ class TokenEncoder(WordEncoder):
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         before_space = (data[:-1] == 32) & ~_UNSAFE[data[1:]]
-        after_letter = _LETTER[data[:-1]] & _MARK[data[1:]]
-        return np.concatenate((np.flatnonzero(before_space), np.flatnonzero(after_letter) + 1))
+        marks = np.flatnonzero(_MARK[data[1:]]) + 1
+        before, lead = data[marks - 1], data[np.maximum(marks - 2, 0)]
+        marks = marks[_LETTER[before] | (_LATIN[before] & (lead == 0xC3))]
+        # A lone line break is a token of its own or dropped; in a longer run the last one differs.
+        lines = np.flatnonzero(data[1:-1] == 10) + 1
+        lines = lines[_VISIBLE[data[lines - 1]] & _LETTER[data[lines + 1]]] + 1
+        return np.concatenate((np.flatnonzero(before_space), marks, lines))
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}

@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import io
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from outreach.llm import packing, packing_plan, sentence_pieces, token_counts, token_files
 from outreach.llm.tokens import TokenEncoder
 
 
-def library_ids(path: str, texts, end_id: int | None = None) -> list[list[int]]:
+@cache
+def library_tokenizer(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def library_ids(path: str, texts, end_id: int | None = None) -> list[list[int]]:
+    tokenizer = library_tokenizer(path)
     end = [] if end_id is None else [end_id]
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + end for t in texts]
 
@@ -36,6 +45,21 @@ def test_word_by_word_ids_equal_the_library(vocabulary, odd_texts, name):
     assert got == library_ids(vocabulary(name), odd_texts, 7)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_are_cut_only_where_tokenizers_part_them(vocabulary, name):
+    with open(vocabulary(name), encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read())
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text("aSt'reß×÷ñª.,&<$1\n\r\t \u00a0\u0338\u0301…"), min_size=1))
+    def check(texts):
+        ids, bounds = encoder.encode(pa.array(texts), None)
+        got = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        assert got == library_ids(vocabulary(name), texts)
+
+    check()
+
+
 def test_pieces_equal_sentencepiece_and_decode(spark, vocabulary, odd_docs, odd_texts):
     import sentencepiece
 
