@@ -25,9 +25,11 @@ from outreach.plans.chain import Chain
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
 from outreach.session import materialize, run_dir
-from outreach.schemas import CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, REPORT_EXPORT_HEADERS
+from outreach.schemas import (CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, INPUT_NAMES,
+                              REPORT_EXPORT_HEADERS)
 from outreach.sources import files, sinks
-from outreach.sources.tables import Inputs, read_canonical, read_raw
+from outreach.sources.exports import read_export
+from outreach.sources.tables import Inputs, read_canonical, read_raw, table_path
 
 log = logging.getLogger(__name__)
 
@@ -171,3 +173,15 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     sinks.write_new_version(manifest, out("_manifest"))
     sinks.set_current(spark, out_dir, f"run-{run_id}")
     return report
+
+
+def outreach_from_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    """The daily job started from a folder of CSV exports; returns the report.
+
+    The exports are first written as typed tables, as the run reads some inputs several times.
+    """
+    tables = run_dir(spark, "work", "typed_exports")
+    _together(*[lambda name=name: read_export(spark, exports_dir, name, settings)
+                .write.parquet(table_path(tables, name)) for name in INPUT_NAMES])
+    return outreach_run(spark, tables, out_dir, settings)

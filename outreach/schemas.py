@@ -85,6 +85,33 @@ SOURCE_HEADERS: dict[str, dict[str, str]] = {
         "ユーザーID": "rep_id", "氏名": "rep_name", "ライト購入施設ID": "hospital_id",
         "購入時刻": "purchased_at", "解除予約日": "cancel_reserved_at",
         "解除完了日": "cancel_completed_at"},
+    "hospital_directory": {
+        "officeId": "hospital_id", "都道府県": "prefecture", "全担当者数": "assigned_pic_count",
+        "hospital_type": "hospital_type"},
+    "doctor_users": {
+        "オフィスユーザーID": "doctor_id", "ユーザー名": "doctor_name", "企業ID": "hospital_id",
+        "事業所名": "hospital_name", "最終利用時刻": "last_access_at", "department": "department",
+        "profile_note": "profile_note", "Updated Date": "last_message_at",
+        "面会リクエスト日": "last_meeting_at"},
+    "meeting_requests": {
+        "request_id": "request_id", "Mr Office User ID": "rep_id", "Dr Office User ID": "doctor_id",
+        "面会ステータス": "status", "リクエスト元": "requester", "リクエスト日時 Date": "requested_at"},
+    "doctor_chats": {
+        "message_id": "message_id", "送信者ID": "doctor_id", "Updated Date": "updated_at"},
+    "rep_chats": {
+        "message_id": "message_id", "送信者ID": "rep_id", "未読のメッセージ数": "unread_count",
+        "既読者ID": "reader_id", "Updated Date": "updated_at"},
+    "contact_log": {
+        "officeuserid": "rep_id", "mr_name": "rep_name", "officeid": "hospital_id",
+        "S判定条件": "stall_reason", "送信日時": "sent_at"},
+}
+
+# Inputs exported as one file, by its name; the others come as yearly shards.
+EXPORT_FILES: dict[str, str] = {
+    "hospital_directory": "hp_master_df.csv", "plan_purchases": "liteplan_payment.csv",
+    "doctor_users": "Dr_active_user.csv", "meeting_requests": "dr_menkai_status.csv",
+    "doctor_chats": "dr_chat_status.csv", "rep_chats": "mr_chat_status.csv",
+    "contact_log": "Log.csv",
 }
 
 # Export names of the purchase label table (canonical -> export header).

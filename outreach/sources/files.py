@@ -101,8 +101,8 @@ def scan_csv_with_lineage(spark: SparkSession, paths: Sequence[str],
     return df.select(*renamed, file_name_of_row().alias(lineage))
 
 
-def read_named_csv(spark: SparkSession, folder: str, file_name: str,
-                   headers: dict[str, str]) -> DataFrame:
+def read_named_csv(spark: SparkSession, folder: str, file_name: str, headers: dict[str, str],
+                   multi_line: bool = False) -> DataFrame:
     """Reads the one file called ``file_name`` in ``folder``; raises if there is none.
 
     Spurious columns (a blank-header index column reads as ``_c0``) are dropped, headers are
@@ -111,7 +111,7 @@ def read_named_csv(spark: SparkSession, folder: str, file_name: str,
     found = _paths(list_files(spark, folder, exact_name=file_name))
     if not found:
         raise FileNotFoundError(f"required file {file_name!r} not found in {folder}")
-    df = drop_junk_columns(_csv_reader(spark, False).csv(found[0][1]))
+    df = drop_junk_columns(_csv_reader(spark, multi_line).csv(found[0][1]))
     return df.select(*[F.col(f"`{c}`").alias(headers.get(c, c)) for c in df.columns])
 
 
@@ -141,7 +141,7 @@ def read_headers(spark: SparkSession, files: DataFrame) -> dict[str, tuple[str,
 
 
 def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[str, str],
-                lineage: str = "source_file") -> ShardScan:
+                lineage: str = "source_file", multi_line: bool = False) -> ShardScan:
     """All shards whose whole name matches ``pattern``, bound to columns by header name.
 
     Files are grouped by header; each group is one scan, and the groups are stacked by column
@@ -167,7 +167,7 @@ def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[st
     schema = T.StructType([T.StructField(c, T.StringType()) for c in out_cols + [lineage]])
     frames = []
     for header, paths in groups.items():
-        df = scan_csv_with_lineage(spark, paths, headers, lineage=lineage)
+        df = scan_csv_with_lineage(spark, paths, headers, multi_line=multi_line, lineage=lineage)
         frames.append(df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string")
                                   .alias(c) for c in out_cols], lineage))
     if not frames:
