@@ -7,14 +7,19 @@ under the session's shared folder and returns the resulting state. Run again wit
 
 from __future__ import annotations
 
+import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from outreach.rules import DEFAULT, Settings
 from outreach.session import run_dir
 from outreach.sources.tables import table_path
 from outreach.streaming import state as S
 
+log = logging.getLogger(__name__)
+
 
 def _run(spark: SparkSession, spec, state_dir: str, values) -> DataFrame:
     key, aggs, rows = spec
@@ -41,9 +46,19 @@ def doctor_contact_state_stream(spark: SparkSession, data_dir: str,
     return _run(spark, S.doctor_contact_state(chats, meets), state_dir, S.DOCTOR_CONTACT_STATE)
 
 
-def contact_log_stream(spark: SparkSession, data_dir: str,
-                       state_dir: str | None = None) -> DataFrame:
-    """The suppression list (reps contacted in the window), kept while the log streams in."""
+def contact_log_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """The suppression list as of ``settings.as_of``, kept while the contact log streams in.
+
+    A missing log means that nobody was contacted.
+    """
     state_dir = state_dir or run_dir(spark, "streams", "contact_log")
-    log_rows = S.read_stream(spark, table_path(data_dir, "contact_log"), "contact_log")
-    return _run(spark, S.contact_log_state(log_rows), state_dir, ("log_rows",)).select("rep_id")
+    try:
+        log_rows = S.read_stream(spark, table_path(data_dir, "contact_log"), "contact_log")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log.warning("there is no contact log in %s; nobody counts as contacted", data_dir)
+        return spark.createDataFrame([], "rep_id string")
+    contacts = _run(spark, S.contact_log_state(log_rows), state_dir, ("log_rows",))
+    return S.suppressed_reps(contacts, settings)

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outreach.functions.dates import age_between, parse_mixed_timestamp
+from outreach.functions.dates import age_between, parse_mixed_timestamp, to_day
 from outreach.functions.text import normalize_id
 from outreach.operators.relational import last_non_null
 from outreach.plans.targets import valid_reader
@@ -32,8 +33,9 @@ def read_stream(spark: SparkSession, location: str, name: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(location):
-        folder, file_name = os.path.split(location)
+    folder, file_name = os.path.split(location)
+    stored = spark.read.format("binaryFile").load(location).inputFiles()
+    if [unquote(f.rsplit("/", 1)[-1]) for f in stored] == [file_name]:
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(location)
 
@@ -129,11 +131,20 @@ def doctor_contact_state(doctor_chats: DataFrame, meetings: DataFrame,
     return "doctor_id", aggs, rows
 
 
-def contact_log_state(contact_log: DataFrame,
-                      settings: Settings = DEFAULT) -> tuple[str, list[Column], DataFrame]:
-    """Per rep with a log row inside the suppression window: the number of such rows."""
-    rows = contact_log.select(normalize_id("rep_id").alias("rep_id"),
-                              parse_mixed_timestamp("sent_at").alias("sent_ts"))
-    counted = rows.where(F.col("rep_id").isNotNull() & age_between(
-        "sent_ts", settings.as_of, 0, settings.suppression_days))
-    return "rep_id", [F.count(F.lit(1)).alias("log_rows")], counted
+def contact_log_state(contact_log: DataFrame) -> tuple[str, list[Column], DataFrame]:
+    """Per rep and day of contact: the number of log rows.
+
+    All days are kept, so the state answers for any as_of date; see ``suppressed_reps``.
+    """
+    rows = contact_log.select(F.struct(
+        normalize_id("rep_id").alias("rep_id"),
+        to_day(parse_mixed_timestamp("sent_at")).alias("contacted_on")).alias("contact"))
+    known = F.col("contact.rep_id").isNotNull() & F.col("contact.contacted_on").isNotNull()
+    return "contact", [F.count(F.lit(1)).alias("log_rows")], rows.where(known)
+
+
+def suppressed_reps(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct reps with a contact day 0 to ``suppression_days`` days before as_of."""
+    return contacts.where(age_between("contact.contacted_on", settings.as_of, 0,
+                                      settings.suppression_days)) \
+        .select("contact.rep_id").distinct()

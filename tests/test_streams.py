@@ -1,11 +1,15 @@
 """State streams resume after a stop and end equal to the batch result."""
 
+import dataclasses
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from outreach.jobs import streams
 from outreach.plans.targets import rep_chat_figures
+from outreach.rules import DEFAULT
 from outreach.sources.tables import read_canonical, read_raw
 from outreach.streaming import state as S
 from tests.bags import as_bag, spark_rows
@@ -104,16 +108,22 @@ def test_contact_log_stream_equals_batch(spark, sf_dir):
         key, aggs, rows = S.contact_log_state(S.read_stream(spark, incoming, "contact_log", 1))
         S.run_keyed_state(rows, key, aggs, os.path.join(state, "log"),
                           os.path.join(state, "checkpoint")).awaitTermination()
-        return S.current_state(spark, os.path.join(state, "log"), key, ("log_rows",)) \
-            .select("rep_id")
+        return S.current_state(spark, os.path.join(state, "log"), key, ("log_rows",))
 
     # Part of the log arrives first; then the whole log again, so every earlier row repeats.
     _land(spark, log.where(F.length(F.coalesce("sent_at", F.lit(""))) % 2 == 0), incoming, "a")
     run_once()
     _land(spark, log, incoming, "b")
-    final = run_once()
-    batch = recent_contacts(read_canonical(spark, sf_dir, "contact_log"))
-    assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
+    contacts = run_once()
+    for days in (-20, 0, 20, 44):
+        settings = dataclasses.replace(DEFAULT, as_of=DEFAULT.as_of + dt.timedelta(days))
+        batch = recent_contacts(read_canonical(spark, sf_dir, "contact_log"), settings)
+        assert as_bag(spark_rows(S.suppressed_reps(contacts, settings))) == \
+            as_bag(spark_rows(batch))
+
+
+def test_missing_contact_log_suppresses_nobody(spark, tmp_path):
+    assert streams.contact_log_stream(spark, str(tmp_path)).count() == 0
 
 
 def test_compacted_state_equals_full_log(spark, sf_dir):
