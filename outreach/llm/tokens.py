@@ -8,7 +8,9 @@ only new ones; texts are then assembled with numpy.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -50,7 +52,9 @@ def tokenizer_file(folder: str | None, name: str) -> str:
 class WordEncoder(ABC):
     """Encodes batches of texts word by word, each distinct word once."""
 
-    def __init__(self):
+    def __init__(self, special: list[str] = ()):
+        """``special`` strings are one slice each wherever they stand in a text."""
+        self._special = [s.encode() for s in sorted(special, key=len, reverse=True)]
         self._forget()
 
     @abstractmethod
@@ -61,6 +65,14 @@ class WordEncoder(ABC):
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Places in a text's bytes where it can be cut without changing its ids."""
 
+    def _special_slices(self, text: Texts) -> Iterator[tuple[int, int]]:
+        """Where special strings start and end; none spans two texts."""
+        data = text.buffer.to_pybytes() if self._special else b""
+        if any(s in data for s in self._special):
+            pattern = re.compile(b"|".join(map(re.escape, self._special)))
+            for start, end in zip(text.bounds.tolist(), text.bounds[1:].tolist()):
+                yield from (m.span() for m in pattern.finditer(data, start, end))
+
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
         self._ids = np.zeros(0, np.uint32)
@@ -101,6 +113,9 @@ class WordEncoder(ABC):
         if len(text.data):
             is_cut = np.zeros(len(text.data) + 1, bool)
             is_cut[self.cuts(text.data)] = True
+            for start, end in self._special_slices(text):
+                is_cut[start + 1:end] = False
+                is_cut[[start, end]] = True
             is_cut[text.bounds] = True
             edges = np.flatnonzero(is_cut)
             codes, words = distinct_slices(text.buffer, edges)
@@ -126,15 +141,18 @@ class WordEncoder(ABC):
 
 
 class TokenEncoder(WordEncoder):
-    """Encodes with one tokenizer of the tokenizers library."""
+    """Encodes with one tokenizer of the tokenizers library.
+
+    Ids are those of ``encode(text, add_special_tokens=False)``: a special string that stands in a
+    text, such as ``<|endoftext|>``, becomes its own id.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
+        super().__init__([t["content"] for t in json.loads(definition)["added_tokens"]])
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]

@@ -21,9 +21,7 @@ from outreach.llm.tokens import TokenEncoder
 def library_tokenizer(path: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def library_ids(path: str, texts, end_id: int | None = None) -> list[list[int]]:
@@ -60,6 +58,19 @@ def test_texts_are_cut_only_where_tokenizers_part_them(vocabulary, name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_special_strings_in_texts_have_their_own_ids(vocabulary, name):
+    """At the start, middle and end of words, next to white space, cut in two by a text's end."""
+    with open(vocabulary(name), encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read())
+    end = "<|endoftext|>"
+    texts = ["read <|endoftext|> now", end, f"{end}word", f"wo{end}rd", f"word{end}", f"a  {end}  b",
+             end * 3, f"a.{end}\n{end}.", "<|endof", "text|>", "<|ENDOFTEXT|>", "<|startoftext|>x", None]
+    ids, bounds = encoder.encode(pa.array(texts), None)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(
+        vocabulary(name), texts)
+
+
 def test_pieces_equal_sentencepiece_and_decode(spark, vocabulary, odd_docs, odd_texts):
     import sentencepiece
 
