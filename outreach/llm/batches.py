@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,16 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def words(self) -> Words:
-        """Words between separators; no word spans two texts."""
-        separator = _IS_SEPARATOR[self.data]
+    def lower(self) -> Texts:
+        """The same texts with A-Z, and no other letter, in lower case."""
+        text = copy(self)
+        text.data = np.where((self.data >= 65) & (self.data <= 90), self.data | 32, self.data)
+        text.buffer = pa.py_buffer(text.data)
+        return text
+
+    def words(self, is_separator: np.ndarray = _IS_SEPARATOR) -> Words:
+        """Words between separators, given as a flag per byte value; no word spans two texts."""
+        separator = is_separator[self.data]
         opens = np.concatenate(([True], separator))[:-1]
         closes = np.concatenate((separator, [True]))[1:]
         inner = self.bounds[(self.bounds > 0) & (self.bounds < len(separator))]
