@@ -88,15 +88,21 @@ def doctor_meeting_writeback(spark: SparkSession, data_dir: str,
 
 
 def column_writeback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Writes the doctor table with ``last_message_at`` replaced by each doctor's latest chat
-    (keyed on the trimmed doctor ID) to a new location; returns that version."""
+    """The doctor table with ``last_message_at`` replaced by each doctor's latest chat.
+
+    Matches on the trimmed doctor ID. The result is the new version under ``target``, for which only
+    files with a changed row are written.
+    """
     target = target or run_dir(spark, "doctor_users")
     chats = read_canonical(spark, data_dir, "doctor_chats").where(F.col("doctor_id").isNotNull())
-    updates = chats.groupBy("doctor_id").agg(F.max("updated_at").alias("last_message_at"))
-    raw = read_raw(spark, data_dir, "doctor_users")
-    fresh = sinks.column_writeback(raw, updates, "doctor_id", "last_message_at",
-                                   key_of=normalize_id("doctor_id"))
-    return sinks.write_new_version(fresh, target)
+    updates = sinks.updates_by_key(
+        chats.groupBy("doctor_id").agg(F.max("updated_at").alias("last_message_at")),
+        "doctor_id", "last_message_at")
+    return sinks.write_changes(
+        read_raw(spark, data_dir, "doctor_users"),
+        lambda rows: sinks.replace_by_key(rows, updates, "doctor_id", "last_message_at",
+                                          key_of=normalize_id("doctor_id")),
+        "last_message_at", target)
 
 
 def report_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ All file contents here are made up for the tests.
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +163,48 @@ def test_column_writeback(spark):
         sinks.column_writeback(target, clash, "id", "v")
 
 
+def test_only_files_with_changed_rows_are_rewritten(spark, folder):
+    """Ten files of ten rows; updates touch rows of two, and one repeats the value of a third."""
+    source = os.path.join(folder, "a table")
+    rows = spark.range(100, numPartitions=10).select("id", (F.col("id") * 2).alias("v"))
+    rows.write.parquet(source)
+    table = spark.read.parquet(source)
+    updates = spark.createDataFrame([(15, -1), (17, None), (93, 0), (40, 80), (200, 5)], "id long, v long")
+    target = os.path.join(folder, "versions")
+
+    def change(df):
+        return sinks.replace_by_key(df, updates, "id", "v")
+
+    new = sinks.write_changes(table, change, "v", target)
+    want = {i: 2 * i for i in range(100)} | {15: -1, 17: None, 93: 0}
+    assert new.columns == ["id", "v"] and new.count() == 100
+    assert {r.id: r.v for r in new.collect()} == want
+    assert len(set(new.inputFiles()) & set(table.inputFiles())) == 8
+    assert {r.id: r.v for r in spark.read.parquet(source).collect()} == {i: 2 * i for i in range(100)}
+    same = sinks.write_changes(sinks.read_table(spark, target), change, "v", target)
+    assert set(new.inputFiles()) < set(same.inputFiles())
+    assert {r.id: r.v for r in sinks.read_table(spark, target).collect()} == want
+
+
+def test_null_and_value_for_one_key_conflict(spark):
+    updates = spark.createDataFrame([("a", None), ("a", None), ("b", 1), ("b", None)], "k string, v int")
+    with pytest.raises(ValueError, match="conflicting updates for k='b'"):
+        sinks.updates_by_key(updates, "k", "v")
+
+
+def test_catalog_names_have_versions_too(spark):
+    """Also where the name was a table of its own, and with other columns than before."""
+    name = f"labels_{uuid.uuid4().hex}"
+    spark.range(3).write.saveAsTable(name)
+    first = sinks.write_table(spark.createDataFrame([(1, "x")], "a int, b string"), name)
+    assert [tuple(r) for r in sinks.read_table(spark, name).collect()] == [(1, "x")]
+    second = sinks.write_table(spark.createDataFrame([("y",)], "c string"), name)
+    assert spark.table(name).columns == ["c"] and spark.table(name).count() == 1
+    assert first.count() == second.count() == 1  # the earlier version still reads
+    earlier = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_until")]
+    assert [spark.table(t).count() for t in earlier] == [3]
+
+
 def test_export_text_round_trip(spark, folder):
     df = spark.createDataFrame([(1, ' a, "b" ', None, dt.date(2025, 3, 1))],
                                "n bigint, s string, m bigint, d date")
