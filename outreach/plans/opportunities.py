@@ -16,7 +16,7 @@ from outreach.operators.relational import (
     ordered_string_agg,
     top_k_per_group,
 )
-from outreach.operators.skew import BLOCK_ROWS, block_join
+from outreach.operators.skew import TASK_PAIRS, block_join
 from outreach.plans.targets import TARGET_COLUMNS
 from outreach.rules import DEFAULT, Settings
 
@@ -40,19 +40,19 @@ def target_coverage(coverage: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def other_hospital_doctors(target_cov: DataFrame, enriched: DataFrame,
-                           block_rows: int = BLOCK_ROWS) -> DataFrame:
+                           task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Case 2: target reps' other covered hospitals × every doctor row there, with the name.
 
     ``target_cov`` is ``target_coverage``. Inactive and test doctors are included; repeated
-    coverage or doctor rows multiply. A hospital's pairs are spread over tasks in blocks of
-    ``block_rows`` rows of each side.
+    coverage or doctor rows multiply. A hospital with more than ``task_pairs`` pairs is spread over
+    several tasks.
     """
     cov = target_cov.where(F.col("hospital_id").isNotNull())
     docs = doctors_at(enriched, cov)
     per_hospital = doctors_per_hospital(docs)
     named = cov.join(per_hospital.select("hospital_id", "hospital_name"), "hospital_id", "left")
     pairs = block_join(docs.select("hospital_id", "doctor_id", "row_no"), named, "hospital_id",
-                       block_rows, per_hospital.select(
+                       task_pairs, per_hospital.select(
                            "hospital_id", F.col("hospital_doctor_rows").alias("rows")))
     return pairs.select(*CASE2_COLUMNS)
 

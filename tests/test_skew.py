@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outreach.jobs.common import chain
-from outreach.operators.skew import block_join
+from outreach.operators.skew import block_join, busy_keys
 from outreach.plans.chain import Chain
 from outreach.plans.opportunities import other_hospital_doctors
 from tests.bags import as_bag, spark_rows
@@ -48,21 +48,37 @@ def test_event_aggregates_are_partial_before_the_shuffle(spark):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
-@pytest.mark.parametrize("block_rows", [1, 50, 100_000])
-def test_block_join_is_exact(spark, block_rows):
+@pytest.mark.parametrize("task_pairs", [1, 50, 2500, 10**10])
+def test_block_join_is_exact(spark, task_pairs):
     """Key H is busy on the left, key M on the right; both repeat on both sides."""
     left = spark.createDataFrame([("H" if i % 3 else f"K{i % 7}", i) for i in range(300)]
                                  + [("M", 1), ("M", 1), (None, -1)], "k string, v int")
     right = spark.createDataFrame([("H", "a"), ("H", "b"), ("H", "b"), ("K1", "c"), (None, "z")]
                                   + [("M", f"m{i}") for i in range(200)], "k string, w string")
-    joined = block_join(left, right, "k", block_rows)
+    joined = block_join(left, right, "k", task_pairs)
     plain = left.join(right, "k", "inner")
     assert joined.columns == ["k", "v", "w"]
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_no_task_gets_more_than_its_share_of_pairs(spark):
+    """Many rows on both sides of one key, few on one side of another."""
+    left = spark.range(6000).select(F.lit("both").alias("k"), "id").union(
+        spark.range(50_000).select(F.lit("left"), "id"))
+    right = spark.range(5000).select(F.lit("both").alias("k"), F.col("id").alias("v")).union(
+        spark.range(40).select(F.lit("left"), "id"))
+    limit = 500_000
+    rows = [df.groupBy("k").agg(F.count("*").alias("rows")) for df in (left, right)]
+    blocks = {r.k: (r.left_blocks, r.right_blocks) for r in busy_keys(*rows, "k", limit).collect()}
+    assert blocks == {"both": (9, 8), "left": (4, 1)}
+    pairs = block_join(left, right, "k", limit)
+    per_task = pairs.groupBy(F.spark_partition_id().alias("task"), "k").count().collect()
+    assert sum(r["count"] for r in per_task) == 6000 * 5000 + 50_000 * 40
+    assert len({r.task for r in per_task if r.k == "both"}) > 1
+
+
 def test_case2_in_small_blocks_is_unchanged(spark, sf_dir):
     c = chain(spark, sf_dir)
     usual = other_hospital_doctors(c.target_coverage, c.doctor_enrichment)
-    cut = other_hospital_doctors(c.target_coverage, c.doctor_enrichment, block_rows=2)
+    cut = other_hospital_doctors(c.target_coverage, c.doctor_enrichment, task_pairs=4)
     assert as_bag(spark_rows(cut)) == as_bag(spark_rows(usual))
