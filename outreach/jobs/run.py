@@ -14,14 +14,16 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.text import normalize_id
 from outreach.jobs.common import chain as load_chain
 from outreach.jobs.common import output_dir
-from outreach.plans import doctors
+from outreach.plans import doctors, targets
 from outreach.plans.chain import Chain
+from outreach.plans.events import doctor_figures, event_figures, rep_figures
+from outreach.plans.metrics import engagement_counts
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
 from outreach.session import materialize, run_dir
@@ -113,9 +115,29 @@ def report_export(spark: SparkSession, data_dir: str, target: str | None = None)
     return files.read_text_export(spark, target)
 
 
+def write_engagement(chain: Chain, events: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The new buyers' engagement, written once, and the counts taken on the way.
+
+    ``events`` holds ``event_figures``; the rep chats are read here.
+    """
+    engaged = targets.with_rep_figures(chain.new_buyers, rep_figures(events), chain.inputs.rep_chats)
+    seen = Observation("engagement")
+    counted = engaged.observe(seen, *engagement_counts(engaged, chain.settings))
+    return materialize(counted, "rep_engagement"), seen.get
+
+
 def funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of counts along the run."""
-    return funnel(load_chain(spark, data_dir))
+    """One row of counts along the run; each event table is read once."""
+    c = load_chain(spark, data_dir)
+    events, _ = _together(
+        lambda: materialize(event_figures(c.inputs.doctor_chats, c.inputs.meeting_requests,
+                                          c.settings), "event_figures"),
+        lambda: c.new_buyers)
+    engagement, counted = write_engagement(c, events)
+    return funnel(c.with_tables(
+        new_buyers=c.new_buyers, rep_engagement=engagement,
+        doctor_enrichment=doctors.with_latest_activity(c.inputs.doctor_users,
+                                                       doctor_figures(events))), counted)
 
 
 def _together(*steps: Callable[[], object]) -> list:
@@ -131,8 +153,8 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     ``sinks.current_version(spark, out_dir)`` is the folder of the last complete run.
 
-    Intermediate results used by several outputs (the enriched doctors, the new buyers, the
-    target list and its coverage) are written once to the shared folder and read back, which cuts their
+    Each event table is read once. Intermediate results used by several outputs (event figures, the
+    enriched doctors, the new buyers, the target list and its coverage) are written once to the shared folder and read back, which cuts their
     lineage, means a lost executor recomputes only from there, and gives the planner their
     real sizes. Outputs that do not depend on each other are written as concurrent jobs.
     """
@@ -144,23 +166,35 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     def out(*parts: str) -> str:
         return os.path.join(out_dir, f"run-{run_id}", *parts)
 
-    _, rep_master, coverage, labels, enriched = _together(
+    rows = {name: Observation(name) for name in (*MASTER_TABLES, "doctor_users", "report")}
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return sinks.write_new_version(df, out(name), rows.get(name))
+
+    _, rep_master, coverage, labels, events = _together(
         lambda: report_stray_files(inputs, settings),
-        lambda: sinks.write_new_version(base.rep_master, out("rep_master")),
-        lambda: sinks.write_new_version(base.hospital_coverage, out("hospital_coverage")),
-        lambda: sinks.write_new_version(base.purchase_labels, out("purchase_labels")),
-        lambda: materialize(base.doctor_enrichment, "doctor_enrichment"))
-    c = base.with_tables(rep_master=rep_master, hospital_coverage=coverage,
-                         purchase_labels=labels, doctor_enrichment=enriched)
+        lambda: write(base.rep_master, "rep_master"),
+        lambda: write(base.hospital_coverage, "hospital_coverage"),
+        lambda: write(base.purchase_labels, "purchase_labels"),
+        lambda: materialize(event_figures(inputs.doctor_chats, inputs.meeting_requests, settings),
+                            "event_figures"))
+    masters = {"rep_master": rep_master, "hospital_coverage": coverage, "purchase_labels": labels}
+    buying = base.with_tables(**masters)
+    enriched, (engagement, counted) = _together(
+        lambda: materialize(doctors.with_latest_activity(inputs.doctor_users, doctor_figures(events)),
+                            "doctor_enrichment"),
+        lambda: write_engagement(buying, events))
+    c = base.with_tables(**masters, doctor_enrichment=enriched, new_buyers=buying.new_buyers,
+                         rep_engagement=engagement)
     c.target_coverage  # with the target list, written once before the steps sharing them
 
-    fresh_doctors = doctors.doctor_meeting_writeback(read_raw(spark, data_dir, "doctor_users"),
-                                                     inputs.meeting_requests, settings)
+    fresh_doctors = doctors.with_latest_meetings(read_raw(spark, data_dir, "doctor_users"),
+                                                 doctor_figures(events))
     active = materialize(c.active_doctors, "active_doctors")
-    report, metrics, fresh, *_ = _together(
-        lambda: sinks.write_new_version(c.hospital_suggestions, out("report")),
-        lambda: sinks.write_new_version(funnel(c), out("run_metrics")),
-        lambda: sinks.write_new_version(fresh_doctors, out("doctor_users")),
+    report, metrics, *_ = _together(
+        lambda: write(c.hospital_suggestions, "report"),
+        lambda: write(funnel(c, counted), "run_metrics"),
+        lambda: write(fresh_doctors, "doctor_users"),
         lambda: sinks.export_text(active, out("exports", "active_doctors"),
                                   DOCTOR_EXPORT_HEADERS),
         lambda: sinks.export_text(c.purchased_hospital_doctors, out("exports", "case1"),
@@ -171,12 +205,11 @@ def outreach_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     for k, v in metrics.first().asDict().items():
         log.info("run %s: %s = %s", run_id, k, v)
-    written = {"rep_master": rep_master, "hospital_coverage": coverage, "purchase_labels": labels,
-               "doctor_users": fresh, "active_doctors": active, "report": report}
-    counts = [F.lit(df.count()).alias(f"{name}_rows") for name, df in written.items()]
+    counts = {name: seen.get["rows"] for name, seen in rows.items()} | {"active_doctors": active.count()}
     manifest = metrics.select(F.lit(run_id).alias("run_id"), F.lit(settings.as_of).alias("as_of"),
-                              "target_rows", *counts)
-    sinks.write_new_version(manifest, out("_manifest"))
+                              "target_rows", *[F.lit(n).cast("bigint").alias(f"{name}_rows")
+                                               for name, n in counts.items()])
+    write(manifest, "_manifest")
     sinks.set_current(spark, out_dir, f"run-{run_id}")
     return report
 

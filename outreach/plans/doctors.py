@@ -53,9 +53,13 @@ def doctor_enrichment(doctors: DataFrame, doctor_chats: DataFrame, meetings: Dat
     is a small subset, ``events_of_these_only`` aggregates only those doctors' events; the
     rows are the same, since each doctor's figures depend only on its own events.
     """
+    return with_latest_activity(doctors, latest_doctor_activity(
+        doctor_chats, meetings, settings, doctors if events_of_these_only else None))
+
+
+def with_latest_activity(doctors: DataFrame, latest: DataFrame) -> DataFrame:
+    """``doctor_enrichment`` from the figures of ``latest_doctor_activity``."""
     base = drop_if_present(doctors, ENRICHED_COLUMNS)
-    latest = latest_doctor_activity(doctor_chats, meetings, settings,
-                                    base if events_of_these_only else None)
     return (base.join(latest, "doctor_id", "left")
             .select(*[F.col(c) for c in base.columns], *ENRICHED_COLUMNS))
 
@@ -68,10 +72,14 @@ def doctor_meeting_writeback(raw_doctors: DataFrame, meetings: DataFrame,
     ``last_message_at`` included, keep their values and positions.
     """
     latest = (fixed_meetings(meetings, settings).where(F.col("doctor_id").isNotNull())
-              .groupBy(F.col("doctor_id").alias("__key"))
-              .agg(F.max("requested_at").alias("__fresh")))
-    keyed = raw_doctors.withColumn("__key", normalize_id("doctor_id"))
-    joined = keyed.join(latest, "__key", "left")
+              .groupBy("doctor_id").agg(F.max("requested_at").alias("last_meeting_at")))
+    return with_latest_meetings(raw_doctors, latest)
+
+
+def with_latest_meetings(raw_doctors: DataFrame, latest: DataFrame) -> DataFrame:
+    """``doctor_meeting_writeback`` from each doctor's ``last_meeting_at``."""
+    fresh = latest.select(F.col("doctor_id").alias("__key"), F.col("last_meeting_at").alias("__fresh"))
+    joined = raw_doctors.withColumn("__key", normalize_id("doctor_id")).join(fresh, "__key", "left")
     return joined.select(*[F.col("__fresh").alias(c) if c == "last_meeting_at" else F.col(c)
                            for c in raw_doctors.columns])
 

@@ -78,7 +78,12 @@ def rep_engagement(buyers: DataFrame, meetings: DataFrame, rep_chats: DataFrame,
     """
     reps = buyers.select("rep_id")
     meet = rep_meeting_figures(meetings.join(reps, "rep_id", "left_semi"), settings)
-    chat = rep_chat_figures(rep_chats.join(reps, "rep_id", "left_semi"))
+    return with_rep_figures(buyers, meet, rep_chats)
+
+
+def with_rep_figures(buyers: DataFrame, meet: DataFrame, rep_chats: DataFrame) -> DataFrame:
+    """``rep_engagement`` from the figures of ``rep_meeting_figures``."""
+    chat = rep_chat_figures(rep_chats.join(buyers.select("rep_id"), "rep_id", "left_semi"))
     out = buyers.join(meet, "rep_id", "left").join(chat, "rep_id", "left")
     return out.select(
         *NEW_BUYER_COLUMNS, "last_request_at",
