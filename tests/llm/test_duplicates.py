@@ -42,6 +42,33 @@ def test_exact_duplicates(spark, odd_docs, odd_texts, no_docs, key):
     assert exact_dedup.find_exact_duplicates(no_docs).count() == 0
 
 
+def test_a_batch_is_compared_with_earlier_ones(spark, odd_docs, odd_texts):
+    """Copies across batches, also of texts that share a key; some are merged before they move."""
+    later = spark.createDataFrame([(5000 + i, t) for i, t in enumerate(odd_texts[::3])] + [(7, "new")] * 3,
+                                  "doc_id long, text string")
+    length = {"key": lambda text: F.length(text).cast("bigint"), "bucket_entries": 2, "hot_documents": 2}
+    index, _ = exact_dedup.build_index(odd_docs, **length)
+    rows = exact_dedup.find_exact_duplicates(later, **length, earlier=index).collect()
+    texts = [t or "" for t in odd_texts]
+    added = [t or "" for t in odd_texts[::3]]
+    last = {t: 3 * i for i, t in enumerate(texts)} | {t: 5000 + i for i, t in enumerate(added)}
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in rows) == sorted(
+        [(5000 + i, last[t], texts.count(t) + added.count(t)) for i, t in enumerate(added)]
+        + [(7, 7, 3)] * 3)
+
+
+@pytest.mark.parametrize("spread", [1, 1 << 47])
+def test_overfull_slots_are_split_until_keys_differ(spark, spread):
+    """Keys that share their first 16 bits."""
+    keys = spark.range(100).select((F.col("id") * spread).alias("key"))
+    directory = exact_dedup.build_directory(keys, bucket_entries=5)
+    buckets = exact_dedup._with_buckets(keys, directory).groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).collect()
+    assert directory.count() == 1 << 16 and all(r.n <= 5 for r in buckets)
+    ranges = sorted((r.low, r.high) for r in buckets)
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_directory_doubles_only_where_buckets_are_full():
     entries = {0: 100, 1: 3, 2: 4, 3: 4, 15: 9}
     buckets = exact_dedup.grow_directory(entries, bucket_entries=10, max_depth=4)
