@@ -10,23 +10,28 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outreach.llm.crf import ChainModel, train_chain
 from outreach.llm.labelled_pages import labelled_pages
 
-#: Elements whose content is no text of the page.
-_HIDDEN = "script|style|template|noscript|iframe|svg|textarea"
+#: Elements whose content is no text of the page. Only those that nest end at the close that matches.
+_HIDDEN = frozenset("script style template noscript iframe svg textarea".split())
+_NESTING = frozenset(("template", "svg"))
+#: Comments, tags and declarations. A quote opens a value only after an equals sign, so any other
+#: quote, and any ``>`` outside a value, means what it means to a browser. A page may end in a tag.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)"
+    r"(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?+|[^>=])*+)(?:>|\Z)"
+    r"|<(?:[!?]|/(?![a-z]))[^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+_VALUE_END = re.compile(r"=\s*[^\s\"'>][^\s>]*\Z")
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
                     re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -43,9 +48,25 @@ _BLOCK = frozenset(
 _ENDS = {"p": _BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
          "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
+#: Elements nested deeper than this follow each other instead; bounds the work per block.
+_MAX_DEPTH = 100
+
 Path = tuple[tuple[str, str], ...]
 
 
+def _hidden_end(page: str, tag: str, at: int) -> int:
+    """Where the content of a hidden element that starts at ``at`` ends."""
+    depth = 1
+    for match in re.compile(rf"<(/?){tag}(?=[\s/>])", re.IGNORECASE).finditer(page, at):
+        if match[1]:
+            depth -= 1
+        elif tag in _NESTING:
+            depth += 1
+        if not depth:
+            return match.start()
+    return len(page)
+
+
 def leaf_blocks(page: str) -> Iterator[tuple[Path, str, int]]:
     """Blocks of text in page order: the open elements (tag, attributes), the text, and how many
     of its characters are links. White space is collapsed; blocks without text are left out."""
@@ -62,7 +83,7 @@ def leaf_blocks(page: str) -> Iterator[tuple[Path, str, int]]:
         text.clear()
         linked = 0
 
-    for match in _MARKUP.finditer(page):
+    while match := _MARKUP.search(page, at):
         if match.start() > at:
             piece = html.unescape(page[at:match.start()])
             text.append(piece)
@@ -71,6 +92,13 @@ def leaf_blocks(page: str) -> Iterator[tuple[Path, str, int]]:
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
+        if tag in _HIDDEN:
+            # Only drawings can be closed by their own tag, and not within an unquoted value.
+            empty = tag == "svg" and match["attributes"].endswith("/") \
+                and not _VALUE_END.search(match["attributes"])
+            if not match["close"] and not empty:
+                at = _hidden_end(page, tag, at)
+            continue
         if tag == "a":
             in_link = not match["close"]
         if tag == "br":
@@ -85,6 +113,7 @@ def leaf_blocks(page: str) -> Iterator[tuple[Path, str, int]]:
             while path and tag in _ENDS.get(_last_block(path), ()):
                 while path.pop()[0] not in _BLOCK:
                     pass
+            del path[_MAX_DEPTH - 1:]
             path.append((tag, match["attributes"]))
     text.append(html.unescape(page[at:]))
     yield from block()
@@ -94,14 +123,19 @@ def _last_block(path: list[tuple[str, str]]) -> str:
     return next((tag for tag, _ in reversed(path) if tag in _BLOCK), "")
 
 
+@lru_cache(maxsize=10_000)
+def _element_features(tag: str, attributes: str) -> frozenset[str]:
+    """A tag and the parts of its class names, id and role."""
+    return frozenset((f"in:{tag}", *(
+        f"name:{part.lower()}" for names in _NAMED.findall(attributes)
+        for part in _NAME_PART.findall(" ".join(names)))))
+
+
 def path_features(path: Path) -> set[str]:
-    """Tags around a block, the parts of their class names, ids and roles, and the nearest tag."""
-    features = {f"in:{tag}" for tag, _ in path}
+    """Features of the elements around a block, and the nearest tag."""
+    features = set().union(*(_element_features(*element) for element in path))
     if path:
         features.add(f"nearest:{_last_block(list(path))}")
-    for _, attributes in path:
-        for names in _NAMED.findall(attributes):
-            features.update(f"name:{part.lower()}" for part in _NAME_PART.findall(" ".join(names)))
     return features
 
 
@@ -149,9 +183,10 @@ class MainText:
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                      model: ChainModel | None = None) -> DataFrame:
+                      model: ChainModel | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per page: ``page_id``, ``blocks`` (array) and ``text``, the blocks joined by spaces.
 
+    Columns named in ``keep`` are passed through after ``page_id``.
     Null or empty pages, and pages without an article, give an empty text. Ids may repeat or be
     null: every row is extracted by itself.
     """
@@ -160,19 +195,19 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extractor = MainText(shared.value)
         for batch in batches:
-            blocks = [extractor.blocks(page.as_py() or "") for page in batch.column(1)]
+            *others, html_text = batch.columns
+            blocks = [extractor.blocks(page.as_py() or "") for page in html_text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "blocks"])
+                [*others, pa.array(blocks, pa.list_(pa.string()))], schema.names)
 
-    page_id = F.col(id_col).cast("bigint").alias("page_id")
-    return (pages.select(page_id, F.col(html_col).cast("string").alias("html"))
-            .mapInArrow(extract, "page_id bigint, blocks array<string>")
-            .withColumn("text", F.array_join("blocks", " ")))
+    passed = [F.col(id_col).cast("bigint").alias("page_id"), *map(F.col, keep)]
+    schema = T.StructType(pages.select(*passed).schema.fields).add("blocks", T.ArrayType(T.StringType()))
+    return (pages.select(*passed, F.col(html_col).cast("string").alias("__html"))
+            .mapInArrow(extract, schema).withColumn("text", F.array_join("blocks", " ")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of all web pages with its length."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    texts = extract_main_text(pages.select("page_id", "html"))
-    return (pages.select("page_id", "url").join(texts, "page_id")
-            .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
+    return extract_main_text(pages, keep=["url"]).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -11,9 +11,9 @@ window exactly would move several times the corpus, so a count-min sketch goes f
    their exact words, here by 96 bits of hash; this finds the windows wrongly estimated repeated.
 3. Texts are read again and lose every word that a repeated window covers.
 
-The sketch has a fixed size, whatever the corpus. With more than about as many anchors (a tenth of
-the words) as ``2**sketch_bits`` it lets more unique windows through to the exact step, which then
-does more work with the same result.
+The sketch grows with the corpus, to about ten cells per anchor, where 1 % of the unique windows get
+through. It stops at ``2**MAX_SKETCH_BITS`` cells, as every task gets it: beyond about 2 GB of text
+more windows reach the exact step, which then does more work with the same result.
 """
 
 from __future__ import annotations
@@ -29,15 +29,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.llm.batches import Texts, blocks
+from outreach.llm.row_keys import ROW_KEY, with_row_keys
 from outreach.session import materialize
 
 WINDOW_WORDS = 35
-SKETCH_BITS = 28
+MIN_SKETCH_BITS = 20
+MAX_SKETCH_BITS = 28
+#: Bytes of text per cell: a tenth of the words are anchors, and each gets ten cells.
+_CELL_BYTES = 6
 _RANGE_BITS = 16  # cells are merged in ranges of 2**16
 _ROWS = 2  # hash functions of the sketch
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_SEEDS = np.arange(1, _ROWS + 1, dtype=np.uint64) * _BASE
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -107,14 +112,20 @@ class Windows:
 
 
 def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
-    return [(anchors * np.uint64(2 * row + 1) + np.uint64(row) * _MIX) >> np.uint64(64 - bits)
-            for row in range(_ROWS)]
+    """Each anchor's cell in every row. Anchors are least values, so they are mixed anew."""
+    return [_mixed(anchors + seed) >> np.uint64(64 - bits) for seed in _SEEDS]
+
+
+def sketch_bits_for(docs: DataFrame) -> int:
+    """Bits for a sketch of the texts' size, within the limits."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MAX_SKETCH_BITS, max(MIN_SKETCH_BITS, (size // _CELL_BYTES).bit_length()))
 
 
 def sketch_windows(docs: DataFrame, window: int, bits: int) -> Broadcast:
     """The cells that count two or more, as one bitmap per hash function.
 
-    The merged bitmaps hold ``2 * 2**bits`` bits, 64 MB at the default, for any corpus.
+    The merged bitmaps hold ``2 * 2**bits`` bits, 64 MB at most by default.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [np.zeros(0, np.uint64)]
@@ -173,16 +184,18 @@ def _estimated_repeated(windows: Windows, sketch: np.ndarray, bits: int) -> np.n
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = WINDOW_WORDS,
-                             sketch_bits: int = SKETCH_BITS) -> DataFrame:
+                             sketch_bits: int | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     Every word covered by a window that also starts anywhere else, in the same document too, is
     removed; windows are judged on the input. Words are runs without ASCII white space, compared
     unchanged; kept words are joined by one space. Null and empty texts have no words; texts
-    shorter than a window keep all. Ids must be distinct whole numbers and not null.
+    shorter than a window keep all. Ids may be null or repeated: every row is a document of its own.
+    ``sketch_bits`` is the logarithm of the sketch's size, by default fit to the texts.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.col(text_col).cast("string").alias("text"))
+    docs = with_row_keys(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+                                     F.col(text_col).cast("string").alias("text")))
+    sketch_bits = sketch_bits or sketch_bits_for(docs)
     sketch = sketch_windows(docs, window, sketch_bits)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,17 +209,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[places].view(np.int64)),
                      pa.array(check[places].astype(np.uint32).view(np.int32)),
-                     block.column("doc_id").take(pa.array(of)),
+                     block.column(ROW_KEY).take(pa.array(of)),
                      pa.array((places - windows.words.bounds[of]).astype(np.int32))],
-                    ["key", "check", "doc_id", "place"])
+                    ["key", "check", ROW_KEY, "place"])
 
     # A group of one is a window wrongly estimated repeated. Groups are only counted, and map-side
     # first, so a passage in any share of the documents is no burden.
-    unique = (docs.mapInArrow(candidates, "key bigint, check int, doc_id bigint, place int")
+    unique = (docs.mapInArrow(candidates, f"key bigint, check int, {ROW_KEY} bigint, place int")
               .groupBy("key", "check")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"),
+              .agg(F.count(F.lit(1)).alias("n"), F.min(ROW_KEY).alias(ROW_KEY),
                    F.min("place").alias("place"))
-              .where("n = 1").groupBy("doc_id").agg(F.collect_list("place").alias("unique")))
+              .where("n = 1").groupBy(ROW_KEY).agg(F.collect_list("place").alias("unique")))
     unique = materialize(unique, "unique-windows")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                      pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                     ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return docs.join(unique, "doc_id", "left").mapInArrow(
+    return docs.join(unique, ROW_KEY, "left").mapInArrow(
         keep, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 

@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -133,3 +135,26 @@ def test_repeated_passages(spark, odd_docs, odd_texts, no_docs, window, bits):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == without_repeats(
         texts, window)
     assert substring_dedup.remove_repeated_passages(no_docs, sketch_bits=16).count() == 0
+
+
+def test_repeated_passages_with_missing_and_repeated_ids(spark):
+    shared, own = " ".join(f"s{i}" for i in range(9)), " ".join(f"o{i}" for i in range(300))
+    start = " ".join(own.split()[:100])
+    rows = [(None, own), (None, f"x {shared}"), (1, f"{shared} y"), (1, start), (1, None)]
+    found = substring_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), window=9, sketch_bits=16).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [
+        (0, 10, 9), (0, 300, 100), (1, 0, 0), (1, 10, 9), (1, 100, 100)]
+
+
+def test_sketch_lets_few_unique_windows_through(spark):
+    """One anchor for ten cells, and no window repeats."""
+    window, bits = 35, 17
+    texts = [" ".join(f"w{doc}x{i}" for i in range(2500)) for doc in range(50)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    windows = substring_dedup.Windows(pa.array(texts), window)
+    cells_per_anchor = (1 << bits) / len(windows.anchors()[1])
+    assert 8 < cells_per_anchor < 20
+    sketch = np.frombuffer(substring_dedup.sketch_windows(docs, window, bits).value, np.uint8)
+    passed = substring_dedup._estimated_repeated(windows, sketch, bits)
+    assert len(passed) < 0.02 * windows.starts.sum()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -56,6 +58,52 @@ def test_main_text_of_a_page(spark):
         (1, text), (2, ""), (None, text)]
 
 
+SAID = "We don't stay here for long, as the road is wet."
+
+
+@pytest.mark.parametrize("markup, text", [
+    (f"<p title=it's>{SAID} <b>Go</b> now.</p>", f"{SAID} Go now."),
+    (f'<p><img alt="a"">{SAID}</p>', SAID),
+    (f'<p><svg class="i"/>{SAID}</p>', SAID),
+    (f"<p><svg><svg></svg><text>no</text></svg>{SAID}</p>", SAID),
+    (f"<style-box><p>{SAID}</p></style-box>", SAID),
+    (f"<p><a href=/x=\"y>{SAID}</a> Yes.</p>", f"{SAID} Yes."),
+    (f"<p title = 'a > b'>{SAID}</p>", SAID),
+    (f"<p><!-->{SAID}<!-- no --!> Yes.<!-- no", f"{SAID} Yes."),
+    (f"<p>1 < 2. {SAID}</><script src=x /> var a = '</p>' </script></p>", f"1 < 2. {SAID}"),
+    (f"<p>{SAID}</p><p class='", SAID)])
+def test_tags_end_where_browsers_end_them(markup, text):
+    assert [t for _, t, _ in html_text.leaf_blocks(f"<article>{markup}")] == [text]
+
+
+def test_many_unclosed_tags_take_linear_time():
+    extractor = html_text.MainText(html_text.extraction_model())
+    for tag in ("div", "span", "b class=x{}", "section id=a{}"):
+        page = "".join(f"<{tag.format(i)}>word " for i in range(40_000))
+        start = time.process_time()
+        extractor.blocks(page)
+        assert time.process_time() - start < 5
+
+
+def test_pages_keep_their_rows_and_columns(spark, tmp_path):
+    """Repeated and missing ids."""
+    rows = [(1, "a", f"<p>{SAID}"), (1, "b", f"<p>{SAID}"), (None, "c", f"<p>{SAID}"), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(
+        f"{tmp_path}/pages.parquet")
+    found = html_text.page_texts(spark, str(tmp_path))
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted((r.page_id or 0, r.url or "", r.n_chars == len(r.text)) for r in found.collect()) == [
+        (0, "c", True), (1, "a", True), (1, "b", True), (2, "", True)]
+
+
+def test_main_text_of_stored_pages(spark, sf_dir):
+    """Articles stand in an ``article`` or ``main`` element, or a container named for it."""
+    found = html_text.page_texts(spark, sf_dir)
+    empty = found.join(spark.read.parquet(f"{sf_dir}/pages.parquet"), "page_id").where(
+        "text = '' and length(html) > 1000")
+    assert found.count() > 0 and empty.isEmpty()
+
+
 def test_extraction_on_unseen_pages():
     """Blocks of pages that the model was not trained on."""
     extractor = html_text.MainText(html_text.extraction_model())
