@@ -2,8 +2,8 @@
 
 Only piece lengths are gathered, as a histogram with at most ``capacity`` rows. The packing is
 planned on it (``packing_plan``) and then dealt out: the pieces of one length are numbered, and
-each number has its place in the plan. Numbering works in salted groups, so a length shared by a
-third of all pieces is spread over many tasks.
+each number has its place in the plan. Numbering works in groups of limited size, so a length shared
+by a third of all pieces is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from outreach.llm.tokens import encoded_blocks, ids_crc32, share_tokenizer, toke
 from outreach.session import materialize
 
 SEQUENCE_TOKENS = 1024
-SALTS = 256
+#: Pieces of one length that one task numbers, about.
+GROUP_PIECES = 10_000
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
@@ -90,18 +91,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
     places = pieces.sparkSession.sparkContext.broadcast(
         _places(plan_packing({r["n"]: r["count"] for r in histogram}, capacity)))
 
+    salts = 1 + max((r["count"] for r in histogram), default=0) // GROUP_PIECES
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     dealt = materialize(pieces.select(*columns, F.col(length_col).cast("bigint").alias("__length"),
-                                      F.floor(F.rand(0) * SALTS).cast("bigint").alias("__salt")),
-                        "dealt-pieces")
+                                      F.floor(F.rand(0) * salts).cast("bigint").alias("__salt"),
+                                      F.monotonically_increasing_id().alias("__row")), "dealt-pieces")
     group = ["__length", "__salt"]
     sizes = dealt.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     before = sizes.select(*group, (F.sum("__n").over(
         Window.partitionBy("__length").orderBy("__salt")) - F.col("__n")).alias("__before"))
     numbered = dealt.withColumn("__number", F.row_number().over(
-        Window.partitionBy(*group).orderBy(F.lit(0))).cast("bigint") - 1)
+        Window.partitionBy(*group).orderBy("__row")).cast("bigint") - 1)  # the same on every run
     numbered = numbered.join(before, group).withColumn(
-        "__number", F.col("__number") + F.col("__before")).drop("__before", "__salt")
+        "__number", F.col("__number") + F.col("__before")).drop("__before", "__salt", "__row")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = places.value

@@ -7,7 +7,7 @@ no data and calls no user function.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,31 +18,37 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish prose.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "be",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine",
-    "le", "la", "les", "de", "des", "du", "et", "est", "que", "dans", "une", "pour",
-    "el", "los", "las", "y", "en", "por", "con", "para", "del", "un", "se", "no",
-)
+#: Frequent function words of prose, by language. All lists count together, as texts mix languages.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "be"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine"),
+    "fr": ("le", "la", "les", "de", "des", "du", "et", "est", "que", "dans", "une", "pour"),
+    "es": ("el", "los", "las", "y", "en", "por", "con", "para", "del", "un", "se", "no"),
+}
+#: A text of unknown language is taken for one of these if it has few letters outside ASCII.
+_ASCII_BYTES = 1.2
 
 
 @dataclass(frozen=True)
 class Threshold:
-    """A text passes when ``numerator / denominator`` lies between ``low`` and ``high``."""
+    """A text passes when ``numerator / denominator`` lies between ``low`` and ``high``.
+
+    With ``listed`` set, only texts in a language that has a list of stop words can fail.
+    """
 
     name: str
     numerator: str
     denominator: str
     low: float
     high: float
+    listed: bool = False
 
 
-#: Ordinary prose of the four languages lies well inside these limits.
+#: Ordinary prose lies well inside these limits.
 THRESHOLDS = (
     Threshold("word_length", "word_chars", "n_words", 3.0, 10.0),
     Threshold("symbols_per_word", "n_symbols", "n_words", 0.0, 0.1),
-    Threshold("stop_word_share", "n_stop_words", "n_words", 0.03, 0.7),
+    Threshold("stop_word_share", "n_stop_words", "n_words", 0.03, 0.7, listed=True),
     Threshold("repeated_line_share", "n_dup_lines", "n_lines", 0.0, 0.4),
 )
 
@@ -102,27 +108,33 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   thresholds: Sequence[Threshold] = THRESHOLDS,
-                  stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+                  stop_words: Mapping[str, Sequence[str]] = STOP_WORDS,
+                  lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, which rules it fails, and whether it is kept.
 
     ``base_failed`` marks texts under 50 words or with more than half of their words in repeated
     three-word windows; ``failed`` lists the thresholds missed. A document is kept when neither
-    holds. Null and empty texts have no words and fail. Rows are judged one by one: repeated rows
+    holds. ``lang_col``, if the table has it, tells a text's language; without one, texts written
+    mostly in ASCII letters are judged by the stop words. Null and empty texts have no words and fail. Rows are judged one by one: repeated rows
     and ids (null ones too) each get their row.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    every = [w for words in stop_words.values() for w in words]
+    lang = F.col(lang_col).cast("string") if lang_col in docs.columns else F.lit(None).cast("string")
+    listed = F.coalesce(lang.isin(*stop_words), F.octet_length(text) <= _ASCII_BYTES * F.length(text))
     judged = docs.select(F.col(id_col).alias("doc_id"), _let(
-        _counts(text, stop_words), lambda c: _verdict(c, thresholds)).alias("v"))
+        _counts(text, every), lambda c: _verdict(c, thresholds, listed)).alias("v"))
     return judged.select("doc_id", "v.*")
 
 
-def _verdict(counts: Column, thresholds: Sequence[Threshold]) -> Column:
+def _verdict(counts: Column, thresholds: Sequence[Threshold], listed: Column) -> Column:
     """The counts with the rules they fail, as one struct, so that texts are counted once."""
     words, repeats = counts["n_words"], counts["n_repeat_words"]
     base_failed = (words < 50) | (100 * repeats > 50 * words)
     missed = F.filter(F.array(*(
-        F.when((counts[t.numerator] < t.low * counts[t.denominator])
-               | (counts[t.numerator] > t.high * counts[t.denominator]), F.lit(t.name))
+        F.when(((counts[t.numerator] < t.low * counts[t.denominator])
+                | (counts[t.numerator] > t.high * counts[t.denominator]))
+               & (listed if t.listed else F.lit(True)), F.lit(t.name))
         for t in thresholds)), lambda name: name.isNotNull())
     return _let(missed, lambda failed: F.struct(
         *(counts[c].cast("bigint").alias(c) for c in COUNTS), base_failed.alias("base_failed"),

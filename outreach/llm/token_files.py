@@ -34,6 +34,8 @@ _HAS_CHECKSUMS = 0x80
 _FOOTER = struct.Struct("<IBI")
 _SKIPPABLE = struct.Struct("<II")
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
+#: Stands for a missing document id.
+_NO_ID = -1 << 63
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
 
 
@@ -143,7 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     One row per file: ``file``, ``first_id``, ``n_docs``, ``n_tokens`` and ``start``, the tokens
     of all files before it. Each attempt of a task writes under a new name and only finished
     files are listed, so repeated tasks do no harm. Null texts count as empty; every text ends
-    with ``end_id``. Ids must be whole numbers and not null; equal ids keep a row each.
+    with ``end_id``. Ids must be whole numbers; missing ones come first, and equal ids keep a row each.
     """
     spark = docs.sparkSession
     encode = encoded_blocks(share_tokenizer(spark, tokenizer_path), end_id, "text")
@@ -157,7 +159,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with system.open_output_stream(f"{path}/{name}", compression=None) as file:
             writer = TokenFileWriter(file)
             for block, ids, bounds in encode(batches):
-                doc_ids = block.column("doc_id").to_pylist()
+                doc_ids = block.column("doc_id").fill_null(_NO_ID).to_pylist()
                 first = doc_ids[0] if first is None else first
                 for doc_id, a, b in zip(doc_ids, bounds[:-1].tolist(), bounds[1:].tolist()):
                     writer.add(doc_id, ids[a:b])
@@ -185,7 +187,8 @@ def _read_documents(files: DataFrame, folder: str, value: str,
     def rows(some: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         doc_id, start, ids = zip(*some)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()),
+            [pa.array([None if d == _NO_ID else d for d in doc_id], pa.int64()),
+             pa.array(start, pa.int64()),
              pa.array(map(len, ids), pa.int64()), values(ids)],
             ["doc_id", "start", "n_tokens", name_of_value])
 

@@ -58,6 +58,17 @@ def test_main_text_of_a_page(spark):
         (1, text), (2, ""), (None, text)]
 
 
+def test_prose_in_languages_without_a_list_stays(spark):
+    """Made-up prose; the last text has no language and too few stop words of the four lists."""
+    russian = " ".join(f"дорога{i} ведёт в город{i} у реки" for i in range(20))
+    greek = " ".join(f"ο δρόμος{i} πάει στην{i} πόλη" for i in range(20))
+    polish = " ".join(f"droga{i} wiedzie do miasta{i} nad rzeką" for i in range(20))
+    rows = [(russian, "ru"), (russian, None), (greek, "el"), (greek, None), (polish, "pl"), (polish, "en"),
+            (polish, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string").withColumn("doc_id", F.lit(1))
+    assert [r.kept for r in quality_rules.judge_quality(docs).collect()] == [True] * 5 + [False] * 2
+
+
 SAID = "We don't stay here for long, as the road is wet."
 
 
