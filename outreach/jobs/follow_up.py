@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.jobs.common import chain, output_dir
-from outreach.plans import doctors, history, links
+from outreach.plans import doctors, history, links, scores
 from outreach.rules import DEFAULT, Settings
 from outreach.schemas import HISTORY_SCHEMAS
 from outreach.session import materialize, run_dir
 from outreach.sources import sinks
 from outreach.sources.tables import Inputs, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _read_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -42,6 +46,34 @@ def contact_outcomes(spark: SparkSession, data_dir: str,
                                     settings)
 
 
+def response_scores(spark: SparkSession, data_dir: str, target: str | None = None,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Scores target reps by their chance of responding to a contact, and past contacts to compare.
+
+    The model that scored the targets is written to ``<sinks.current_version(spark, target)>/model``,
+    with the share of past contacts that it ranks rightly beside it.
+    """
+    target = target or os.path.join(output_dir(spark), "response_model")
+    c = chain(spark, data_dir, settings)
+    contacts = materialize(scores.contacts_to_score(
+        history.contact_outcomes(c.inputs.contact_log, c.inputs.meeting_requests, c.inputs.rep_chats,
+                                 settings), c.target_list, settings), "contacts")
+    reps = contacts.select("rep_id")
+    days = history.rep_event_days(c.inputs.meeting_requests.join(reps, "rep_id", "left_semi"),
+                                  c.inputs.rep_chats.join(reps, "rep_id", "left_semi"), settings)
+    scored, model = scores.response_scores(
+        materialize(scores.contact_features(contacts, days), "contact_features"))
+    scored = materialize(scored, "response_scores")
+    share = scores.quality_share(scored)
+    log.info("share of past contacts ranked rightly: %s", share)
+    folder = f"version-{uuid.uuid4().hex}"
+    if model:
+        model.save(f"{target}/{folder}/model")
+    spark.createDataFrame([(share,)], "quality_share double").write.parquet(f"{target}/{folder}/quality")
+    sinks.set_current(spark, target, folder)
+    return scored
+
+
 def active_doctor_history(spark: SparkSession, data_dir: str,
                           settings: Settings = DEFAULT) -> DataFrame:
     """Registered and active doctors per hospital as of each past doctor export."""
