@@ -1,7 +1,8 @@
 """Language of whole texts, from a recurrent network that labels every byte.
 
 The network reads word by word, so a word's byte labels are the same wherever it stands. Each task
-labels a distinct word once and pools the probabilities of all bytes of a document.
+labels a distinct word once and pools the probabilities of all bytes of a document. Text without
+spaces is learned in pieces and read in overlapping ones, side by side.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ UNDETERMINED = "und"
 
 _REMEMBERED_WORDS = 500_000
 _LABELS_AT_ONCE = 1 << 16  # bytes read together
-_WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes that the network reads in a row. Longer words are read in windows, which overlap so that each
+#: byte is labelled where it has so many others on both sides.
+_WINDOW = 256
+_AROUND = 16
+#: Words to learn from; longer ones in pieces.
+_WORD = r"[^\x20\x09-\x0D]{1,24}"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -48,7 +54,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     common = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     words = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
-             .where(F.length("word") <= 64).groupBy("lang", "word").count()
+             .groupBy("lang", "word").count()
              .withColumn("n", F.row_number().over(common)).where(F.col("n") <= SAMPLE_WORDS))
     rows = sorted(words.select("lang", "word", "count").collect())
     if not rows:
@@ -76,13 +82,30 @@ class LanguagePooler:
             by_length.setdefault(len(word), []).append(i)
             sums[i, -1] = any(map(str.isalpha, word.decode()))
         for length, at in by_length.items():
-            some = max(1, _LABELS_AT_ONCE // length)
+            if length > _WINDOW:
+                for i in at:
+                    sums[i, :-1] = self._read_long(np.frombuffer(words[i], np.uint8))
+                continue
+            some = _LABELS_AT_ONCE // length
             for start in range(0, len(at), some):
                 rows = at[start:start + some]
                 chars = np.frombuffer(b"".join([words[i] for i in rows]), np.uint8)
                 sums[rows, :-1] = self._model.label(chars.reshape(len(rows), -1)).sum(axis=0)
         return sums
 
+    def _read_long(self, word: np.ndarray) -> np.ndarray:
+        """Sum of the labels of a word that is longer than a window."""
+        last = len(word) - _WINDOW
+        starts = np.append(np.arange(0, last, _WINDOW - 2 * _AROUND), last)
+        edges = np.concatenate(([0], starts[1:] + _AROUND, [len(word)]))
+        total = np.zeros(len(self._model.classes))
+        for at in range(0, len(starts), _LABELS_AT_ONCE // _WINDOW):
+            some = starts[at:at + _LABELS_AT_ONCE // _WINDOW]
+            place = np.arange(_WINDOW)[:, None] + some
+            own = (place >= edges[at:at + len(some)]) & (place < edges[at + 1:at + 1 + len(some)])
+            total += self._model.label(word[place.T])[own].sum(axis=0)
+        return total
+
     def pool(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean byte probabilities of each text, and whether it has a letter."""
         words = Texts(texts).words()

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from outreach.llm import html_text, language_id, quality_rules
+from outreach.llm.byte_gru import ByteLabeller
 from outreach.llm.labelled_pages import labelled_pages
 
 
@@ -149,6 +153,58 @@ def test_texts_without_letters_have_no_language(spark):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_text_without_spaces(spark):
+    """Made-up sentences in two scripts, written without spaces, and a megabyte in one run."""
+    rng = random.Random(3)
+
+    def sentence(letters, size):
+        return "".join(rng.choices(letters, k=size))
+
+    scripts = {"ja": "のにをはがでとしてい日本語東京", "th": "กขคงจฉชซญดตถทนบปผ"}
+    rows = [(i, sentence(scripts[lang], 150), lang) for i, lang in enumerate(["ja", "th"] * 30)]
+    rows += [(100 + i, sentence(scripts[lang], 900), None) for i, lang in enumerate(["ja", "th"] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs)
+    found = language_id.identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["ja", "th"] * 35
+    pooler = language_id.LanguagePooler(model)
+    start = time.process_time()
+    pooled, _ = pooler.pool(pa.array([sentence(scripts["th"], 350_000), None]))
+    assert time.process_time() - start < 10 and model.classes[pooled[0].argmax()] == "th"
+
+
+@pytest.mark.parametrize("size", [257, 480, 481, 2000])
+def test_each_byte_of_a_long_word_counts_once(size):
+    class Ones:
+        classes = ["a", "b"]
+
+        def label(self, words):
+            return np.ones((words.shape[1], len(words), 2))
+
+    assert language_id.LanguagePooler(Ones())._read_long(np.zeros(size, np.uint8)).tolist() == [size] * 2
+
+
+def test_slopes_of_the_network_equal_differences():
+    """Backpropagation against the change of the loss when one weight is moved."""
+    model = ByteLabeller(["a", "b", "c"], states=4)
+    model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
+    words = np.random.default_rng(0).integers(97, 103, (5, 6)).astype(np.uint8)
+    classes, weight = np.array([0, 1, 2, 0, 1]), np.array([1.0, 2.0, 1.0, 1.0, 3.0])
+
+    def loss():
+        right = model.label(words)[:, np.arange(5), classes]
+        return -(np.log(right) * weight).sum() / weight.sum() / words.shape[1]
+
+    for key, slopes in model._slopes(words, classes, weight).items():
+        at = np.unravel_index(np.abs(slopes).argmax(), slopes.shape)
+        moved = []
+        for step in (1e-3, -2e-3):
+            model.weights[key][at] += step
+            moved.append(loss())
+        model.weights[key][at] += 1e-3
+        assert slopes[at] == pytest.approx((moved[0] - moved[1]) / 2e-3, rel=0.02)
+
+
 def test_pipeline_stages_keep_rows_apart(spark, odd_docs):
     """Repeated and missing ids, repeated rows and columns named like results."""
     prose = [" ".join(f"the w{n}x{i} of l{n}y{i}" for i in range(40)) for n in range(6)]
