@@ -108,7 +108,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows = rows.union(earlier.select(*rows.columns))
     keys = materialize(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "dedup-keys")
     directory = materialize(build_directory(keys, bucket_entries), "dedup-directory")
-    hot = keys.where(F.col("n") > hot_documents)
+    # Written by itself, so that the planner knows how small it is and leaves the texts in place.
+    hot = materialize(keys.where(F.col("n") > hot_documents).select("key"), "dedup-hot-keys")
     merge = [F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")]
     few = rows.join(hot, "key", "left_anti").union(
         rows.join(hot, "key", "left_semi").groupBy("key", "text").agg(*merge).select(*rows.columns))
