@@ -35,7 +35,8 @@ from outreach.operators.skew import block_join
 from outreach.plans import doctors, masters, targets
 from outreach.rules import DEFAULT
 from outreach.schemas import PURCHASE_EXPORT_NAMES
-from outreach.sources.tables import read_canonical, read_raw, schema_differences
+from outreach.sources.tables import (read_canonical, read_raw, read_reported,
+                                     schema_differences)
 
 
 # --- aggregations --------------------------------------------------------------------------
@@ -355,10 +356,11 @@ def null_token_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meeting requests under the declared schema, IDs and codes trimmed, tokens nulled.
 
-    Differences between the stored and the declared schema are reported first.
+    Differences between the stored and the declared schema are reported, and the rows per file that
+    don't fit it.
     """
     schema_differences(spark, data_dir, "meeting_requests")
-    raw = read_raw(spark, data_dir, "meeting_requests")
+    raw = read_reported(spark, data_dir, "meeting_requests")
     coded = ("rep_id", "doctor_id", "status", "requester")
     return raw.select(*[normalize_code(c).alias(c) if c in coded else F.col(c)
                         for c in raw.columns])

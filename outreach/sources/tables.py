@@ -11,10 +11,15 @@ from __future__ import annotations
 import dataclasses
 import logging
 import os
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outreach.functions.text import normalize_id
 from outreach.schemas import CODE_COLUMNS, ID_COLUMNS, INPUT_NAMES, RAW_SCHEMAS
@@ -53,6 +58,42 @@ def schema_differences(spark: SparkSession, data_dir: str, name: str) -> list[st
     return notes
 
 
+def _has_other_types(stored: StructType, declared: StructType) -> bool:
+    return any(f.name in declared.names and f.dataType != declared[f.name].dataType for f in stored)
+
+
+def read_reported(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input under its declared schema, also where some of its files have other types.
+
+    Such files are read as stored and cast. Values that don't fit become null; the rows that hold
+    them are counted and logged with their file. Files are only looked at one by one if the types of
+    all of them, which Spark compares in one job, are not as declared.
+    """
+    path, declared = table_path(data_dir, name), RAW_SCHEMAS[name]
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        if not _has_other_types(stored, declared):
+            return read_raw(spark, data_dir, name)
+    except (PySparkException, Py4JJavaError) as err:
+        if "MERGE_SCHEMA" not in str(err):
+            raise
+    as_declared, frames = [], []
+    for file in map(unquote, read_raw(spark, data_dir, name).inputFiles()):
+        df = spark.read.parquet(file)
+        if not _has_other_types(df.schema, declared):
+            as_declared.append(file)
+            continue
+        cast = {f.name: F.col(f.name).try_cast(f.dataType) if f.name in df.columns
+                else F.lit(None).cast(f.dataType) for f in declared}
+        lost = [F.col(c).isNotNull() & cast[c].isNull() for c in declared.names if c in df.columns]
+        rows, failing = df.agg(F.count(F.lit(1)), F.count_if(reduce(or_, lost))).first()
+        log.warning("%s: %d of %d rows in %s do not fit the declared schema", name, failing, rows, file)
+        frames.append(df.select(*[column.alias(c) for c, column in cast.items()]))
+    if as_declared:
+        frames.append(spark.read.schema(declared).parquet(*as_declared))
+    return reduce(DataFrame.union, frames)
+
+
 def canonicalize(df: DataFrame, name: str) -> DataFrame:
     """Trims identifier and code columns; a value that is then blank becomes null.
 

@@ -238,6 +238,28 @@ def test_schema_differences_are_reported(spark, folder):
     assert any("extra: not declared" in n for n in notes)
 
 
+def test_rows_that_do_not_fit_are_reported_with_their_file(spark, folder, caplog):
+    """One of three part files holds request numbers as text, two of them unreadable."""
+    from outreach.jobs import operators
+    from outreach.schemas import RAW_SCHEMAS
+
+    path = os.path.join(folder, "meeting_requests.parquet")
+    declared = RAW_SCHEMAS["meeting_requests"]
+    for n in (1, 2):
+        spark.createDataFrame([(n, "R1", "D1", "NEW", "MR", None)], declared).coalesce(1) \
+            .write.mode("append").parquet(path)
+    before = set(os.listdir(path))
+    spark.createDataFrame([(t, " R2 ") for t in ("7", "x", "8", "1.5e", None)],
+                          "request_id string, rep_id string").coalesce(1).write.mode("append").parquet(path)
+    odd = next(f for f in set(os.listdir(path)) - before if f.endswith(".parquet") and f[0] != ".")
+    rows = operators.ingest_typed(spark, folder)
+    assert [f.dataType for f in rows.schema] == [f.dataType for f in declared]
+    assert sorted((r.request_id or 0, r.rep_id) for r in rows.collect()) == [
+        (0, "R2"), (0, "R2"), (0, "R2"), (1, "R1"), (2, "R1"), (7, "R2"), (8, "R2")]
+    report = next(r.getMessage() for r in caplog.records if "do not fit" in r.getMessage())
+    assert "2 of 5 rows" in report and odd in report
+
+
 def test_stored_inputs_match_declared_schemas(spark, sf_dir):
     from outreach.schemas import INPUT_NAMES
     from outreach.sources.tables import schema_differences
