@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outreach.functions.text import normalize_id
 from outreach.jobs.common import chain as load_chain
@@ -27,10 +28,10 @@ from outreach.plans.metrics import engagement_counts
 from outreach.plans.metrics import funnel_metrics as funnel
 from outreach.rules import DEFAULT, Settings
 from outreach.session import materialize, run_dir
-from outreach.schemas import (CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, INPUT_NAMES,
-                              REPORT_EXPORT_HEADERS)
+from outreach.schemas import (CASE2_EXPORT_HEADERS, DOCTOR_EXPORT_HEADERS, INPUT_NAMES, RAW_SCHEMAS,
+                              REPORT_EXPORT_HEADERS, SOURCE_HEADERS)
 from outreach.sources import files, sinks
-from outreach.sources.exports import read_export
+from outreach.sources.exports import load_numbered_export, read_export, typed_columns
 from outreach.sources.tables import Inputs, read_canonical, read_raw, table_path
 
 log = logging.getLogger(__name__)
@@ -218,9 +219,38 @@ def outreach_from_exports(spark: SparkSession, exports_dir: str, out_dir: str |
                           settings: Settings = DEFAULT) -> DataFrame:
     """The daily job started from a folder of CSV exports; returns the report.
 
-    The exports are first written as typed tables, as the run reads some inputs several times.
+    The exports are first written as typed tables, as the run reads some inputs several times. Values
+    that don't fit their column's type become null; their number per column is logged.
     """
     tables = run_dir(spark, "work", "typed_exports")
-    _together(*[lambda name=name: read_export(spark, exports_dir, name, settings)
-                .write.parquet(table_path(tables, name)) for name in INPUT_NAMES])
+
+    def write(name: str) -> None:
+        misfits = Observation(f"misfits_{name}") if typed_columns(name) else None
+        read_export(spark, exports_dir, name, settings, misfits).write.parquet(table_path(tables, name))
+        for column, n in (misfits.get if misfits else {}).items():
+            if n:
+                log.warning("%s: %d values of %s do not fit its type and are null", name, n, column)
+
+    _together(*[lambda name=name: write(name) for name in INPUT_NAMES])
     return outreach_run(spark, tables, out_dir, settings)
+
+
+CHAT_EXPORT_FILE = "rep_chats.csv"
+
+
+def chat_export_load(spark: SparkSession, exports_dir: str, target: str | None = None) -> DataFrame:
+    """Loads a rep chat export cut into ``rep_chats_1.csv``, ``rep_chats_2.csv``, … as a typed table.
+
+    The table replaces the earlier one under ``target`` and keeps each record's number in the export.
+    Records that don't fit are written to ``<target>_set_aside``, the counts per file to
+    ``<target>_files``.
+    """
+    target = target or os.path.join(output_dir(spark), "rep_chats")
+    schema = T.StructType([f for f in RAW_SCHEMAS["rep_chats"] if f.name != "row_no"])
+    load = load_numbered_export(spark, exports_dir, CHAT_EXPORT_FILE, SOURCE_HEADERS["rep_chats"],
+                                schema)
+    sinks.write_table(load.set_aside, f"{target}_set_aside")
+    # One row per file.
+    for r in sinks.write_table(load.files, f"{target}_files").orderBy("file_number").collect():
+        log.info("%s: %d records loaded, %d set aside", r.file_name, r.loaded, r.set_aside)
+    return sinks.write_table(load.rows, target)

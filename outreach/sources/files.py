@@ -11,18 +11,21 @@ from __future__ import annotations
 import csv
 import dataclasses
 import logging
+import os
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outreach.operators.ranking import global_rank
-from outreach.operators.relational import drop_junk_columns
+from outreach.operators.relational import drop_junk_columns, union_by_name
+from outreach.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -178,6 +181,69 @@ def scan_shards(spark: SparkSession, folder: str, pattern: str, headers: dict[st
     return ShardScan(frame, tuple(skipped))
 
 
+@dataclasses.dataclass(frozen=True)
+class NumberedScan:
+    """``records`` of numbered files as text, and their ``files`` (``file_number``, ``file_name``)."""
+
+    records: DataFrame
+    files: DataFrame
+
+
+def numbered_files(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
+    """The files that ``file_name`` was cut into: ``chats.csv`` as ``chats_1.csv``, ``chats_2.csv``, …
+
+    Raises ``FileNotFoundError`` with the name of the first file missing from the sequence.
+    """
+    stem, extension = os.path.splitext(file_name)
+    pattern = rf"{re.escape(stem)}_([0-9]+){re.escape(extension)}"
+    files = list_files(spark, folder, pattern).withColumn(
+        "file_number", F.regexp_extract("file_name", pattern, 1).cast("bigint"))
+    found = sorted(r.file_number for r in files.select("file_number").collect())
+    if found != list(range(1, len(found) + 1)) or not found:
+        missing = next(n for n in range(1, len(found) + 2) if n not in found)
+        if missing > len(found) > 0:
+            raise ValueError(f"files of {file_name} in {folder} must be numbered once each, from 1")
+        raise FileNotFoundError(f"{stem}_{missing}{extension} not found in {folder}")
+    return files
+
+
+def scan_numbered_csv(spark: SparkSession, folder: str, file_name: str,
+                      headers: dict[str, str]) -> NumberedScan:
+    """Reads an export cut into numbered headed files; quoted fields may hold line breaks.
+
+    ``headers`` maps source headers to output columns, which are text; a column that a file lacks is
+    null. ``record_no`` is the record's position in the whole export, files in order of number.
+    ``broken_record`` holds the whole text of a record with more or fewer fields than its header.
+    One task reads each file, and the records are written once, so numbers don't change on a retry.
+    """
+    files = numbered_files(spark, folder, file_name)
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for path, header in read_headers(spark, files).items():
+        if not set(header) & set(headers):
+            raise ValueError(f"{path} has none of the headers {', '.join(headers)}")
+        groups[header].append(path)
+    frames = []
+    for header, paths in groups.items():
+        places = [f"field_{i}" for i in range(len(header))]
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*places, "broken_record")])
+        df = (_csv_reader(spark, True).schema(schema).option("enforceSchema", True)
+              .option("columnNameOfCorruptRecord", "broken_record").csv(paths))
+        frames.append(df.select(
+            file_name_of_row().alias("file_name"), F.monotonically_increasing_id().alias("__id"),
+            *[(F.col(places[header.index(h)]) if h in header else F.lit(None).cast("string")).alias(c)
+              for h, c in headers.items()], "broken_record"))
+    records = materialize(union_by_name(frames), "numbered_records")
+    # A file's records have ids without gaps, as one task reads them in order. One row per file here.
+    sizes = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.min("__id").alias("first"))
+    so_far = F.sum("n").over(Window.orderBy("file_number")) - F.col("n")
+    shifts = files.join(sizes, "file_name").select(
+        "file_name", (so_far - F.col("first") + 1).alias("__shift"))
+    numbered = records.join(F.broadcast(shifts), "file_name").select(
+        "file_name", (F.col("__id") + F.col("__shift")).alias("record_no"), *headers.values(),
+        "broken_record")
+    return NumberedScan(numbered, files.select("file_number", "file_name"))
+
+
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType,
                        timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Reads a headed CSV whose quoted fields may hold line breaks, commas and quotes.

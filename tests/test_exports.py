@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 
+from outreach.jobs.run import chat_export_load
 from outreach.sources.exports import read_export
+from outreach.sources.sinks import read_table
 
 
 def test_lines_keep_their_order_text_and_types(spark, tmp_path):
@@ -37,3 +40,54 @@ def test_contact_log_id_header_in_any_case(spark, tmp_path):
                                       encoding="utf-8")
     rows = read_export(spark, str(tmp_path), "contact_log").collect()
     assert [(r.rep_id, r.sent_at) for r in rows] == [("R1", "2025/3/1 9:05")]
+
+
+HEADER = "Updated Date,送信者ID,既読者ID,未読のメッセージ数,message_id\n"
+
+
+def _numbered(folder, **files):
+    for number, lines in files.items():
+        (folder / f"rep_chats{number}.csv").write_text(lines, encoding="utf-8")
+
+
+def test_numbered_files_keep_the_order_of_the_export(spark, tmp_path):
+    line = "2025-03-01 10:00:00,R{0},,1,{0}\n"
+    files = {f"_{n}": HEADER + line.format(n) for n in range(1, 12)}
+    files["_2"] = ("message_id,送信者ID,Updated Date,既読者ID\n"  # other columns in another order
+                   '2," R2 ",2025-02-30 00:00:00,NA\n21,"a\n""b""",,NA\n')
+    files["_3"] = HEADER
+    files["_4"] = HEADER + "2025-03-01 10:00:00,R4\n" + line.format(4)
+    _numbered(tmp_path, **files)
+    target = str(tmp_path / "out" / "chats")
+    rows = chat_export_load(spark, str(tmp_path), target).orderBy("record_no").collect()
+    assert [(r.record_no, r.message_id) for r in rows] == [
+        (1, 1), (3, 21), (5, 4), (6, 5), (7, 6), (8, 7), (9, 8), (10, 9), (11, 10), (12, 11)]
+    assert (rows[1].rep_id, rows[1].reader_id, rows[1].updated_at) == ('a\n"b"', "NA", None)
+    aside = read_table(spark, f"{target}_set_aside").orderBy("record_no").collect()
+    assert [(r.file_name, r.record_no, r.misfits) for r in aside] == [
+        ("rep_chats_2.csv", 2, ["updated_at"]), ("rep_chats_4.csv", 4, ["number of fields"])]
+    assert (aside[0].raw_values.rep_id, aside[0].raw_values.updated_at) == (" R2 ", "2025-02-30 00:00:00")
+    assert aside[1].broken_record == "2025-03-01 10:00:00,R4"
+    counts = {r.file_name: (r.loaded, r.set_aside) for r in read_table(spark, f"{target}_files").collect()}
+    assert counts["rep_chats_2.csv"] == (1, 1) and counts["rep_chats_3.csv"] == (0, 0)
+    assert len(counts) == 11
+
+
+def test_gap_in_the_numbers_is_named_and_the_table_stays(spark, tmp_path):
+    target = str(tmp_path / "out" / "chats")
+    _numbered(tmp_path, _1=HEADER + "2025-03-01,R1,,1,1\n")
+    chat_export_load(spark, str(tmp_path), target)
+    _numbered(tmp_path, _3=HEADER)
+    with pytest.raises(FileNotFoundError, match="rep_chats_2.csv"):
+        chat_export_load(spark, str(tmp_path), target)
+    assert read_table(spark, target).count() == 1
+
+
+def test_input_from_numbered_files_counts_its_misfits(spark, tmp_path):
+    for n in (1, 2):
+        (tmp_path / f"mr_chat_status_{n}.csv").write_text(
+            HEADER + f"soon,R{n},,NA,{n}\n2025-03-01,R{n},,many,{n}\n", encoding="utf-8")
+    misfits = Observation("misfits")
+    rows = read_export(spark, str(tmp_path), "rep_chats", misfits=misfits).collect()
+    assert sorted((r.row_no, r.rep_id) for r in rows) == [(1, "R1"), (2, "R1"), (3, "R2"), (4, "R2")]
+    assert misfits.get == {"message_id": 0, "unread_count": 2, "updated_at": 2}
