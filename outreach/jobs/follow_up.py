@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outreach.jobs.common import chain, output_dir
-from outreach.plans import doctors, history, links, scores
+from outreach.plans import backfill, doctors, history, links, scores
 from outreach.rules import DEFAULT, Settings
 from outreach.schemas import HISTORY_SCHEMAS
 from outreach.session import materialize, run_dir
@@ -82,6 +85,45 @@ def active_doctor_history(spark: SparkSession, data_dir: str,
                                          inputs.doctor_chats, inputs.meeting_requests, settings)
 
 
+def buyer_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """By month of first purchase, how many buyers stay active and buy for more hospitals."""
+    inputs = Inputs.load(spark, data_dir)
+    return history.buyer_retention(inputs.plan_purchases, inputs.rep_chats, inputs.meeting_requests,
+                                   settings)
+
+
+def moved_doctor_leads(spark: SparkSession, data_dir: str,
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """Reps who already know a doctor that has moved to another hospital."""
+    c = chain(spark, data_dir, settings)
+    moved = materialize(history.moved_doctors(_read_history(spark, data_dir, "doctor_exports"),
+                                              settings), "moved_doctors")
+    return history.moved_doctor_leads(moved, c.inputs.meeting_requests, c.inputs.rep_chats,
+                                      c.hospital_coverage, c.purchase_labels, settings)
+
+
+def report_backfill(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 1, 7),
+                    last: dt.date = DEFAULT.as_of, target: str | None = None,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Replays the reports of the weekdays from ``first`` to ``last`` and stores them by day.
+
+    Days stored earlier under ``target`` stay as they are, unless they are replayed.
+    """
+    target = target or os.path.join(output_dir(spark), "report_backfill")
+    c = chain(spark, data_dir, settings)
+    replayed = backfill.report_backfill(
+        c.inputs, c.rep_master, c.hospital_coverage, _read_history(spark, data_dir, "doctor_exports"),
+        first, last, materialize, settings)
+    in_range = F.col("run_date").between(F.lit(first), F.lit(last))
+    try:
+        replayed = replayed.unionByName(sinks.read_table(spark, target).where(~in_range))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log.info("%s holds no earlier reports", target)
+    return sinks.write_table(replayed, target).where(in_range)
+
+
 def doctor_call_list(spark: SparkSession, data_dir: str,
                      settings: Settings = DEFAULT) -> DataFrame:
     """Per target rep, the active doctors it may approach at its hospitals."""

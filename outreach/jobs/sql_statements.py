@@ -604,3 +604,65 @@ INPUT_LINK_AUDIT_SQL = _chain("\nUNION ALL ".join(_links(*x) for x in (
     ("meeting_requests", "meeting_requests", "doctor_id"),
     ("doctor_chats", "doctor_chats", "doctor_id"), ("rep_chats", "rep_chats", "rep_id"),
     ("contact_log", "contact_log", "rep_id"), ("contact_log", "contact_log", "hospital_id"))))
+
+BUYER_RETENTION_SQL = _chain(f""",
+bought AS (
+  SELECT {_id('rep_id')} AS rep, {_id('hospital_id')} AS hospital,
+         CASE WHEN regexp_full_match(trim(purchased_at, {_WS}), '{_STRICT}')
+              THEN TRY_CAST(trim(purchased_at, {_WS}) AS TIMESTAMP) END AS t FROM plan_purchases),
+cohorts AS (
+  SELECT rep, date_trunc('month', min(t))::DATE AS cohort FROM bought
+  WHERE rep IS NOT NULL AND t IS NOT NULL GROUP BY rep),
+months AS (
+  SELECT cohort, unnest(generate_series(cohort, DATE '2025-03-01', INTERVAL 1 MONTH))::DATE AS month
+  FROM (SELECT DISTINCT cohort FROM cohorts)),
+acts AS (
+  SELECT DISTINCT rep_id AS rep, date_trunc('month', t)::DATE AS month FROM (
+    SELECT rep_id, updated_at AS t FROM chat
+    UNION ALL SELECT rep_id, requested_at FROM meet WHERE requester = 'MR')),
+grown AS (
+  SELECT m.cohort, m.month, b.rep FROM months m JOIN cohorts b USING (cohort) JOIN bought p USING (rep)
+  WHERE p.t < m.month + INTERVAL 1 MONTH GROUP BY ALL HAVING count(DISTINCT p.hospital) >= 2)
+SELECT m.cohort, m.month, count(*), count(a.rep), count(g.rep)
+FROM months m JOIN cohorts b USING (cohort) LEFT JOIN acts a ON a.rep = b.rep AND a.month = m.month
+LEFT JOIN grown g ON g.rep = b.rep AND g.month = m.month GROUP BY ALL""")
+
+MOVED_DOCTOR_LEADS_SQL = _chain(f""",
+stays AS (
+  SELECT *, lag(hospital) OVER w AS before, row_number() OVER w AS place FROM (
+    SELECT *, {_id('doctor_id')} AS doctor, {_id('hospital_id')} AS hospital FROM doctor_exports)
+  WHERE doctor IS NOT NULL AND hospital IS NOT NULL AND exported_at IS NOT NULL
+  WINDOW w AS (PARTITION BY doctor ORDER BY exported_at, row_no)),
+moves AS (
+  SELECT doctor, before, hospital, exported_at::DATE AS moved_on FROM stays WHERE before <> hospital
+  QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY place DESC) = 1),
+ends AS (
+  SELECT * FROM stays QUALIFY row_number() OVER (PARTITION BY doctor ORDER BY place DESC) = 1),
+met AS (
+  SELECT rep_id, doctor_id AS doctor, 1 AS fixed, 0 AS seen FROM meet WHERE status = 'FIXED'
+  UNION ALL SELECT rep_id, {_id('reader_id')}, 0, 1 FROM chat)
+SELECT c.rep_id, doctor, any_value(m.before), any_value(m.hospital), any_value(moved_on), sum(fixed),
+       sum(seen),
+       (c.rep_id, any_value(m.hospital)) IN (SELECT (rep_id, hospital_id) FROM coverage
+                                             WHERE rep_id IS NOT NULL AND hospital_id IS NOT NULL),
+       (c.rep_id, any_value(m.hospital)) IN (SELECT (rep_id, hospital_id) FROM labels
+                                             WHERE rep_id IS NOT NULL AND hospital_id IS NOT NULL)
+FROM moves m JOIN met c USING (doctor)
+WHERE c.rep_id IS NOT NULL AND doctor IN (
+  SELECT doctor FROM ends WHERE
+    NOT coalesce(contains(hospital_name, 'Dr.NEXA') OR contains(hospital_name, 'テスト'), false)
+    AND NOT coalesce(contains(lower(doctor_name), 'test'), false))
+GROUP BY c.rep_id, doctor""")
+
+CHAT_STALL_ALERT_SQL = _chain(f""",
+earlier AS (SELECT * FROM chat WHERE rep_id IS NOT NULL AND updated_at < DATE '{AS_OF}'),
+latest_readers AS (
+  SELECT DISTINCT rep_id, updated_at, arg_max(reader_id, row_no) FILTER (
+    WHERE reader_id IS NOT NULL AND reader_id NOT IN {_TOKENS}) OVER (
+    PARTITION BY rep_id ORDER BY updated_at RANGE UNBOUNDED PRECEDING) AS reader FROM earlier),
+steps AS (
+  SELECT *, updated_at::DATE + 5 AS due,
+         lead(updated_at) OVER (PARTITION BY rep_id ORDER BY updated_at) AS resumed FROM latest_readers)
+SELECT rep_id, updated_at, due, resumed FROM steps
+WHERE due <= DATE '{AS_OF}' AND (resumed IS NULL OR resumed::DATE >= due)
+  AND coalesce(trim(reader, {_WS}), '') = ''""")

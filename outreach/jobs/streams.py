@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outreach.rules import DEFAULT, Settings
 from outreach.session import run_dir
+from outreach.sources.sinks import write_table
 from outreach.sources.tables import table_path
 from outreach.streaming import state as S
 
@@ -62,3 +63,16 @@ def contact_log_stream(spark: SparkSession, data_dir: str, state_dir: str | None
         return spark.createDataFrame([], "rep_id string")
     contacts = _run(spark, S.contact_log_state(log_rows), state_dir, ("log_rows",))
     return S.suppressed_reps(contacts, settings)
+
+
+def chat_stall_alert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                            settings: Settings = DEFAULT) -> DataFrame:
+    """Alerts for reps whose chats stood unread, kept up to date while rep chats stream in.
+
+    Each run replaces the table ``<state_dir>/alerts``, so alerts that late chats disprove are gone
+    from it and none is listed twice.
+    """
+    state_dir = state_dir or run_dir(spark, "streams", "chat_stall_alerts")
+    chats = S.read_stream(spark, table_path(data_dir, "rep_chats"), "rep_chats")
+    days = _run(spark, S.chat_day_state(chats), state_dir, S.CHAT_DAY_STATE)
+    return write_table(S.stall_alerts(days, settings), os.path.join(state_dir, "alerts"))

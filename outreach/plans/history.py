@@ -7,11 +7,14 @@ has at most one row per day in the joins and windows that follow.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import day_start, parse_mixed_timestamp, to_day
+from outreach.functions.dates import day_start, parse_mixed_timestamp, parse_timestamp, to_day
 from outreach.functions.text import normalize_id
+from outreach.operators.relational import existence_flag, top_k_per_group
 from outreach.plans.doctors import fixed_meetings, is_customer_account
 from outreach.plans.targets import valid_reader
 from outreach.rules import DEFAULT, Settings
@@ -121,6 +124,12 @@ def contact_outcomes(contact_log: DataFrame, meetings: DataFrame, rep_chats: Dat
 
 # --- doctors over time ---------------------------------------------------------------------
 
+def export_dates(exports: DataFrame) -> list[dt.date]:
+    """The days with an export: at most one a day, whatever the number of doctors."""
+    return [r["d"] for r in exports.select(to_day("exported_at").alias("d")).distinct()
+            .where("d is not null").orderBy("d").collect()]
+
+
 def active_doctor_history(exports: DataFrame, doctor_chats: DataFrame, meetings: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
     """Registered and active doctors per hospital as of each day with an export.
@@ -130,11 +139,7 @@ def active_doctor_history(exports: DataFrame, doctor_chats: DataFrame, meetings:
     after its last access, so both counts follow from where spans start and end, and no doctor is
     repeated for every export.
     """
-    # One date per export day: a few dozen a year, whatever the number of doctors.
-    dates = [r["d"] for r in exports.select(to_day("exported_at").alias("d")).distinct()
-             .where("d is not null").orderBy("d").collect()]
-    if not dates:
-        dates = [settings.as_of]
+    dates = export_dates(exports) or [settings.as_of]
     ids = exports.withColumns({c: normalize_id(c) for c in ("doctor_id", "hospital_id")}).where(
         "doctor_id is not null and exported_at is not null")
     state = F.struct("hospital_id", "last_access_at",
@@ -177,3 +182,96 @@ def active_doctor_history(exports: DataFrame, doctor_chats: DataFrame, meetings:
     return spans.where("registered_doctors > 0").select(
         F.explode(export_days).alias("export_date"), "hospital_id", "registered_doctors",
         "active_doctors")
+
+
+# --- buyers over time ----------------------------------------------------------------------
+
+def buyer_retention(purchases: DataFrame, rep_chats: DataFrame, meetings: DataFrame,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Per month of first purchase and month since: buyers, active buyers and those who expanded.
+
+    Active reps chatted or made a meeting request in the month. Expanded ones had bought plans for two
+    hospitals by its end. Cancelled purchases count too. Months run to the last full one before as_of.
+    """
+    month_end = settings.as_of.replace(day=1) - dt.timedelta(days=1)
+    last = F.lit(month_end.replace(day=1))
+    bought = (purchases.select("rep_id", "hospital_id",
+                               to_day(parse_timestamp("purchased_at")).alias("day"))
+              .where("rep_id is not null and day is not null")
+              .groupBy("rep_id", "hospital_id").agg(F.min("day").alias("day")))
+    second = top_k_per_group(bought.where("hospital_id is not null"), "rep_id",
+                             [F.col("day"), F.col("hospital_id")], 2, "nth").where("nth = 2")
+    buyers = (bought.groupBy("rep_id").agg(F.trunc(F.min("day"), "month").alias("cohort_month"))
+              .where(F.col("cohort_month") <= last))
+    active = (rep_chats.select("rep_id", F.col("updated_at").alias("t")).unionByName(
+        meetings.where(F.col("requester") == settings.rep_requester)
+        .select("rep_id", F.col("requested_at").alias("t")))
+        .select("rep_id", F.trunc(to_day("t"), "month").alias("month")).distinct())
+
+    def counted(reps: DataFrame, name: str) -> DataFrame:
+        return (buyers.join(reps, "rep_id").groupBy("cohort_month", "month")
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    months = buyers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("buyers")).withColumn(
+        "month", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))))
+    on = ["cohort_month", "month"]
+    expanded = second.select("rep_id", F.trunc("day", "month").alias("month"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    return (months.join(counted(active, "active"), on, "left")
+            .join(counted(expanded, "expanded"), on, "left")
+            .select(*on, "buyers", F.coalesce("active", F.lit(0)).alias("active_buyers"),
+                    F.coalesce(F.sum("expanded").over(so_far), F.lit(0)).alias("expanded_buyers")))
+
+
+# --- doctors who moved ---------------------------------------------------------------------
+
+def moved_doctors(exports: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """``(doctor_id, old_hospital_id, new_hospital_id, moved_on)`` of each doctor's latest move.
+
+    Test and in-house accounts, by the names in the doctor's last row, are left out. No step sorts a
+    doctor's rows: the last row at each hospital tells where the doctor is and where from.
+    """
+    rows = exports.select(normalize_id("doctor_id").alias("doctor_id"),
+                          normalize_id("hospital_id").alias("hospital_id"), "doctor_name",
+                          "hospital_name", F.struct("exported_at", "row_no").alias("at")).where(
+        "doctor_id is not null and hospital_id is not null and at.exported_at is not null")
+    stays = rows.groupBy("doctor_id", "hospital_id").agg(
+        F.max("at").alias("left_at"), F.max_by(F.struct("doctor_name", "hospital_name"), "at")
+        .alias("names"))
+    latest = top_k_per_group(stays, "doctor_id", [F.col("left_at").desc()], 2, "nth")
+    stay = F.struct("hospital_id", "left_at", "names")
+    moves = (latest.groupBy("doctor_id")
+             .agg(F.max(F.when(F.col("nth") == 1, stay)).alias("new"),
+                  F.max(F.when(F.col("nth") == 2, stay)).alias("old"))
+             .where("old is not null")
+             .select("doctor_id", F.col("old.hospital_id").alias("old_hospital_id"),
+                     F.col("new.hospital_id").alias("new_hospital_id"), "old.left_at", "new.names.*")
+             .where(is_customer_account(settings)).drop("doctor_name", "hospital_name"))
+    since = (rows.select("doctor_id", "at").join(moves, "doctor_id").where("at > left_at")
+             .groupBy("doctor_id", "old_hospital_id", "new_hospital_id"))
+    return since.agg(to_day(F.min("at.exported_at")).alias("moved_on"))
+
+
+def moved_doctor_leads(moved: DataFrame, meetings: DataFrame, rep_chats: DataFrame,
+                       coverage: DataFrame, labels: DataFrame,
+                       settings: Settings = DEFAULT) -> DataFrame:
+    """Reps who met a doctor before or after it moved, or whose chats it read.
+
+    Tells whether the rep already covers the new hospital and whether it has a plan there.
+    """
+    zero = F.lit(0).cast("bigint")
+    pair = ["rep_id", "doctor_id"]
+    met = fixed_meetings(meetings, settings).join(moved, "doctor_id", "left_semi").groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("fixed_count"), zero.alias("read_count"))
+    read = (rep_chats.select("rep_id", normalize_id("reader_id").alias("doctor_id"))
+            .join(moved, "doctor_id", "left_semi").groupBy(*pair)
+            .agg(zero.alias("fixed_count"), F.count(F.lit(1)).alias("read_count")))
+    known = (met.unionByName(read).where("rep_id is not null").groupBy(*pair)
+             .agg(*[F.sum(c).alias(c) for c in ("fixed_count", "read_count")]))
+    leads = known.join(moved, "doctor_id").select(
+        *pair, "old_hospital_id", "new_hospital_id", "moved_on", "fixed_count", "read_count")
+    place = ["rep_id", "new_hospital_id"]
+    for pairs, flag in ((coverage, "covers_hospital"), (labels, "has_plan")):
+        leads = existence_flag(leads, pairs.withColumnRenamed("hospital_id", "new_hospital_id"), place,
+                               flag)
+    return leads

@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outreach.functions.dates import age_between, parse_mixed_timestamp, to_day
-from outreach.functions.text import normalize_id
+from outreach.functions.text import is_blank, normalize_id
 from outreach.operators.relational import last_non_null
 from outreach.plans.targets import valid_reader
 from outreach.rules import DEFAULT, Settings
@@ -100,7 +100,7 @@ def compact_state(spark: SparkSession, log_path: str, key: str,
     return upto
 
 
-# --- the three state streams of the outreach run -------------------------------------------
+# --- the states kept for the outreach run ---------------------------------------------------
 
 REP_CHAT_STATE = ("unread_total", "last_reader", "last_chat_at")
 DOCTOR_CONTACT_STATE = ("last_message_at", "last_meeting_at")
@@ -148,3 +148,38 @@ def suppressed_reps(contacts: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return contacts.where(age_between("contact.contacted_on", settings.as_of, 0,
                                       settings.suppression_days)) \
         .select("contact.rep_id").distinct()
+
+
+CHAT_DAY_STATE = ("first_at", "last_at", "reader")
+
+
+def chat_day_state(rep_chats: DataFrame) -> tuple[str, list[Column], DataFrame]:
+    """Per rep and day with chats: first and last chat, and the last valid reader by file line.
+
+    A row that arrives late only changes the state of its own day; see ``stall_alerts``.
+    """
+    rows = rep_chats.withColumn("chat_day", F.struct(normalize_id("rep_id").alias("rep_id"),
+                                                     to_day("updated_at").alias("day")))
+    reader = F.when(valid_reader("reader_id"), F.struct("row_no", "reader_id"))
+    aggs = [F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at"),
+            F.max(reader).alias("reader")]
+    known = F.col("chat_day.rep_id").isNotNull() & F.col("chat_day.day").isNotNull()
+    return "chat_day", aggs, rows.where(known)
+
+
+def stall_alerts(chat_days: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Chats after which a rep was silent for ``chat_stall_days`` with a blank last reader.
+
+    An alert needs no later chat: it is due once as_of is reached. Chats of as_of or later don't count.
+    ``resumed_at`` is the rep's next chat. Only a day's last chat can be followed by silent days.
+    """
+    days = chat_days.select("chat_day.*", *CHAT_DAY_STATE).where(F.col("day") < F.lit(settings.as_of))
+    by_day = Window.partitionBy("rep_id").orderBy("day")
+    alert_date = F.date_add("day", settings.chat_stall_days)
+    followed = days.select(
+        "rep_id", F.col("last_at").alias("chat_at"), alert_date.alias("alert_date"),
+        F.lead("first_at").over(by_day).alias("resumed_at"), F.max("reader").over(by_day).alias("reader"))
+    silent = F.col("resumed_at").isNull() | (to_day("resumed_at") >= F.col("alert_date"))
+    due = F.col("alert_date") <= F.lit(settings.as_of)
+    return followed.where(due & silent & is_blank("reader.reader_id")).select(
+        "rep_id", "chat_at", "alert_date", "resumed_at")

@@ -45,6 +45,9 @@ JOBS = {
     "rep_chat_state_stream": streams.rep_chat_state_stream,
     "doctor_contact_state_stream": streams.doctor_contact_state_stream,
     "contact_log_stream": streams.contact_log_stream,
+    "chat_stall_alert": streams.chat_stall_alert_stream,
+    "buyer_retention": follow_up.buyer_retention,
+    "moved_doctor_leads": follow_up.moved_doctor_leads,
 }
 for _name in ("count_distinct_by_key", "max_by_key", "conditional_counts", "sum_by_key",
               "last_non_null_by_key", "distinct_keys", "ordered_string_agg", "left_lookup",
