@@ -44,3 +44,25 @@ def test_no_exports_give_no_history(spark):
     exports = spark.createDataFrame([], HISTORY_SCHEMAS["doctor_exports"])
     assert history.active_doctor_history(exports, inputs.doctor_chats,
                                          inputs.meeting_requests).isEmpty()
+
+
+def test_only_the_latest_move_counts(spark):
+    rows = [(1, T(2025, 1, 1), " 5 ", "A", "H1"), (2, T(2025, 1, 8), "5", "A", "H2"),
+            (3, T(2025, 1, 9), "5", "A", " "), (4, T(2025, 1, 15), "5", "A", "H1"),
+            (5, T(2025, 1, 15), "5", "A", "H3"), (6, T(2025, 1, 22), "5", "A", "H3"),
+            (7, T(2025, 1, 1), "6", "A", "H1"), (8, T(2025, 1, 2), "6", "Test", "H2"),
+            (9, T(2025, 1, 1), "8", "A", "H1"), (10, None, "8", "A", "H2")]
+    exports = spark.createDataFrame([(n, t, doctor, name, h, None, None) for n, t, doctor, name, h in rows],
+                                    HISTORY_SCHEMAS["doctor_exports"])
+    moved = history.moved_doctors(exports)
+    assert [tuple(r) for r in moved.collect()] == [("5", "H1", "H3", dt.date(2025, 1, 15))]
+    inputs = make_inputs(
+        spark, meeting_requests=[meeting("7", "5", " FIXED ", "DR", None), meeting("7", "5", "NEW", "MR", None),
+                                 meeting(None, "5", "FIXED", "MR", None)],
+        rep_chats=[rep_chat(1, "7", None, " 5"), rep_chat(2, "9", None, "5"), rep_chat(3, "9", None, "6")])
+    pairs = spark.createDataFrame([("7", "H3"), ("7", "H3"), ("9", "H1"), (None, "H3")],
+                                  "rep_id string, hospital_id string")
+    leads = history.moved_doctor_leads(moved, inputs.meeting_requests, inputs.rep_chats, pairs,
+                                       pairs.where("rep_id = '9'"))
+    assert sorted(tuple(r)[0:1] + tuple(r)[5:] for r in leads.collect()) == [
+        ("7", 1, 1, True, False), ("9", 0, 1, False, False)]

@@ -13,6 +13,7 @@ from outreach.rules import DEFAULT
 from outreach.sources.tables import read_canonical, read_raw
 from outreach.streaming import state as S
 from tests.bags import as_bag, spark_rows
+from tests.builders import frame, rep_chat
 
 
 def test_rep_chat_state_resumes_without_loss_or_double_count(spark, sf_dir):
@@ -154,3 +155,34 @@ def test_compacted_state_equals_full_log(spark, sf_dir):
         "rep_id", F.col("unread_count").alias("unread_total"),
         F.col("reader_id").alias("last_reader"), "last_chat_at")
     assert as_bag(spark_rows(final)) == as_bag(spark_rows(batch))
+
+
+def _alerts(spark, folder, state_dir, as_of=dt.date(2025, 4, 1)):
+    df = streams.chat_stall_alert_stream(spark, folder, state_dir, DEFAULT.with_as_of(as_of))
+    return sorted((r.rep_id, r.chat_at.day, r.alert_date, r.resumed_at and r.resumed_at.day)
+                  for r in df.collect())
+
+
+def test_late_chats_withdraw_alerts_and_later_ones_end_them(spark, tmp_path):
+    """Chats made up for the test arrive in three steps, each read by a restarted stream."""
+    incoming, state_dir = str(tmp_path / "rep_chats.parquet"), str(tmp_path / "state")
+    os.mkdir(incoming)
+
+    def march(day, hour=9):
+        return dt.datetime(2025, 3, day, hour)
+
+    _land(spark, frame(spark, "rep_chats", [
+        rep_chat(1, "7", march(10)), rep_chat(2, " 7 ", march(10, 8), "D1"),
+        rep_chat(3, "8", march(20), "　"), rep_chat(4, "9", march(28)), rep_chat(5, None, march(1)),
+        rep_chat(6, "8", None, "D2")]), incoming, "a")
+    raised = [("8", 20, dt.date(2025, 3, 25), None)]
+    assert _alerts(spark, str(tmp_path), state_dir) == raised
+    assert _alerts(spark, str(tmp_path), state_dir) == raised
+    assert _alerts(spark, str(tmp_path), state_dir, dt.date(2025, 4, 2)) == [
+        *raised, ("9", 28, dt.date(2025, 4, 2), None)]
+    _land(spark, frame(spark, "rep_chats", [
+        rep_chat(7, "8", march(25), "D3"), rep_chat(8, "7", march(9), " ")]), incoming, "b")
+    assert _alerts(spark, str(tmp_path), state_dir) == [
+        ("7", 10, dt.date(2025, 3, 15), None), ("8", 20, dt.date(2025, 3, 25), 25)]
+    _land(spark, frame(spark, "rep_chats", [rep_chat(9, "8", march(24), "D3")]), incoming, "c")
+    assert _alerts(spark, str(tmp_path), state_dir) == [("7", 10, dt.date(2025, 3, 15), None)]
