@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.rules import DEFAULT, Settings
+from outreach.session import run_dir
 
 FOLDS = 3
 RECENT_DAYS = 30
@@ -56,13 +57,19 @@ def contact_features(contacts: DataFrame, event_days: DataFrame) -> DataFrame:
 
 
 def train_response_model(past: DataFrame) -> PipelineModel | None:
-    """A logistic regression on past contacts, or none unless some responded and some did not."""
+    """A logistic regression on past contacts, or none unless some responded and some did not.
+
+    The model is written to the shared folder and read back. As fitted it holds a training summary that
+    refers to the session, and can't be sent to tasks once the session has observed any counts.
+    """
     if past.agg(F.count_distinct("responded")).first()[0] < 2:
         return None
-    return Pipeline(stages=[
+    path = run_dir(past.sparkSession, "work", "response_model")
+    Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(labelCol="label", regParam=0.001, maxIter=50),
-    ]).fit(past.withColumn("label", F.col("responded").cast("double")))
+    ]).fit(past.withColumn("label", F.col("responded").cast("double"))).save(path)
+    return PipelineModel.load(path)
 
 
 def score_contacts(model: PipelineModel | None, contacts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from outreach.jobs import follow_up
@@ -47,6 +48,17 @@ def test_a_rep_is_scored_without_its_own_contacts(spark):
     assert [s for _, s in of_rep(rows)] == pytest.approx([s for _, s in of_rep(turned)])
 
 
+def test_scores_in_a_session_that_observed_counts(spark):
+    seen = Observation("rows")
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 == seen.get["n"]
+    schema = "rep_id string, contacted_on date, responded boolean, " + ", ".join(
+        f"{f} double" for f in scores.FEATURES)
+    rows = [(f"r{i}", DAY, i % 2 == 0 if i < 40 else None, *[float(i % k) for k in range(2, 11)])
+            for i in range(50)]
+    scored, _ = scores.response_scores(spark.createDataFrame(rows, schema))
+    assert sum(r.score > 0.5 for r in scored.collect() if r.responded is not False) == 25
+
+
 def test_quality_share_counts_ties_half(spark):
     rows = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 0.3)]
     scored = spark.createDataFrame(rows, "responded boolean, score double")
