@@ -1,9 +1,8 @@
 """The nine inputs read from the source systems' CSV exports.
 
 The roster and the hospital assignments come as yearly shards, every other input as one file or, if
-it is large, as numbered files. All of them may hold quoted line breaks, so each file is read by one
-task. Columns are bound by header name; null tokens and values that don't fit the declared type
-become null.
+it is large, as numbered files. All of them may hold quoted line breaks. Columns are bound by header
+name; null tokens and values that don't fit the declared type become null.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from outreach.operators.ranking import global_rank
 from outreach.operators.relational import drop_junk_columns, union_by_name
 from outreach.session import materialize
+from outreach.sources.records import csv_records
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +44,39 @@ def file_name_of_row() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv_reader(spark: SparkSession, multi_line: bool):
     """Reader for headed CSV exports: doubled quotes, padding kept, nothing inferred."""
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    return spark.read.options(header=True, multiLine=multi_line, **_CSV_OPTIONS)
+
+
+#: Multi-line files above this size are read in blocks of it, by one task each.
+BLOCK_BYTES = 64 << 20
+
+
+def _scan_multiline(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None,
+                    lineage: str = "file_name", **options: object) -> DataFrame:
+    """Reads headed CSV files that share one header, and whose quoted fields may hold line breaks.
+
+    Adds the file name as ``lineage``, and ``record_no``, which grows with the lines of a file.
+    """
+    reader = _csv_reader(spark, True).options(**options)
+    schema = schema or reader.csv(list(paths)).schema
+    sizes = spark.read.format("binaryFile").load(list(paths)).select("path", "length").collect()
+    large = [r.path for r in sizes if r.length > BLOCK_BYTES]
+    frames, whole = [], [r.path for r in sizes if r.length <= BLOCK_BYTES] if large else list(paths)
+    for path in large:
+        df = csv_records(spark, path, schema, _CSV_OPTIONS | options, BLOCK_BYTES)
+        if df is None:
+            whole.append(path)
+        else:
+            frames.append(df.withColumn(lineage, F.lit(path.rsplit("/", 1)[-1])))
+    if whole:
+        frames.append(reader.schema(schema).csv(whole).select(
+            "*", F.monotonically_increasing_id().alias("record_no"), file_name_of_row().alias(lineage)))
+    return reduce(DataFrame.union, frames)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -96,6 +126,9 @@ def scan_csv_with_lineage(spark: SparkSession, paths: Sequence[str],
     ``headers`` maps source headers to output names (others are kept as they are). Without a
     schema every value stays text, an empty field reads as null.
     """
+    if multi_line:
+        df = _scan_multiline(spark, paths, schema, lineage).drop("record_no")
+        return df.select(*[F.col(f"`{c}`").alias((headers or {}).get(c, c)) for c in df.columns])
     reader = _csv_reader(spark, multi_line)
     if schema is not None:
         reader = reader.schema(schema)
@@ -109,12 +142,14 @@ def read_named_csv(spark: SparkSession, folder: str, file_name: str, headers: di
     """Reads the one file called ``file_name`` in ``folder``; raises if there is none.
 
     Spurious columns (a blank-header index column reads as ``_c0``) are dropped, headers are
-    renamed, values stay text.
+    renamed, values stay text. With ``multi_line``, ``record_no`` grows with the lines.
     """
     found = _paths(list_files(spark, folder, exact_name=file_name))
     if not found:
         raise FileNotFoundError(f"required file {file_name!r} not found in {folder}")
-    df = drop_junk_columns(_csv_reader(spark, multi_line).csv(found[0][1]))
+    path = found[0][1]
+    df = drop_junk_columns(_scan_multiline(spark, [path]).drop("file_name") if multi_line
+                           else _csv_reader(spark, False).csv(path))
     return df.select(*[F.col(f"`{c}`").alias(headers.get(c, c)) for c in df.columns])
 
 
@@ -249,11 +284,9 @@ def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType,
     """Reads a headed CSV whose quoted fields may hold line breaks, commas and quotes.
 
     One row per record, not per line. The declared schema types the values; empty text is
-    null. Multi-line files cannot be split, so each file is read by one task.
+    null. A large file is read by many tasks.
     """
-    df = (_csv_reader(spark, True).schema(schema)
-          .option("timestampNTZFormat", timestamp_format).option("mode", "PERMISSIVE")
-          .csv(path))
+    df = _scan_multiline(spark, [path], schema, timestampNTZFormat=timestamp_format)
     return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
                        if isinstance(f.dataType, T.StringType) else F.col(f.name)
                        for f in schema.fields])

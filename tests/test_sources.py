@@ -92,6 +92,26 @@ def test_multiline_csv_keeps_fields_whole(spark, folder):
         (3, None, dt.datetime(2025, 3, 2))]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_blocks_of_a_large_file_give_the_records_of_the_whole(spark, folder, monkeypatch, end):
+    """Blocks of 100 bytes begin inside fields, records and runs of quotes."""
+    notes = ['a', '"b, c"', f'"two{end}lines"', '5" disc', '"say ""hi"", twice"', '""', '', ' "x" ',
+             f'"{end}{end}"', f'"long{end}' + f'line, ""{end}' * 12 + '"', '"shut"early', '"""",""""']
+    lines = [f"{i},{notes[i * 7 % 12]},{notes[i * 5 % 11]}" for i in range(60)]
+    path = os.path.join(folder, "large file.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(end.join(["n,note,é", *lines[:30], "", *lines[30:], ""]))
+
+    def read():
+        return files.read_named_csv(spark, folder, "large file.csv", {}, multi_line=True)
+
+    whole = [tuple(r)[:-1] for r in read().orderBy("record_no").collect()]
+    monkeypatch.setattr(files, "BLOCK_BYTES", 100)
+    blocks = read()
+    assert [tuple(r)[:-1] for r in blocks.orderBy("record_no").collect()] == whole and len(whole) == 60
+    assert end == "\r" or blocks.rdd.getNumPartitions() > 30
+
+
 def test_optional_table(spark, folder):
     path = os.path.join(folder, "log")
     spark.createDataFrame([("1", "2025-03-01")], "` OfficeUserID ` string, `送信日時` string") \
