@@ -24,6 +24,19 @@ def test_lines_keep_their_order_text_and_types(spark, tmp_path):
         (None, None, None, None)]
 
 
+def test_lines_of_a_large_file_keep_their_order(spark, tmp_path, monkeypatch):
+    """Blocks of 200 bytes, read by tasks of their own, over chats of which some hold line breaks."""
+    readers = ['"a\n""b"""' if i % 3 else "" for i in range(80)]
+    (tmp_path / "mr_chat_status.csv").write_text(
+        "送信者ID,既読者ID,未読のメッセージ数\n" + "".join(f"R{i},{r},{i}\n" for i, r in enumerate(readers)),
+        encoding="utf-8")
+    monkeypatch.setattr("outreach.sources.files.BLOCK_BYTES", 200)
+    rows = read_export(spark, str(tmp_path), "rep_chats")
+    assert rows.rdd.getNumPartitions() > 4
+    assert [(r.rep_id, r.reader_id, r.unread_count) for r in rows.orderBy("row_no").collect()] == [
+        (f"R{i}", 'a\n"b"' if i % 3 else None, i) for i in range(80)]
+
+
 def test_missing_required_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Dr_active_user.csv"):
         read_export(spark, str(tmp_path), "doctor_users")
