@@ -37,6 +37,17 @@ def test_lines_of_a_large_file_keep_their_order(spark, tmp_path, monkeypatch):
         (f"R{i}", 'a\n"b"' if i % 3 else None, i) for i in range(80)]
 
 
+def test_large_shards_are_read_in_blocks(spark, tmp_path, monkeypatch):
+    for year in (2024, 2025):
+        (tmp_path / f"handlingHospital_{year}.csv").write_text(
+            "officeuserid,officeid\n" + "".join(f'R{i},"H\n{year}"\n' for i in range(80)), encoding="utf-8")
+    monkeypatch.setattr("outreach.sources.files.BLOCK_BYTES", 200)
+    rows = read_export(spark, str(tmp_path), "hospital_assignments")
+    assert rows.rdd.getNumPartitions() > 8
+    assert sorted((r.source_file, r.rep_id, r.hospital_id) for r in rows.collect()) == sorted(
+        (f"handlingHospital_{year}.csv", f"R{i}", f"H\n{year}") for year in (2024, 2025) for i in range(80))
+
+
 def test_missing_required_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Dr_active_user.csv"):
         read_export(spark, str(tmp_path), "doctor_users")
